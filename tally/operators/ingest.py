@@ -216,7 +216,7 @@ def new_observations(clean_feed: DataFrame, payloads: DataFrame, cumulative: Dat
 def assign_ids(new: DataFrame, existing: DataFrame) -> DataFrame:
     """Ids for appended readings: the stored maximum (0 when empty) plus the
     1-based rank by country (binary), date, fetch_id and position."""
-    order = [F.col("country").asc_nulls_first(), F.col("date").asc(), F.col("fetch_id").asc(),
+    order = [F.col("country").asc_nulls_last(), F.col("date").asc(), F.col("fetch_id").asc(),
              F.col("position").asc()]
     ranked = with_row_position(new, order, "_rank")
     return ranked.crossJoin(F.broadcast(max_id(existing))).select(  # one row

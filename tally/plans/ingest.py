@@ -79,11 +79,9 @@ def new_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _NEW_ENTITIES_SQL = _FEED_SQL + """,
 new_places AS (
-  SELECT slug, arg_min(name, (name IS NULL, name, code IS NULL, code)) AS name,
-         arg_min(code, (name IS NULL, name, code IS NULL, code)) AS code
-  FROM clean_feed
+  SELECT slug, name, code FROM clean_feed
   WHERE slug IS NOT NULL AND slug NOT IN (SELECT slug FROM countries WHERE slug IS NOT NULL)
-  GROUP BY slug)"""
+  QUALIFY row_number() OVER (PARTITION BY slug ORDER BY name ASC NULLS LAST, code ASC NULLS LAST) = 1)"""
 
 NEW_ENTITIES_SQL = "WITH " + _NEW_ENTITIES_SQL + "\nSELECT slug, name, code FROM new_places"
 
@@ -214,3 +212,97 @@ def stored_after_refresh(store: TableStore) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "uuid")]
+
+
+# -- DuckDB statements of the same results -------------------------------------
+
+_POINTS_SQL = """
+docs AS (SELECT fetch_id, any_value(code) AS code, any_value(status) AS status, any_value(body) AS body
+         FROM series_payloads GROUP BY fetch_id),
+arrays AS (SELECT fetch_id, code, CAST(json_extract(body, '$[*]') AS JSON[]) AS arr FROM docs
+           WHERE status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'),
+elements AS (SELECT fetch_id, code, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS position,
+                    unnest(arr) AS e FROM arrays),
+parsed AS (SELECT fetch_id, code, position, json_extract_string(e, '$.Date') AS date_text,
+                  json_extract_string(e, '$.Confirmed') AS confirmed_text,
+                  json_extract_string(e, '$.Deaths') AS deaths_text FROM elements),
+typed AS (
+  SELECT fetch_id, code, position,
+         CASE WHEN regexp_full_match(substr(date_text, 1, 19), '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}')
+              THEN TRY_CAST(replace(substr(date_text, 1, 19), 'T', ' ') AS TIMESTAMP) END AS date,
+         CASE WHEN regexp_full_match(confirmed_text, '-?[0-9]+') THEN TRY_CAST(confirmed_text AS BIGINT) END
+           AS confirmed,
+         CASE WHEN regexp_full_match(deaths_text, '-?[0-9]+') THEN TRY_CAST(deaths_text AS BIGINT) END
+           AS deaths
+  FROM parsed),
+checked AS (
+  SELECT *, CAST(date AS DATE) AS day,
+         CASE WHEN date IS NULL THEN 'bad_date'
+              WHEN confirmed IS NULL OR deaths IS NULL THEN 'bad_count' END AS reject_reason
+  FROM typed),
+rejects AS (
+  SELECT fetch_id, code, CAST(NULL AS INTEGER) AS position,
+         CASE WHEN status <> 200 THEN 'status' ELSE 'not_json' END AS reason
+  FROM docs WHERE status <> 200 OR body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'ARRAY'
+  UNION ALL
+  SELECT fetch_id, code, position, reject_reason FROM checked WHERE reject_reason IS NOT NULL)"""
+
+PARSE_SERIES_PAYLOADS_SQL = "WITH " + _POINTS_SQL + """
+SELECT fetch_id, code, position, date_text, confirmed_text, deaths_text FROM parsed"""
+
+CLEAN_OBSERVATIONS_SQL = "WITH " + _POINTS_SQL + """
+SELECT fetch_id, position, date, day, confirmed, deaths, reject_reason FROM checked"""
+
+REJECT_ROWS_SQL = "WITH " + _POINTS_SQL + "\nSELECT * FROM rejects"
+
+REJECT_SUMMARY_SQL = "WITH " + _POINTS_SQL + """
+SELECT reason, count(*) AS rows, count(DISTINCT fetch_id) AS documents FROM rejects GROUP BY reason"""
+
+_NEW_POINTS_SQL = _FEED_SQL + "," + _POINTS_SQL + """,
+feed_places AS (SELECT code, min(name) AS country FROM clean_feed WHERE code IS NOT NULL GROUP BY code),
+valid AS (
+  SELECT c.fetch_id, c.position, f.country, c.confirmed, c.deaths, c.date, c.day,
+         rtrim(lower(f.country), ' ') AS k
+  FROM checked c JOIN feed_places f ON f.code = c.code WHERE c.reject_reason IS NULL),
+stored AS (SELECT DISTINCT rtrim(lower(country), ' ') AS k, CAST(date AS DATE) AS day FROM cumulative
+           WHERE date IS NOT NULL AND country IS NOT NULL),
+unseen AS (SELECT v.* FROM valid v ANTI JOIN stored s ON s.k = v.k AND s.day = v.day),
+kept AS (SELECT * FROM unseen QUALIFY row_number() OVER (PARTITION BY k, day ORDER BY fetch_id, position) = 1),
+appended AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM cumulative)
+         + row_number() OVER (ORDER BY country, date, fetch_id, position) AS id,
+         country, confirmed, deaths, date FROM kept)"""
+
+NEW_OBSERVATIONS_SQL = "WITH " + _NEW_POINTS_SQL + """
+SELECT fetch_id, position, country, confirmed, deaths, date, day FROM kept"""
+
+ASSIGN_IDS_SQL = "WITH " + _NEW_POINTS_SQL + "\nSELECT * FROM appended"
+
+INGEST_SERIES_SQL = ASSIGN_IDS_SQL
+
+IGNORED_REVISIONS_SQL = "WITH " + _NEW_POINTS_SQL + """,
+first_stored AS (
+  SELECT rtrim(lower(country), ' ') AS k, CAST(date AS DATE) AS day, confirmed AS sc, deaths AS sd
+  FROM cumulative WHERE date IS NOT NULL AND country IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY rtrim(lower(country), ' '), CAST(date AS DATE) ORDER BY date, id) = 1)
+SELECT v.fetch_id, v.position, v.country, v.day, s.sc AS stored_confirmed, s.sd AS stored_deaths,
+       v.confirmed AS payload_confirmed, v.deaths AS payload_deaths
+FROM valid v JOIN first_stored s ON s.k = v.k AND s.day = v.day
+WHERE s.sc IS DISTINCT FROM v.confirmed OR s.sd IS DISTINCT FROM v.deaths"""
+
+REBUILD_DAILY_SQL = "WITH " + _FEED_SQL + """,
+feed_names AS (SELECT DISTINCT rtrim(lower(name), ' ') AS k FROM clean_feed WHERE name IS NOT NULL),
+readings AS (
+  SELECT id, country, confirmed, deaths, date, rtrim(lower(country), ' ') AS series
+  FROM cumulative WHERE date IS NOT NULL AND country IS NOT NULL
+    AND rtrim(lower(country), ' ') IN (SELECT k FROM feed_names)),
+deltas AS (
+  SELECT id AS reading_id, country, date, series,
+         confirmed - lag(confirmed) OVER w AS confirmed, deaths - lag(deaths) OVER w AS deaths,
+         row_number() OVER w AS rn
+  FROM readings WINDOW w AS (PARTITION BY series ORDER BY date, id))
+SELECT reading_id, country, confirmed, deaths,
+       avg(confirmed) OVER w7 AS confirmed7dave, avg(deaths) OVER w7 AS deaths7dave, date
+FROM deltas
+WINDOW w7 AS (PARTITION BY series ORDER BY date, reading_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+QUALIFY rn > 1"""
