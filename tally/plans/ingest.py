@@ -306,3 +306,13 @@ SELECT reading_id, country, confirmed, deaths,
 FROM deltas
 WINDOW w7 AS (PARTITION BY series ORDER BY date, reading_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 QUALIFY rn > 1"""
+
+REFRESH_SQL = "WITH " + _NEW_POINTS_SQL + """,
+new_places AS (
+  SELECT slug FROM clean_feed
+  WHERE slug IS NOT NULL AND slug NOT IN (SELECT slug FROM countries WHERE slug IS NOT NULL)
+  GROUP BY slug)
+SELECT 'places_fetched' AS metric, CAST(NULL AS VARCHAR) AS country, count(*) AS n FROM current_feed
+UNION ALL SELECT 'places_added', NULL, count(*) FROM new_places
+UNION ALL SELECT 'rows_added_total', NULL, count(*) FROM appended
+UNION ALL SELECT 'rows_added', country, count(*) FROM appended GROUP BY country"""

@@ -50,6 +50,13 @@ def build_daily_single_precision(spark: SparkSession, tables_dir: str) -> DataFr
     return ops.build_daily(cumulative(spark, tables_dir), single_precision=True)
 
 
+BUILD_DAILY_SINGLE_PRECISION_SQL = "WITH " + _DAILY_SQL + """
+SELECT reading_id, country, confirmed, deaths,
+       CAST(round_even(confirmed7dave, 9) AS FLOAT) AS confirmed7dave,
+       CAST(round_even(deaths7dave, 9) AS FLOAT) AS deaths7dave, date
+FROM daily WHERE rn > 1"""
+
+
 def daily_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading's increase over the previous reading of its series."""
     return ops.daily_deltas(cumulative(spark, tables_dir))
