@@ -118,35 +118,40 @@ def sync_countries(clean_feed: DataFrame, countries: DataFrame) -> DataFrame:
 
 # -- series documents -------------------------------------------------------
 
-def landed_documents(payloads: DataFrame) -> DataFrame:
-    """Landed documents with repeated landings counted once."""
-    return payloads.dropDuplicates(["fetch_id"])
-
-
-def _parsed(docs: DataFrame) -> DataFrame:
+def classify_payloads(payloads: DataFrame) -> DataFrame:
+    """Every landed document, parsed once, as rows of the load's view of it.
+
+    One row per array element of a usable document (``position`` set), with
+    the raw text of Date, Confirmed and Deaths, their typed values and a
+    ``reason`` when the element cannot be used; and one row with a null
+    ``position`` per whole document that cannot be used (``status`` when not
+    200, ``not_json`` when the body is not a JSON array). Empty arrays give
+    nothing. Repeated landings of a document count once.
+
+    Each body is parsed where it is read and only the narrow parsed rows are
+    deduplicated, so the bodies themselves are never shuffled.
+    """
     body = F.col("body")
-    is_array = body.rlike(r"^\s*\[")
-    return docs.withColumn("_points", F.when(is_array, F.from_json(body, POINT_SCHEMA)))
-
-
-def document_rejects(payloads: DataFrame) -> DataFrame:
-    """Whole documents the load cannot use: ``status`` when not 200, else
-    ``not_json`` when the body is not a JSON array."""
-    docs = _parsed(landed_documents(payloads))
-    reason = (F.when(F.col("status") != 200, F.lit("status"))
-               .when(F.col("_points").isNull(), F.lit("not_json")))
-    return (docs.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("fetch_id", "code", F.lit(None).cast("int").alias("position"), "reason"))
-
-
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per element of every usable document: the raw text of its
-    Date, Confirmed and Deaths (numbers as written, strings as their content)."""
-    docs = _parsed(landed_documents(payloads)).where((F.col("status") == 200) & F.col("_points").isNotNull())
-    return docs.select("fetch_id", "code", F.posexplode("_points").alias("position", "_e")).select(
-        "fetch_id", "code", F.col("position").cast("int"),
+    ok = F.col("status") == 200
+    parsed = payloads.select(
+        "fetch_id", "code", "status",
+        F.when(ok & body.rlike(r"^\s*\["), F.from_json(body, POINT_SCHEMA)).alias("_points"))
+    doc_reason = (F.when(~ok, F.lit("status"))
+                   .when(F.col("_points").isNull(), F.lit("not_json")))
+    flat = parsed.select("fetch_id", "code", doc_reason.alias("_doc_reason"),
+                         F.posexplode_outer("_points").alias("position", "_e"))
+    flat = flat.where(F.col("_doc_reason").isNotNull() | F.col("position").isNotNull()).select(
+        "fetch_id", "code", F.col("position").cast("int"), "_doc_reason",
         F.col("_e.Date").alias("date_text"), F.col("_e.Confirmed").alias("confirmed_text"),
         F.col("_e.Deaths").alias("deaths_text"))
+    typed = flat.withColumns({"date": parse_wall_clock(F.col("date_text")),
+                              "confirmed": _count("confirmed_text"), "deaths": _count("deaths_text")})
+    point_reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))
+                     .when(F.col("confirmed").isNull() | F.col("deaths").isNull(), F.lit("bad_count")))
+    out = typed.select("fetch_id", "code", "position", "date_text", "confirmed_text", "deaths_text",
+                       "date", F.to_date("date").alias("day"), "confirmed", "deaths",
+                       F.coalesce(F.col("_doc_reason"), point_reason).alias("reason"))
+    return out.distinct()
 
 
 def _count(text: str):
@@ -154,9 +159,18 @@ def _count(text: str):
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
+def parse_payloads(payloads: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """One row per element of every usable document: the raw text of its
+    Date, Confirmed and Deaths (numbers as written, strings as their content)."""
+    rows = classified if classified is not None else classify_payloads(payloads)
+    return rows.where(F.col("position").isNotNull()).select(
+        "fetch_id", "code", "position", "date_text", "confirmed_text", "deaths_text")
+
+
 def clean_observations(points: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed points: wall-clock time, its calendar day, 64-bit counts and a
-    ``reject_reason`` (``bad_date``, then ``bad_count``) for unusable points."""
+    ``reject_reason`` (``bad_date``, then ``bad_count``) for unusable points.
+    ``points`` has the columns of :func:`parse_payloads`."""
     typed = points.select(
         *(keep or []), "fetch_id", "position",
         parse_wall_clock(F.col("date_text")).alias("date"),
@@ -167,12 +181,17 @@ def clean_observations(points: DataFrame, keep: list[str] | None = None) -> Data
                         "confirmed", "deaths", reason.alias("reject_reason"))
 
 
-def reject_rows(payloads: DataFrame) -> DataFrame:
+def observations(payloads: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Typed points with their reject reason, from one parse of each document."""
+    rows = classified if classified is not None else classify_payloads(payloads)
+    return rows.where(F.col("position").isNotNull()).select(
+        "fetch_id", "position", "date", "day", "confirmed", "deaths", F.col("reason").alias("reject_reason"))
+
+
+def reject_rows(payloads: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Every unusable document or point with its reason."""
-    points = clean_observations(parse_payloads(payloads), keep=["code"])
-    bad = points.where(F.col("reject_reason").isNotNull()).select(
-        "fetch_id", "code", "position", F.col("reject_reason").alias("reason"))
-    return document_rejects(payloads).unionByName(bad)
+    rows = classified if classified is not None else classify_payloads(payloads)
+    return rows.where(F.col("reason").isNotNull()).select("fetch_id", "code", "position", "reason")
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:
@@ -187,12 +206,16 @@ def feed_places(clean_feed: DataFrame) -> DataFrame:
             .agg(F.min("name").alias("country")))
 
 
-def valid_points(clean_feed: DataFrame, payloads: DataFrame) -> DataFrame:
+def valid_points(clean_feed: DataFrame, payloads: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Usable points of documents requested for a current feed code, named
-    after the feed's place, with the place key ``_k``."""
+    after the feed's place, with the place key ``_k``. ``classified`` may hold
+    :func:`classify_payloads` of ``payloads`` already staged."""
     places = feed_places(clean_feed)
-    docs = join_lookup(payloads.where(F.col("status") == 200), places.select("code"), "code", "left_semi")
-    points = clean_observations(parse_payloads(docs), keep=["code"]).where(F.col("reject_reason").isNull())
+    if classified is None:
+        docs = join_lookup(payloads, places.select("code"), "code", "left_semi")
+        classified = classify_payloads(docs)
+    points = classified.where(F.col("position").isNotNull() & F.col("reason").isNull()).select(
+        "fetch_id", "position", "code", "date", "day", "confirmed", "deaths")
     named = join_lookup(points, places, "code")
     return named.withColumn("_k", place_key("country"))
 
@@ -203,10 +226,11 @@ def stored_days(cumulative: DataFrame) -> DataFrame:
             .select(place_key("country").alias("_k"), F.to_date("date").alias("day")).distinct())
 
 
-def new_observations(clean_feed: DataFrame, payloads: DataFrame, cumulative: DataFrame) -> DataFrame:
+def new_observations(clean_feed: DataFrame, payloads: DataFrame, cumulative: DataFrame,
+                     classified: DataFrame | None = None) -> DataFrame:
     """Points to append: valid, for a day their place has not stored, and the
     first by (fetch_id, position) per place and day."""
-    points = valid_points(clean_feed, payloads)
+    points = valid_points(clean_feed, payloads, classified)
     unseen = points.join(stored_days(cumulative), ["_k", "day"], "left_anti")
     first = F.min(F.struct("fetch_id", "position", "country", "confirmed", "deaths", "date"))
     return (unseen.groupBy("_k", "day").agg(first.alias("_p"))

@@ -98,7 +98,7 @@ def parse_series_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, validated series points with their reject reason."""
-    return ops.clean_observations(ops.parse_payloads(read_table(spark, tables_dir, "series_payloads")))
+    return ops.observations(read_table(spark, tables_dir, "series_payloads"))
 
 
 def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,13 +136,12 @@ def ignored_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_step(store: TableStore, clean_feed: DataFrame, label: str) -> DataFrame:
     """Appends new feed places to ``countries``; returns the rows written."""
     store.append(ops.sync_countries(clean_feed, store.read("countries")), "countries", label)
-    return store.spark.read.schema(store.read("countries").schema).parquet(
-        f"{store.root}/countries/batch={label}")
+    return store.read_batch("countries", label)
 
 
-def write_rejects(store: TableStore, payloads: DataFrame, label: str) -> None:
+def write_rejects(store: TableStore, classified: DataFrame, label: str) -> None:
     """Adds rejects not already recorded (by document and position)."""
-    rejects = ops.reject_rows(payloads)
+    rejects = ops.reject_rows(None, classified)
     seen = store.read("rejects")
     cond = (rejects["fetch_id"] == seen["fetch_id"]) & rejects["position"].eqNullSafe(seen["position"])
     store.append(rejects.join(seen, cond, "left_anti"), "rejects", label)
@@ -150,11 +149,17 @@ def write_rejects(store: TableStore, payloads: DataFrame, label: str) -> None:
 
 def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, label: str) -> DataFrame:
     """Appends unseen days from landed documents to ``cumulative`` and
-    records rejects; returns the rows written."""
+    records rejects; returns the rows written.
+
+    The documents are parsed once and the parsed rows staged in the store
+    (``landed_points``); new readings and rejects are both read from there."""
+    store.append(ops.classify_payloads(payloads), "landed_points", label)
+    classified = store.read_batch("landed_points", label)
     cum = store.read("cumulative")
-    store.append(ops.assign_ids(ops.new_observations(clean_feed, payloads, cum), cum), "cumulative", label)
-    write_rejects(store, payloads, label)
-    return store.spark.read.schema(cum.schema).parquet(f"{store.root}/cumulative/batch={label}")
+    new = ops.new_observations(clean_feed, payloads, cum, classified)
+    store.append(ops.assign_ids(new, cum), "cumulative", label)
+    write_rejects(store, classified, label)
+    return store.read_batch("cumulative", label)
 
 
 def rebuild_step(store: TableStore, clean_feed: DataFrame) -> DataFrame:

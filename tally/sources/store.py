@@ -118,6 +118,10 @@ class TableStore:
             return self._empty(name)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_batch(self, name: str, label: str) -> DataFrame:
+        """The rows of one appended batch."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._table_dir(name)}/batch={label}")
+
     # -- writes ----------------------------------------------------------
     def append(self, df: DataFrame, name: str, label: str) -> bool:
         """Writes ``df`` as batch ``label``. Returns False, writing nothing,

@@ -21,6 +21,9 @@ SCHEMAS: dict[str, str] = {
     "watchlist": "position int, code string",
     "ticks": "tick_id bigint, as_of timestamp_ntz",
     "rejects": "fetch_id bigint, code string, position int, reason string",
+    "landed_points": ("fetch_id bigint, code string, position int, date_text string, confirmed_text string, "
+                      "deaths_text string, date timestamp_ntz, day date, confirmed bigint, deaths bigint, "
+                      "reason string"),
 }
 
 
