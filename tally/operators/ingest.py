@@ -118,6 +118,17 @@ def sync_countries(clean_feed: DataFrame, countries: DataFrame) -> DataFrame:
 
 # -- series documents -------------------------------------------------------
 
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """Parsing JSON is the costly step of a load. When the landed documents
+    arrive in fewer input splits than the cluster has cores (a small landing),
+    they are spread round-robin first; large landings arrive in many splits
+    and are parsed where they are read, without moving the bodies."""
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Every landed document, parsed once, as rows of the load's view of it.
 
@@ -131,6 +142,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     Each body is parsed where it is read and only the narrow parsed rows are
     deduplicated, so the bodies themselves are never shuffled.
     """
+    payloads = spread_for_parsing(payloads)
     body = F.col("body")
     ok = F.col("status") == 200
     parsed = payloads.select(
