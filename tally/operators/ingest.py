@@ -24,8 +24,7 @@ from pyspark.sql import types as T
 
 from tally.functions.keys import place_key, strip_apostrophes
 from tally.functions.timeutil import parse_wall_clock
-from tally.operators.lookup import with_row_position
-from tally.operators.sequence import join_lookup
+from tally.operators.sequence import join_lookup, with_row_position
 
 # Fields of a landed series element that the load reads, kept as raw text.
 POINT_SCHEMA = T.ArrayType(T.StructType([
@@ -110,7 +109,7 @@ def sync_countries(clean_feed: DataFrame, countries: DataFrame) -> DataFrame:
     """Dimension rows to append: new places with ids continuing the table's
     numbering in binary slug order."""
     new = new_entities(clean_feed, countries)
-    ranked = with_row_position(new, [F.col("slug").asc()], "_rank")
+    ranked = with_row_position(new, F.col("slug"), [], "_rank")
     return ranked.crossJoin(F.broadcast(max_id(countries))).select(  # one row
         (F.col("_max_id") + F.col("_rank")).alias("id"), "name", "slug", "code",
         F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"))
@@ -252,9 +251,8 @@ def new_observations(clean_feed: DataFrame, payloads: DataFrame, cumulative: Dat
 def assign_ids(new: DataFrame, existing: DataFrame) -> DataFrame:
     """Ids for appended readings: the stored maximum (0 when empty) plus the
     1-based rank by country (binary), date, fetch_id and position."""
-    order = [F.col("country").asc_nulls_last(), F.col("date").asc(), F.col("fetch_id").asc(),
-             F.col("position").asc()]
-    ranked = with_row_position(new, order, "_rank")
+    ranked = with_row_position(new, F.col("country"), ["date", "fetch_id", "position"], "_rank",
+                               group_nulls_first=False)
     return ranked.crossJoin(F.broadcast(max_id(existing))).select(  # one row
         (F.col("_max_id") + F.col("_rank")).alias("id"), "country", "confirmed", "deaths", "date")
 

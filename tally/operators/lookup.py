@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.keys import place_key
-from tally.operators.sequence import join_lookup
+from tally.operators.sequence import join_lookup, with_row_position
 from tally.operators.series import SERIES
 
 FACT_COLUMNS = ["id", "country", "confirmed", "deaths", "date"]
@@ -63,30 +63,14 @@ def watchlist(snapshot: DataFrame, codes: DataFrame, code_column: str = "iso") -
     return joined.select("position", *cols).orderBy("position")
 
 
-def with_row_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
-    """Adds the 1-based position of each row in a total ``order``.
-
-    The rows are range-partitioned and sorted by Spark; each partition's row
-    count (one row per partition, broadcast) gives its offset, and a row's
-    position is its offset plus its index within the sorted partition. No
-    task ever holds more than one range partition."""
-    ordered = df.orderBy(*order)
-    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    counts = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    out = tagged.join(F.broadcast(counts.select("_pid", "_first", "_offset")), "_pid")  # one row per partition
-    out = out.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
-    return out.drop("_pid", "_mid", "_first", "_offset")
-
-
 def cyclic_page(snapshot: DataFrame, start: int = 2, size: int = 14) -> DataFrame:
     """A ticker page: ``size`` slots showing the name-ordered entries from
     index ``start`` on, wrapping around; entries repeat when there are fewer
     than ``size``. No entries give no rows."""
-    order = [F.lower("country").asc(), F.col("country").asc(), F.col("iso").asc_nulls_last()]
-    entries = with_row_position(snapshot.select("country", "iso"), order, "_idx")
+    entries = snapshot.select("country", "iso")
+    w = Window.partitionBy(F.lower("country")).orderBy("country", F.col("iso").asc_nulls_last())
+    entries = entries.withColumn("_t", F.lit(0)).withColumn("_r", F.row_number().over(w))  # rows of one name
+    entries = with_row_position(entries, F.lower("country"), ["_t", "_r"], "_idx").drop("_t", "_r")
     n = entries.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
     spark = snapshot.sparkSession
     slots = spark.range(size).select(F.col("id").cast("int").alias("slot")).crossJoin(F.broadcast(n))  # one row
@@ -106,8 +90,9 @@ def most_recent(facts: DataFrame, k: int = 20) -> DataFrame:
 def ordered_history(facts: DataFrame) -> DataFrame:
     """All rows sorted by place key (nulls first), date (nulls first) and id,
     with their 1-based position ``pos``."""
-    order = [place_key("country").asc_nulls_first(), F.col("date").asc_nulls_first(), F.col("id").asc()]
-    return with_row_position(facts, order, "pos").select("pos", *FACT_COLUMNS)
+    rows = facts.withColumns({"_t": F.coalesce(F.col("date"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
+                              "_dated": F.col("date").isNotNull().cast("int")})
+    return with_row_position(rows, place_key("country"), ["_t", "_dated", "id"], "pos").select("pos", *FACT_COLUMNS)
 
 
 def entity_history(facts: DataFrame, name: str) -> DataFrame:

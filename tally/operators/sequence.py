@@ -73,7 +73,7 @@ def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 def sequence_windows(df: DataFrame, key: str, order: Sequence[str], halo: int,
                      compute: Callable[[DataFrame, WindowSpec], DataFrame],
-                     max_rows: int | None = None) -> DataFrame:
+                     max_rows: int | None = None, axis: str | None = None) -> DataFrame:
     """Runs ``compute(frame, w)`` with ``w`` an ordered window over ``key``.
 
     ``df`` must have non-null ``key`` and ``order`` values, and ``order`` must
@@ -82,9 +82,12 @@ def sequence_windows(df: DataFrame, key: str, order: Sequence[str], halo: int,
     example ``lag(c, k)`` with ``k <= halo`` or frames starting at ``-halo``).
     The result keeps one row per input row, with the columns ``compute`` added
     and :data:`POSITION`, the row's 0-based place in its key's order.
+
+    Busy keys are cut along ``axis`` (default: the first order column), which
+    must be a non-null timestamp, date or number that the order starts with.
     """
     limit = max_rows_per_task(df, max_rows)
-    t0 = _order_number(df, order[0])
+    t0 = _order_number(df, axis or order[0])
     stats = (df.groupBy(key)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(t0).alias("_lo"), F.max(t0).alias("_hi")))
     hot = stats.where(F.col("_n") > limit)
@@ -117,6 +120,11 @@ def sequence_windows(df: DataFrame, key: str, order: Sequence[str], halo: int,
                 .withColumn(_START, F.coalesce(F.col(_START), F.lit(0)))
                 .drop(_BUCKET))
 
+    if halo == 0:
+        w = Window.partitionBy(key, _CHUNK).orderBy(*order)
+        out = compute(rows, w).withColumn(POSITION, F.col(_START) + F.row_number().over(w) - 1)
+        return out.drop(_CHUNK, _START, "_hot")
+
     # The last `halo` rows of every chunk of a busy place.
     desc = [F.col(c).desc() for c in order]
     wtail = Window.partitionBy(key, _CHUNK).orderBy(*desc)
@@ -143,6 +151,34 @@ def sequence_windows(df: DataFrame, key: str, order: Sequence[str], halo: int,
     return out.drop(_CHUNK, _START, _HALO, _RN, "_hot")
 
 
+def with_row_position(df: DataFrame, group: Column, order: Sequence[str], name: str = "pos",
+                      group_nulls_first: bool = True, max_rows: int | None = None) -> DataFrame:
+    """Adds the 1-based position of each row in the total order (``group``
+    ascending, nulls first or last, then ``order`` within the group).
+
+    A row's position is the number of rows in earlier groups (from one count
+    per group, summed in group order) plus its position within its group (an
+    ordered window that splits busy groups, see :func:`sequence_windows`).
+    Every step is deterministic, so retried tasks give the same positions.
+    ``order`` must start with a non-null time or number and end with a column
+    that makes rows unique within a group; it may be empty when every group
+    has one row."""
+    null_rank = F.when(group.isNull(), F.lit(0 if group_nulls_first else 1)).otherwise(
+        F.lit(1 if group_nulls_first else 0))
+    keyed = df.withColumn("_grp", F.struct(null_rank.alias("n"), group.alias("v")))
+    counts = keyed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.withColumn(  # one row per group
+        "_offset", F.coalesce(F.sum("_c").over(Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))).select("_grp", "_offset")
+    if order:
+        keyed = sequence_windows(keyed, "_grp", list(order), 0, lambda frame, w: frame, max_rows=max_rows)
+        within = F.col(POSITION)
+    else:
+        within = F.lit(0)
+    out = join_lookup(keyed, offsets, "_grp").withColumn(name, (F.col("_offset") + within + 1).cast("bigint"))
+    return out.drop("_grp", "_offset", POSITION)
+
+
 def chunk_count_hint(rows: int, limit: int) -> int:
     """Number of chunks a place of ``rows`` rows is cut into (for sizing)."""
     return max(1, math.ceil(rows / limit))

@@ -66,7 +66,7 @@ def fetch_series_feed(entities: DataFrame, url_template: str, partitions: int |
 
 def as_landed(fetched: DataFrame, first_fetch_id: int = 1) -> DataFrame:
     """Fetched documents in the landed layout, numbered in fetch order."""
-    from tally.operators.lookup import with_row_position
-    ranked = with_row_position(fetched, [F.col("fetched_at").asc(), F.col("code").asc()], "_n")
+    from tally.operators.sequence import with_row_position
+    ranked = with_row_position(fetched.withColumn("_all", F.lit(0)), F.col("_all"), ["fetched_at", "code"], "_n")
     return ranked.select((F.col("_n") + F.lit(first_fetch_id - 1)).alias("fetch_id"), "code", "fetched_at",
                          F.coalesce("status", F.lit(0)).cast("int").alias("status"), "body")

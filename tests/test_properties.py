@@ -118,3 +118,16 @@ def test_change_alerts_do_not_depend_on_batches(spark, tables):
     q.awaitTermination()
     got = spark.read.schema(changes.ALERT_SCHEMA).parquet(f"{work}/alerts")
     assert_same(got, duck(d, STREAM_CHANGES_SQL))
+
+
+def test_global_positions_with_busy_groups_split(spark, tables):
+    from tally.operators.sequence import CONF_MAX_ROWS
+    from tally.plans import lookup
+    d = tables("sf0.01")
+    spark.conf.set(CONF_MAX_ROWS, "50")
+    try:
+        for job in (lookup.ordered_history, ingest_jobs.assign_ids):
+            sql = getattr(lookup if job is lookup.ordered_history else ingest_jobs, job.__name__.upper() + "_SQL")
+            assert_same(job(spark, d), duck(d, sql))
+    finally:
+        spark.conf.unset(CONF_MAX_ROWS)
