@@ -18,7 +18,9 @@ from tally.operators import ingest as ops
 from tally.operators.lookup import restrict_to_feed
 from tally.operators.series import build_daily
 from tally.sources.store import TableStore, new_work_dir
-from tally.sources.tables import read_table
+from tally.functions.keys import place_key
+from tally.operators.sequence import join_lookup
+from tally.sources.tables import SCHEMAS, read_table
 
 _FEED_SQL = """
 current_feed AS (
@@ -162,13 +164,40 @@ def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, l
     return store.read_batch("cumulative", label)
 
 
-def rebuild_step(store: TableStore, clean_feed: DataFrame) -> DataFrame:
-    """Replaces ``daily`` with the rows of places in the feed; returns the
-    version written. Readers see the previous version until this one is
-    complete."""
+DAILY_BUCKETS_CONF = "tally.daily.buckets"
+
+
+def daily_bucket(spark: SparkSession, key: F.Column | None = None) -> F.Column:
+    """The bucket of a daily row: a hash of its place key."""
+    n = int(spark.conf.get(DAILY_BUCKETS_CONF, None) or 64)
+    return F.pmod(F.xxhash64(place_key("country") if key is None else key), F.lit(n)).cast("int")
+
+
+def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    """Replaces ``daily`` with the rows of places in the feed and returns the
+    rows written. Readers see the previous version until this one is
+    complete.
+
+    ``daily`` is stored in buckets of places. Without ``touched`` every bucket
+    is rebuilt. With ``touched`` (rows whose ``country`` names the places
+    that received readings) only the buckets holding those places are rebuilt:
+    their places' series are derived again from ``cumulative`` and the other
+    places of those buckets keep their rows."""
+    spark = store.spark
     facts = restrict_to_feed(store.read("cumulative"), clean_feed)
-    path = store.replace(build_daily(facts), "daily")
-    return store.spark.read.schema(store.read("daily").schema).parquet(path)
+    if touched is None or store.bucket_paths("daily") is None:
+        path = store.replace_buckets(build_daily(facts).withColumn("_bucket", daily_bucket(spark)),
+                                     "daily", "_bucket", full=True)
+        return spark.read.schema(SCHEMAS["daily"]).parquet(path)
+    places = touched.select(place_key("country").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    keyed = facts.withColumn("_k", place_key("country"))
+    fresh = build_daily(join_lookup(keyed, places, "_k", "left_semi").drop("_k"))
+    fresh = fresh.withColumn("_bucket", daily_bucket(spark))
+    old = store.read("daily").withColumns({"_bucket": daily_bucket(spark), "_k": place_key("country")})
+    buckets = places.select(daily_bucket(spark, F.col("_k")).alias("_bucket")).distinct()
+    kept = join_lookup(join_lookup(old, buckets, "_bucket", "left_semi"), places, "_k", "left_anti").drop("_k")
+    path = store.replace_buckets(kept.unionByName(fresh), "daily", "_bucket", full=False)
+    return spark.read.schema(SCHEMAS["daily"]).parquet(path)
 
 
 def refresh_store(store: TableStore, feed: DataFrame, payloads: DataFrame,

@@ -7,8 +7,12 @@ once Spark's job commit has left a ``_SUCCESS`` marker in it:
 * ``<root>/<table>/batch=<label>/``  appended rows (countries, cumulative,
   rejects). Labels are chosen by the caller; a label already complete is not
   written again, which makes a replayed step a no-op.
-* ``<root>/<table>/version=<n>/``    full replacements (daily). Readers take the
+* ``<root>/<table>/version=<n>/``    full replacements. Readers take the
   newest complete version, so they never see a half-written table.
+* ``<root>/<table>/version=<n>[-full]/bucket=<b>/``  bucketed replacements
+  (daily): a ``-full`` version holds every bucket; a later partial version
+  replaces only the buckets it holds. Readers take, per bucket, the newest
+  complete version at or after the newest complete full one.
 
 A table's rows are its base Parquet file (if the base folder has one) plus the
 complete batches, or the newest complete version when one exists. Folders of
@@ -20,6 +24,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.sources.tables import SCHEMAS, table_path
 
@@ -100,9 +105,35 @@ class TableStore:
 
     def _versions(self, name: str) -> list[int]:
         d = self._table_dir(name)
-        return sorted(int(c.split("=", 1)[1]) for c in self._fs.children(d)
+        return sorted(int(c.split("=", 1)[1].split("-")[0]) for c in self._fs.children(d)
                       if c.startswith("version="))
 
+    def _version_dirs(self, name: str) -> list[tuple[int, bool, str]]:
+        """Complete versions as (number, is_full, path), newest first."""
+        d = self._table_dir(name)
+        out = []
+        for c in self._fs.children(d):
+            if c.startswith("version=") and self._complete(f"{d}/{c}"):
+                tag = c.split("=", 1)[1]
+                out.append((int(tag.split("-")[0]), tag.endswith("-full"), f"{d}/{c}"))
+        return sorted(out, reverse=True)
+
+    def bucket_paths(self, name: str) -> list[str] | None:
+        """Per bucket, the folder of its newest complete version; None when
+        the table has no complete full version."""
+        versions = self._version_dirs(name)
+        fulls = [v for v, full, _ in versions if full]
+        if not fulls:
+            return None
+        chosen: dict[str, str] = {}
+        for v, _, path in versions:
+            if v < fulls[0]:
+                break
+            for b in self._fs.children(path):
+                if b.startswith("bucket="):
+                    chosen.setdefault(b, f"{path}/{b}")
+        return [chosen[b] for b in sorted(chosen)]
+
     # -- reads -----------------------------------------------------------
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[name])
@@ -110,9 +141,12 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         schema = SCHEMAS[name]
         d = self._table_dir(name)
-        complete = [v for v in self._versions(name) if self._complete(f"{d}/version={v:08d}")]
+        buckets = self.bucket_paths(name)
+        if buckets is not None:
+            return self.spark.read.schema(schema).parquet(*buckets) if buckets else self._empty(name)
+        complete = [path for _, full, path in self._version_dirs(name) if not full]
         if complete:
-            return self.spark.read.schema(schema).parquet(f"{d}/version={complete[-1]:08d}")
+            return self.spark.read.schema(schema).parquet(complete[0])
         paths = [p for p in [self._base(name)] if p] + self.batches(name)
         if not paths:
             return self._empty(name)
@@ -142,3 +176,15 @@ class TableStore:
         cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
         df.select(*cols).write.mode("overwrite").parquet(path)
         return path
+
+    def replace_buckets(self, df: DataFrame, name: str, bucket: str, full: bool) -> str:
+        """Writes ``df`` partitioned by its ``bucket`` column as the next
+        version of ``name``. A full version replaces the whole table; a partial
+        one replaces exactly the buckets present in ``df`` (each must hold all
+        of its bucket's rows)."""
+        versions = self._versions(name)
+        nxt = (versions[-1] + 1) if versions else 1
+        path = f"{self._table_dir(name)}/version={nxt:08d}{'-full' if full else ''}"
+        cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
+        df.select(*cols, F.col(bucket).alias("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return path
