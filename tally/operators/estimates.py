@@ -184,3 +184,13 @@ def dashboard_cards(entries: DataFrame, peaks: DataFrame,
         return F.greatest(F.lit(0.0), F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
     return out.select("country", "iso", "confirmed_now", "deaths_now",
                       floor0("_pc").alias("peak_confirmed7dave"), floor0("_pd").alias("peak_deaths7dave"))
+
+
+def case_fatality(entries: DataFrame) -> DataFrame:
+    """Deaths per confirmed case at each entry's latest reading; null when
+    there are no confirmed cases."""
+    return entries.select(
+        "country", "iso", "latestconfirmed", "latestdeaths",
+        F.try_divide(F.col("latestdeaths").cast("double"),
+                     F.when(F.col("latestconfirmed") > 0, F.col("latestconfirmed").cast("double")))
+        .alias("fatality"))

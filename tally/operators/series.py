@@ -214,3 +214,13 @@ def reporting_per_day(cumulative: DataFrame) -> DataFrame:
     """Per calendar day: distinct places reporting and readings stored."""
     return (readings(cumulative).groupBy(F.to_date("date").alias("day"))
             .agg(F.countDistinct(SERIES).alias("places"), F.count(F.lit(1)).alias("readings")))
+
+
+def weekly_increments(daily: DataFrame) -> DataFrame:
+    """Per series and calendar week (weeks start on Monday): the summed
+    increments and the number of daily rows, the usual weekly report."""
+    week = F.to_date(F.date_trunc("week", F.col("date")))
+    return (daily.withColumn(SERIES, place_key("country")).groupBy(SERIES, week.alias("week"))
+            .agg(F.sum("confirmed").cast("bigint").alias("confirmed"),
+                 F.sum("deaths").cast("bigint").alias("deaths"),
+                 F.count(F.lit(1)).alias("rows")))

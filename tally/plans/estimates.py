@@ -205,3 +205,15 @@ def watchlist_cards(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 
 WATCHLIST_CARDS_SQL = "WITH " + _DASHBOARD_SQL + """
 SELECT w.position, c.* FROM watchlist w JOIN cards c ON c.iso = w.code ORDER BY w.position"""
+
+
+def case_fatality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths per confirmed case at every entry's latest reading."""
+    return ops.case_fatality(entries(spark, tables_dir))
+
+
+CASE_FATALITY_SQL = "WITH " + _WITH_TOTAL_SQL + """
+SELECT country, iso, latestconfirmed, latestdeaths,
+       CASE WHEN latestconfirmed > 0 THEN CAST(latestdeaths AS DOUBLE) / CAST(latestconfirmed AS DOUBLE) END
+         AS fatality
+FROM entries"""

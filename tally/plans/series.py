@@ -229,3 +229,14 @@ def build_daily_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name != "F"]
+
+
+def weekly_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed daily increments per place and calendar week."""
+    return ops.weekly_increments(ops.build_daily(cumulative(spark, tables_dir)))
+
+
+WEEKLY_INCREMENTS_SQL = "WITH " + _DAILY_SQL + """
+SELECT series, CAST(date_trunc('week', date) AS DATE) AS week, CAST(sum(confirmed) AS BIGINT) AS confirmed,
+       CAST(sum(deaths) AS BIGINT) AS deaths, count(*) AS rows
+FROM daily WHERE rn > 1 GROUP BY 1, 2"""

@@ -36,10 +36,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def scan_table(spark: SparkSession, tables_dir: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
-    """Full or projected scan of a stored table."""
-    df = read_table(spark, tables_dir, name)
+def scan_table(spark: SparkSession, tables_dir: str | None, name: str | None,
+               columns: list[str] | None = None, table: str | None = None) -> DataFrame:
+    """Full or projected scan of a stored table: ``<tables_dir>/<name>.parquet``
+    or, with ``table``, a catalog table."""
+    df = spark.table(table) if table else read_table(spark, tables_dir, name)
     return df.select(*columns) if columns else df
 
 
@@ -66,3 +67,22 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.daily (
         reading_id BIGINT, country STRING DEFAULT '0', confirmed BIGINT, deaths BIGINT,
         confirmed7dave DOUBLE, deaths7dave DOUBLE, date TIMESTAMP_NTZ) USING parquet""")
+
+
+def append_rows(df: DataFrame, table: str, jdbc: dict | None = None) -> None:
+    """Appends rows to a catalog table, or over JDBC when ``jdbc`` holds
+    ``url`` and connection ``properties``."""
+    if jdbc:
+        df.write.jdbc(jdbc["url"], table, mode="append", properties=jdbc.get("properties", {}))
+    else:
+        df.write.insertInto(table, overwrite=False)
+
+
+def replace_table(df: DataFrame, table: str, jdbc: dict | None = None) -> None:
+    """Replaces a catalog table's rows (or a JDBC table's, truncating it so its
+    definition stays)."""
+    if jdbc:
+        df.write.option("truncate", "true").jdbc(jdbc["url"], table, mode="overwrite",
+                                                  properties=jdbc.get("properties", {}))
+    else:
+        df.write.insertInto(table, overwrite=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tally.operators import ingest
 from tally.sources import feeds
 from tally.sources.store import TableStore, new_work_dir
-from tally.sources.tables import SCHEMAS, create_tables
+from tally.sources.tables import SCHEMAS, append_rows, create_tables, replace_table, scan_table
 
 
 def test_fetch_series_feed_keeps_bodies_and_errors(spark):
@@ -53,10 +53,16 @@ def test_store_ignores_incomplete_writes_and_replays(spark):
     assert store.read("daily").count() == 2
 
 
-def test_create_tables_declares_defaults(spark):
+def test_catalog_tables_defaults_append_and_replace(spark):
     db = "tally_test_db"
     create_tables(spark, db, location=tempfile.mkdtemp(prefix="tally-db-"))
     spark.sql(f"INSERT INTO {db}.countries (id, code) VALUES (1, 'AA')")
     row = spark.table(f"{db}.countries").first()
     assert (row.name, row.slug, row.code) == ("0", "0", "AA")
+    facts = spark.createDataFrame([(1, "A", 1, 0, None), (2, "A", 3, 0, None)], SCHEMAS["cumulative"])
+    append_rows(facts, f"{db}.cumulative")
+    append_rows(facts, f"{db}.cumulative")
+    assert scan_table(spark, None, None, table=f"{db}.cumulative").count() == 4
+    replace_table(facts.limit(1), f"{db}.cumulative")
+    assert spark.table(f"{db}.cumulative").count() == 1
     spark.sql(f"DROP DATABASE {db} CASCADE")
