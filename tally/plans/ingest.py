@@ -188,7 +188,7 @@ def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame |
     if touched is None or store.bucket_paths("daily") is None:
         path = store.replace_buckets(build_daily(facts).withColumn("_bucket", daily_bucket(spark)),
                                      "daily", "_bucket", full=True)
-        return spark.read.schema(SCHEMAS["daily"]).parquet(path)
+        return _written_daily(spark, path)
     places = touched.select(place_key("country").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     keyed = facts.withColumn("_k", place_key("country"))
     fresh = build_daily(join_lookup(keyed, places, "_k", "left_semi").drop("_k"))
@@ -197,7 +197,12 @@ def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame |
     buckets = places.select(daily_bucket(spark, F.col("_k")).alias("_bucket")).distinct()
     kept = join_lookup(join_lookup(old, buckets, "_bucket", "left_semi"), places, "_k", "left_anti").drop("_k")
     path = store.replace_buckets(kept.unionByName(fresh), "daily", "_bucket", full=False)
-    return spark.read.schema(SCHEMAS["daily"]).parquet(path)
+    return _written_daily(spark, path)
+
+
+def _written_daily(spark: SparkSession, path: str) -> DataFrame:
+    cols = [c.split(" ")[0] for c in SCHEMAS["daily"].split(", ")]
+    return spark.read.schema(SCHEMAS["daily"]).parquet(path).select(*cols)
 
 
 def refresh_store(store: TableStore, feed: DataFrame, payloads: DataFrame,
