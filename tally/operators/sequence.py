@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_MAX_ROWS_PER_TASK = 1_000_000
+# Session setting for the chunk size; 0 or less turns busy-place detection off
+# (one window per place, no statistics pass) for data known to have no busy place.
 CONF_MAX_ROWS = "tally.sequence.maxRowsPerTask"
 # Lookup tables above this many rows are joined with a shuffle instead of broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -87,6 +89,9 @@ def sequence_windows(df: DataFrame, key: str, order: Sequence[str], halo: int,
     must be a non-null timestamp, date or number that the order starts with.
     """
     limit = max_rows_per_task(df, max_rows)
+    if limit <= 0:
+        w = Window.partitionBy(key).orderBy(*order)
+        return compute(df, w).withColumn(POSITION, F.row_number().over(w) - 1)
     t0 = _order_number(df, axis or order[0])
     stats = (df.groupBy(key)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(t0).alias("_lo"), F.max(t0).alias("_hi")))

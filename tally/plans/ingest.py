@@ -154,12 +154,14 @@ def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, l
     records rejects; returns the rows written.
 
     The documents are parsed once and the parsed rows staged in the store
-    (``landed_points``); new readings and rejects are both read from there."""
+    (``landed_points``); new readings and rejects are both read from there.
+    The new readings are staged too (``new_points``) before ids are assigned,
+    so numbering them never recomputes the comparison with stored days."""
     store.append(ops.classify_payloads(payloads), "landed_points", label)
     classified = store.read_batch("landed_points", label)
     cum = store.read("cumulative")
-    new = ops.new_observations(clean_feed, payloads, cum, classified)
-    store.append(ops.assign_ids(new, cum), "cumulative", label)
+    store.append(ops.new_observations(clean_feed, payloads, cum, classified), "new_points", label)
+    store.append(ops.assign_ids(store.read_batch("new_points", label), cum), "cumulative", label)
     write_rejects(store, classified, label)
     return store.read_batch("cumulative", label)
 
