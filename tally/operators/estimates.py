@@ -59,7 +59,8 @@ def _checked_broadcast(small: DataFrame, limit: int = 1_000_000) -> DataFrame:
     return F.broadcast(small)
 
 
-def nowcast_at_times(entries: DataFrame, times: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def nowcast_at_times(entries: DataFrame, times: DataFrame, keep: list[str] | None = None,
+                     with_time: bool = False) -> DataFrame:
     """Every entry at every ``(tick_id, as_of)`` row of ``times``.
 
     The times are a display's refresh clock: a fixed, counted list that is
@@ -68,7 +69,7 @@ def nowcast_at_times(entries: DataFrame, times: DataFrame, keep: list[str] | Non
     pairs = entries.crossJoin(_checked_broadcast(times.select("tick_id", "as_of")))
     t = F.col("as_of")
     return pairs.select(
-        "tick_id", *(keep or ENTRY_COLUMNS),
+        "tick_id", *(["as_of"] if with_time else []), *(keep or ENTRY_COLUMNS),
         line_at(t, t0, t1, F.col("yesterdayconfirmed"), F.col("latestconfirmed")).alias("confirmed_now"),
         line_at(t, t0, t1, F.col("yesterdaydeaths"), F.col("latestdeaths")).alias("deaths_now"))
 

@@ -107,7 +107,7 @@ def sequence_windows(df: DataFrame, key: str, order: Sequence[str], halo: int,
     hot = (hot.withColumn("_nb", (F.ceil(F.col("_n") / F.lit(limit)) * BUCKETS_PER_CHUNK).cast("long"))
               .withColumn("_width", (F.col("_hi") - F.col("_lo") + F.lit(1)) / F.col("_nb"))
               .select(key, "_lo", "_width", "_nb"))
-    rows = df.join(F.broadcast(hot), key, "left").withColumn(
+    rows = join_lookup(df, hot, key, "left", rows=n_hot).withColumn(
         _BUCKET, F.least(F.floor((t0 - F.col("_lo")) / F.col("_width")), F.col("_nb") - 1))
     rows = rows.drop("_lo", "_width", "_nb")
 

@@ -141,9 +141,8 @@ def world_nowcast_at_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The World total estimated at every display refresh time."""
     world = snap_ops.grand_total(entity_snapshot(spark, tables_dir)).select(
         F.lit("World").alias("country"), F.lit("XX").alias("iso"), "*")
-    est = ops.nowcast_at_times(world, read_table(spark, tables_dir, "ticks"), keep=["country"])
-    ticks = read_table(spark, tables_dir, "ticks").select("tick_id", "as_of")
-    return est.join(F.broadcast(ticks), "tick_id").select("tick_id", "as_of", "confirmed_now", "deaths_now")
+    est = ops.nowcast_at_times(world, read_table(spark, tables_dir, "ticks"), keep=["country"], with_time=True)
+    return est.select("tick_id", "as_of", "confirmed_now", "deaths_now")
 
 
 WORLD_NOWCAST_AT_TICKS_SQL = "WITH " + _WITH_TOTAL_SQL + """,

@@ -102,6 +102,7 @@ def _point(date, c, d):
 
 
 def test_new_observations_first_write_wins(spark):
+    # A made-up landed document.
     body = "[" + ",".join([_point("2020-06-02T18:00:00Z", 99, 9), _point("2020-06-03T00:00:00Z", 60, 7),
                            _point("2020-06-03T00:00:00Z", 61, 7)]) + "]"
     feed = spark.createDataFrame([(1, "Alpha", "alpha", "AA")], "fetch_id bigint, name string, slug string, code string")
@@ -110,6 +111,7 @@ def test_new_observations_first_write_wins(spark):
 
 
 def test_rejects_and_offsets(spark):
+    # Made-up landed documents, several deliberately corrupted.
     docs = [("AA", 200, "[]"), ("AA", 404, '{"message":"Not Found"}'), ("AA", 200, "<html>"),
             ("AA", 200, '{"message":"x"}'), ("AA", 200, None), ("AA", 200, '[{"Date":"2020-06-01'),
             ("AA", 200, "[" + ",".join([_point("2020-06-01T23:30:00-02:00", 1, 0), _point("date", 1, 0),
