@@ -24,9 +24,24 @@ def parse_wall_clock(text: Column) -> Column:
                                                F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
 
 
+_DAY_MICROS = 86_400_000_000
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less wall-clock time.
+
+    Computed from the calendar day and the time of day, so no session time
+    zone (and no daylight-saving shift) enters the arithmetic."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)  # with the fraction, as decimal(8,6)
+    return (days * F.lit(_DAY_MICROS) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
 def micros_between(start: Column, end: Column) -> Column:
-    """Exact microseconds from ``start`` to ``end`` as a long."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Exact wall-clock microseconds from ``start`` to ``end`` as a long."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def ntz_literal(value: str | dt.datetime) -> Column:

@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tally.functions.timeutil import epoch_micros
+
 DEFAULT_MAX_ROWS_PER_TASK = 1_000_000
 # Session setting for the chunk size; 0 or less turns busy-place detection off
 # (one window per place, no statistics pass) for data known to have no busy place.
@@ -48,9 +50,10 @@ POSITION = "_seq_pos"
 def _order_number(df: DataFrame, name: str) -> Column:
     """The leading order column as a long, for time bucketing."""
     dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                F.col(name).cast("timestamp_ntz"))
+    if isinstance(dtype, T.TimestampNTZType):
+        return epoch_micros(F.col(name))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(name))
     if isinstance(dtype, T.DateType):
         return F.datediff(F.col(name), F.lit("1970-01-01").cast("date")).cast("long")
     return F.col(name).cast("long")
