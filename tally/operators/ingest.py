@@ -238,11 +238,12 @@ def stored_days(cumulative: DataFrame) -> DataFrame:
 
 
 def new_observations(clean_feed: DataFrame, payloads: DataFrame, cumulative: DataFrame,
-                     classified: DataFrame | None = None) -> DataFrame:
+                     classified: DataFrame | None = None, seen: DataFrame | None = None) -> DataFrame:
     """Points to append: valid, for a day their place has not stored, and the
-    first by (fetch_id, position) per place and day."""
+    first by (fetch_id, position) per place and day. ``seen`` may give the
+    stored (``_k``, ``day``) pairs from an index instead of ``cumulative``."""
     points = valid_points(clean_feed, payloads, classified)
-    unseen = points.join(stored_days(cumulative), ["_k", "day"], "left_anti")
+    unseen = points.join(stored_days(cumulative) if seen is None else seen, ["_k", "day"], "left_anti")
     first = F.min(F.struct("fetch_id", "position", "country", "confirmed", "deaths", "date"))
     return (unseen.groupBy("_k", "day").agg(first.alias("_p"))
             .select("_p.fetch_id", "_p.position", "_p.country", "_p.confirmed", "_p.deaths", "_p.date", "day"))

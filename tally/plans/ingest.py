@@ -149,6 +149,26 @@ def write_rejects(store: TableStore, classified: DataFrame, label: str) -> None:
     store.append(rejects.join(seen, cond, "left_anti"), "rejects", label)
 
 
+BASE_LABEL = "base"
+
+
+def seen_days(store: TableStore) -> DataFrame:
+    """The store's index of stored (place key, day) pairs, brought up to date.
+
+    The index has one batch per cumulative batch (plus one for the base
+    table), each derived from that batch alone, so a load compares landed
+    points with this small table instead of scanning every stored fact. A
+    cumulative batch without its index batch (a run stopped between the two
+    writes) is indexed here before the index is read."""
+    indexed = set(store.batch_labels("stored_days"))
+    if BASE_LABEL not in indexed and store.has_base("cumulative"):
+        store.append(ops.stored_days(store.read_base("cumulative")), "stored_days", BASE_LABEL)
+    for label in store.batch_labels("cumulative"):
+        if label not in indexed:
+            store.append(ops.stored_days(store.read_batch("cumulative", label)), "stored_days", label)
+    return store.read("stored_days")
+
+
 def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, label: str) -> DataFrame:
     """Appends unseen days from landed documents to ``cumulative`` and
     records rejects; returns the rows written.
@@ -160,8 +180,10 @@ def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, l
     store.append(ops.classify_payloads(payloads), "landed_points", label)
     classified = store.read_batch("landed_points", label)
     cum = store.read("cumulative")
-    store.append(ops.new_observations(clean_feed, payloads, cum, classified), "new_points", label)
+    new = ops.new_observations(clean_feed, payloads, cum, classified, seen=seen_days(store))
+    store.append(new, "new_points", label)
     store.append(ops.assign_ids(store.read_batch("new_points", label), cum), "cumulative", label)
+    store.append(ops.stored_days(store.read_batch("cumulative", label)), "stored_days", label)
     write_rejects(store, classified, label)
     return store.read_batch("cumulative", label)
 

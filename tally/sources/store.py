@@ -100,6 +100,17 @@ class TableStore:
         return [f"{d}/{c}" for c in self._fs.children(d)
                 if c.startswith("batch=") and self._complete(f"{d}/{c}")]
 
+    def batch_labels(self, name: str) -> list[str]:
+        """Labels of the complete batches of ``name``."""
+        return [p.rsplit("batch=", 1)[1] for p in self.batches(name)]
+
+    def has_base(self, name: str) -> bool:
+        return self._base(name) is not None
+
+    def read_base(self, name: str) -> DataFrame:
+        base = self._base(name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(base) if base else self._empty(name)
+
     def has_batch(self, name: str, label: str) -> bool:
         return self._complete(f"{self._table_dir(name)}/batch={label}")
 

@@ -24,6 +24,7 @@ SCHEMAS: dict[str, str] = {
     "landed_points": ("fetch_id bigint, code string, position int, date_text string, confirmed_text string, "
                       "deaths_text string, date timestamp_ntz, day date, confirmed bigint, deaths bigint, "
                       "reason string"),
+    "stored_days": "_k string, day date",
     "new_points": ("fetch_id bigint, position int, country string, confirmed bigint, deaths bigint, "
                    "date timestamp_ntz, day date"),
 }
