@@ -149,13 +149,13 @@ def normalize_series(daily_indexed: DataFrame) -> DataFrame:
           for m in MEASURES])
     stats = stats.where(F.col("_n") >= 2)
     rows = join_lookup(daily_indexed, stats, SERIES)
-    parts = []
-    for m in MEASURES:
-        parts.append(rows.where(F.col(f"_peak_{m}") > 0).select(
-            SERIES, F.lit(m).alias("measure"), "reading_id",
-            (F.col("daily_index") / (F.col("_n") - 1)).cast("double").alias("x"),
-            (F.col(f"{m}7dave") / F.col(f"_peak_{m}")).alias("y")))
-    return parts[0].unionByName(parts[1])
+    per_measure = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"{m}7dave").alias("_v"), F.col(f"_peak_{m}").alias("_peak"))
+        for m in MEASURES])).alias("_m")
+    out = rows.select(SERIES, "reading_id", "daily_index", "_n", per_measure).where(F.col("_m._peak") > 0)
+    return out.select(SERIES, F.col("_m.measure").alias("measure"), "reading_id",
+                      (F.col("daily_index") / (F.col("_n") - 1)).cast("double").alias("x"),
+                      (F.col("_m._v") / F.col("_m._peak")).alias("y"))
 
 
 def negative_corrections(daily: DataFrame) -> DataFrame:
