@@ -224,3 +224,16 @@ def weekly_increments(daily: DataFrame) -> DataFrame:
             .agg(F.sum("confirmed").cast("bigint").alias("confirmed"),
                  F.sum("deaths").cast("bigint").alias("deaths"),
                  F.count(F.lit(1)).alias("rows")))
+
+
+def peak_days(daily: DataFrame) -> DataFrame:
+    """Per series, when each 7-row mean peaked: the greatest non-null mean and
+    its date (ties: the earliest date, then the lowest reading id). One
+    partial aggregate over the daily rows."""
+    def first_peak(m: str):
+        mean = F.col(f"{m}7dave")
+        return F.min(F.when(mean.isNotNull(), F.struct((-mean).alias("_neg"), F.col("date"), F.col("reading_id"))))
+    out = (daily.withColumn(SERIES, place_key("country")).groupBy(SERIES)
+           .agg(*[first_peak(m).alias(f"_p_{m}") for m in MEASURES]))
+    return out.select(SERIES, *[c for m in MEASURES for c in (
+        F.col(f"_p_{m}.date").alias(f"peak_{m}_date"), (-F.col(f"_p_{m}._neg")).alias(f"peak_{m}7dave"))])

@@ -240,3 +240,21 @@ WEEKLY_INCREMENTS_SQL = "WITH " + _DAILY_SQL + """
 SELECT series, CAST(date_trunc('week', date) AS DATE) AS week, CAST(sum(confirmed) AS BIGINT) AS confirmed,
        CAST(sum(deaths) AS BIGINT) AS deaths, count(*) AS rows
 FROM daily WHERE rn > 1 GROUP BY 1, 2"""
+
+
+def peak_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each place's 7-row means peaked."""
+    return ops.peak_days(ops.build_daily(cumulative(spark, tables_dir)))
+
+
+PEAK_DAYS_SQL = "WITH " + _DAILY_SQL + """,
+d AS (SELECT * FROM daily WHERE rn > 1),
+c AS (SELECT series, date AS peak_confirmed_date, confirmed7dave AS peak_confirmed7dave FROM d
+      WHERE confirmed7dave IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY series ORDER BY confirmed7dave DESC, date, reading_id) = 1),
+m AS (SELECT series, date AS peak_deaths_date, deaths7dave AS peak_deaths7dave FROM d
+      WHERE deaths7dave IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY series ORDER BY deaths7dave DESC, date, reading_id) = 1),
+s AS (SELECT DISTINCT series FROM d)
+SELECT s.series, c.peak_confirmed_date, c.peak_confirmed7dave, m.peak_deaths_date, m.peak_deaths7dave
+FROM s LEFT JOIN c USING (series) LEFT JOIN m USING (series)"""
