@@ -232,8 +232,9 @@ def valid_points(clean_feed: DataFrame, payloads: DataFrame, classified: DataFra
 
 
 def stored_days(cumulative: DataFrame) -> DataFrame:
-    """Distinct (place key ``_k``, ``day``) pairs already stored."""
-    return (cumulative.where(F.col("date").isNotNull() & F.col("country").isNotNull())
+    """Distinct (place key ``_k``, ``day``) pairs already stored; rows without
+    a place name give a null key."""
+    return (cumulative.where(F.col("date").isNotNull())
             .select(place_key("country").alias("_k"), F.to_date("date").alias("day")).distinct())
 
 
@@ -243,7 +244,11 @@ def new_observations(clean_feed: DataFrame, payloads: DataFrame, cumulative: Dat
     first by (fetch_id, position) per place and day. ``seen`` may give the
     stored (``_k``, ``day``) pairs from an index instead of ``cumulative``."""
     points = valid_points(clean_feed, payloads, classified)
-    unseen = points.join(stored_days(cumulative) if seen is None else seen, ["_k", "day"], "left_anti")
+    seen = (stored_days(cumulative) if seen is None else seen).withColumnsRenamed({"_k": "_sk", "day": "_sday"})
+    # Names compare null-safely here: a point whose feed place has no name is
+    # stored once under a null country, and a later load must see that day.
+    same = F.col("_k").eqNullSafe(F.col("_sk")) & (F.col("day") == F.col("_sday"))
+    unseen = points.join(seen, same, "left_anti")
     first = F.min(F.struct("fetch_id", "position", "country", "confirmed", "deaths", "date"))
     return (unseen.groupBy("_k", "day").agg(first.alias("_p"))
             .select("_p.fetch_id", "_p.position", "_p.country", "_p.confirmed", "_p.deaths", "_p.date", "day"))

@@ -328,8 +328,8 @@ valid AS (
          rtrim(lower(f.country), ' ') AS k
   FROM checked c JOIN feed_places f ON f.code = c.code WHERE c.reject_reason IS NULL),
 stored AS (SELECT DISTINCT rtrim(lower(country), ' ') AS k, CAST(date AS DATE) AS day FROM cumulative
-           WHERE date IS NOT NULL AND country IS NOT NULL),
-unseen AS (SELECT v.* FROM valid v ANTI JOIN stored s ON s.k = v.k AND s.day = v.day),
+           WHERE date IS NOT NULL),
+unseen AS (SELECT v.* FROM valid v ANTI JOIN stored s ON s.k IS NOT DISTINCT FROM v.k AND s.day = v.day),
 kept AS (SELECT * FROM unseen QUALIFY row_number() OVER (PARTITION BY k, day ORDER BY fetch_id, position) = 1),
 appended AS (
   SELECT (SELECT coalesce(max(id), 0) FROM cumulative)

@@ -5,6 +5,7 @@ streaming equal to batch."""
 import datetime as dt
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -66,8 +67,9 @@ def test_increments_telescope_and_match_brute_force(spark, data):
         assert abs(r.confirmed7dave - cm) < 1e-9 and abs(r.deaths7dave - dm) < 1e-9
 
 
-def test_second_refresh_adds_nothing(spark, tables):
-    d = tables("sf0.001")
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_second_refresh_adds_nothing(spark, tables, sf):
+    d = tables(sf)
     store = TableStore(spark, new_work_dir(spark, "test-refresh"), base_dir=d)
     feed, payloads = read_table(spark, d, "country_feed"), read_table(spark, d, "series_payloads")
     first = {(r.metric, r.country): r.n for r in ingest_jobs.refresh_store(store, feed, payloads).collect()}
