@@ -4,9 +4,11 @@ Loads append rows and replace derived tables; plain Parquet has no
 transactions, so each write goes to its own folder and becomes visible only
 once Spark's job commit has left a ``_SUCCESS`` marker in it:
 
-* ``<root>/<table>/batch=<label>/``  appended rows (countries, cumulative,
-  rejects). Labels are chosen by the caller; a label already complete is not
-  written again, which makes a replayed step a no-op.
+* ``<root>/<table>/batch=<label>@<attempt>/``  appended rows (countries,
+  cumulative, rejects, staging). Labels are chosen by the caller; every write
+  attempt gets its own folder, a label with a complete attempt is not written
+  again (a replayed step is a no-op), and readers take one complete attempt
+  per label. Nothing is ever overwritten or deleted.
 * ``<root>/<table>/version=<n>/``    full replacements. Readers take the
   newest complete version, so they never see a half-written table.
 * ``<root>/<table>/version=<n>[-full]/bucket=<b>/``  bucketed replacements
@@ -95,14 +97,22 @@ class TableStore:
         p = table_path(self.base_dir, name)
         return p if self._fs.exists(p) else None
 
-    def batches(self, name: str) -> list[str]:
+    def _complete_batches(self, name: str) -> dict[str, str]:
+        """Label -> folder of its first complete attempt."""
         d = self._table_dir(name)
-        return [f"{d}/{c}" for c in self._fs.children(d)
-                if c.startswith("batch=") and self._complete(f"{d}/{c}")]
+        out: dict[str, str] = {}
+        for c in self._fs.children(d):
+            if c.startswith("batch=") and self._complete(f"{d}/{c}"):
+                label = c[len("batch="):].rsplit("@", 1)[0]
+                out.setdefault(label, f"{d}/{c}")
+        return out
+
+    def batches(self, name: str) -> list[str]:
+        return [p for _, p in sorted(self._complete_batches(name).items())]
 
     def batch_labels(self, name: str) -> list[str]:
         """Labels of the complete batches of ``name``."""
-        return [p.rsplit("batch=", 1)[1] for p in self.batches(name)]
+        return sorted(self._complete_batches(name))
 
     def has_base(self, name: str) -> bool:
         return self._base(name) is not None
@@ -112,7 +122,7 @@ class TableStore:
         return self.spark.read.schema(SCHEMAS[name]).parquet(base) if base else self._empty(name)
 
     def has_batch(self, name: str, label: str) -> bool:
-        return self._complete(f"{self._table_dir(name)}/batch={label}")
+        return label in self._complete_batches(name)
 
     def _versions(self, name: str) -> list[int]:
         d = self._table_dir(name)
@@ -165,17 +175,17 @@ class TableStore:
 
     def read_batch(self, name: str, label: str) -> DataFrame:
         """The rows of one appended batch."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._table_dir(name)}/batch={label}")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._complete_batches(name)[label])
 
     # -- writes ----------------------------------------------------------
     def append(self, df: DataFrame, name: str, label: str) -> bool:
         """Writes ``df`` as batch ``label``. Returns False, writing nothing,
         when that batch is already complete."""
-        path = f"{self._table_dir(name)}/batch={label}"
-        if self._complete(path):
+        if self.has_batch(name, label):
             return False
+        path = f"{self._table_dir(name)}/batch={label}@{uuid.uuid4().hex[:8]}"
         cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
-        df.select(*cols).write.mode("overwrite").parquet(path)
+        df.select(*cols).write.mode("errorifexists").parquet(path)
         return True
 
     def replace(self, df: DataFrame, name: str) -> str:
@@ -185,7 +195,7 @@ class TableStore:
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self._table_dir(name)}/version={nxt:08d}"
         cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
-        df.select(*cols).write.mode("overwrite").parquet(path)
+        df.select(*cols).write.mode("errorifexists").parquet(path)
         return path
 
     def replace_buckets(self, df: DataFrame, name: str, bucket: str, full: bool) -> str:
@@ -197,5 +207,6 @@ class TableStore:
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self._table_dir(name)}/version={nxt:08d}{'-full' if full else ''}"
         cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
-        df.select(*cols, F.col(bucket).alias("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        (df.select(*cols, F.col(bucket).alias("bucket")).write.mode("errorifexists")
+         .partitionBy("bucket").parquet(path))
         return path

@@ -44,9 +44,12 @@ def test_store_ignores_incomplete_writes_and_replays(spark):
     assert store.append(rows, "cumulative", "b1") is True
     assert store.append(rows, "cumulative", "b1") is False  # a replayed label adds nothing
     # A write that never committed: files present, no commit marker.
-    rows.write.parquet(f"{store.root}/cumulative/batch=b2")
-    os.remove(f"{store.root}/cumulative/batch=b2/_SUCCESS".replace("file:", ""))
+    rows.write.parquet(f"{store.root}/cumulative/batch=b2@crashed")
+    os.remove(f"{store.root}/cumulative/batch=b2@crashed/_SUCCESS".replace("file:", ""))
     assert store.read("cumulative").count() == 1
+    assert not store.has_batch("cumulative", "b2")
+    assert store.append(rows, "cumulative", "b2") is True  # a new attempt beside the crashed one
+    assert store.read("cumulative").count() == 2
     daily = spark.createDataFrame([(1, "A", 1, 0, 1.0, 0.0, None)], SCHEMAS["daily"])
     store.replace(daily, "daily")
     store.replace(daily.union(daily), "daily")
