@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = dt.datetime(1970, 1, 1)
 
 
 def parse_wall_clock(text: Column) -> Column:

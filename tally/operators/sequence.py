@@ -25,7 +25,6 @@ large the plan is a single window over the place key.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -185,8 +184,3 @@ def with_row_position(df: DataFrame, group: Column, order: Sequence[str], name:
         within = F.lit(0)
     out = join_lookup(keyed, offsets, "_grp").withColumn(name, (F.col("_offset") + within + 1).cast("bigint"))
     return out.drop("_grp", "_offset", POSITION)
-
-
-def chunk_count_hint(rows: int, limit: int) -> int:
-    """Number of chunks a place of ``rows`` rows is cut into (for sizing)."""
-    return max(1, math.ceil(rows / limit))

@@ -20,7 +20,6 @@ from tally.operators.sequence import POSITION, join_lookup, sequence_windows
 
 SERIES = "series"
 MEASURES = ("confirmed", "deaths")
-DAILY_COLUMNS = ["reading_id", "country", "confirmed", "deaths", "confirmed7dave", "deaths7dave", "date"]
 
 
 def readings(cumulative: DataFrame) -> DataFrame:
