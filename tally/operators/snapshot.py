@@ -78,16 +78,35 @@ def pair_snapshots(latest: DataFrame, previous: DataFrame) -> DataFrame:
 
 def snapshot_pairs(cumulative: DataFrame, mode: str = "entity") -> DataFrame:
     """Latest and previous readings per series, paired (see module notes)."""
-    latest = latest_per_entity(cumulative, keep_series=True)
     if mode == "entity":
-        previous = previous_per_entity(cumulative, keep_series=True)
-    elif mode == "global":
+        return _pairs_in_one_pass(_top_dates(readings(cumulative), 2))
+    latest = latest_per_entity(cumulative, keep_series=True)
+    if mode == "global":
         previous = previous_per_entity_global(cumulative, keep_series=True)
     else:
         raise ValueError(f"mode must be 'entity' or 'global', not {mode!r}")
     return pair_snapshots(latest, previous)
 
 
+def _pairs_in_one_pass(top: DataFrame) -> DataFrame:
+    """Pairs each place's latest rows with its previous rows from one rank
+    filter: after the filter a place keeps only the rows at its two newest
+    dates, already grouped by place, so collecting them needs no further
+    shuffle and the facts are read once."""
+    row = F.struct("id", "country", "confirmed", "deaths", "date")
+    grouped = top.groupBy(SERIES).agg(F.max("date").alias("_top"), F.collect_list(row).alias("_rows"))
+    latest = F.filter("_rows", lambda r: r["date"] == F.col("_top"))
+    previous = F.filter("_rows", lambda r: r["date"] < F.col("_top"))
+    pairs = (grouped.select(SERIES, F.explode(latest).alias("_l"), "_rows", "_top")
+             .select(SERIES, "_l", F.explode(previous).alias("_p")))
+    return pairs.select(
+        SERIES, F.col("_l.id").alias("latest_id"), F.col("_l.country").alias("country"),
+        F.col("_l.confirmed").alias("latestconfirmed"), F.col("_l.deaths").alias("latestdeaths"),
+        F.col("_l.date").alias("latestdate"), F.col("_p.id").alias("previous_id"),
+        F.col("_p.confirmed").alias("yesterdayconfirmed"), F.col("_p.deaths").alias("yesterdaydeaths"),
+        F.col("_p.date").alias("secondlatestdate"))
+
+
 def attach_dimension(pairs: DataFrame, countries: DataFrame) -> DataFrame:
     """Adds ``iso`` from every dimension row whose name matches the series."""
     dim = (countries.where(F.col("name").isNotNull())
