@@ -133,3 +133,21 @@ def test_global_positions_with_busy_groups_split(spark, tables):
             assert_same(job(spark, d), duck(d, sql))
     finally:
         spark.conf.unset(CONF_MAX_ROWS)
+
+
+positions_input = st.lists(st.tuples(st.sampled_from([None, "a", "b", "B", "c"]), st.integers(0, 30)),
+                           min_size=1, max_size=60)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(positions_input, st.booleans())
+def test_row_positions_match_sorting(spark, data, nulls_first):
+    from tally.operators.sequence import with_row_position
+    # Made-up rows: a group name (or none), a time and a unique id.
+    rows_in = [(g, t, i) for i, (g, t) in enumerate(data)]
+    df = spark.createDataFrame(rows_in, "g string, t long, id long")
+    got = {r.id: r.pos for r in with_row_position(df, F.col("g"), ["t", "id"], "pos",
+                                                  group_nulls_first=nulls_first, max_rows=4).collect()}
+    null_rank = (lambda g: 0 if g is None else 1) if nulls_first else (lambda g: 1 if g is None else 0)
+    ordered = sorted(rows_in, key=lambda r: (null_rank(r[0]), r[0] or "", r[1], r[2]))
+    assert got == {r[2]: i + 1 for i, r in enumerate(ordered)}
