@@ -214,12 +214,19 @@ def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame |
                                      "daily", "_bucket", full=True)
         return _written_daily(spark, path)
     places = touched.select(place_key("country").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    # The touched buckets: at most `tally.daily.buckets` numbers, so they can
+    # come to the driver and select folders to read.
+    wanted = {r[0] for r in places.select(daily_bucket(spark, F.col("_k"))).distinct().collect()}
+    if not wanted:
+        return spark.createDataFrame([], SCHEMAS["daily"])
     keyed = facts.withColumn("_k", place_key("country"))
     fresh = build_daily(join_lookup(keyed, places, "_k", "left_semi").drop("_k"))
     fresh = fresh.withColumn("_bucket", daily_bucket(spark))
-    old = store.read("daily").withColumns({"_bucket": daily_bucket(spark), "_k": place_key("country")})
-    buckets = places.select(daily_bucket(spark, F.col("_k")).alias("_bucket")).distinct()
-    kept = join_lookup(join_lookup(old, buckets, "_bucket", "left_semi"), places, "_k", "left_anti").drop("_k")
+    paths = [p for p in store.bucket_paths("daily") if int(p.rsplit("bucket=", 1)[1]) in wanted]
+    old = (spark.read.schema(SCHEMAS["daily"]).parquet(*paths) if paths
+           else spark.createDataFrame([], SCHEMAS["daily"]))
+    old = old.withColumns({"_bucket": daily_bucket(spark), "_k": place_key("country")})
+    kept = join_lookup(old, places, "_k", "left_anti").drop("_k")
     path = store.replace_buckets(kept.unionByName(fresh), "daily", "_bucket", full=False)
     return _written_daily(spark, path)
 
