@@ -127,7 +127,8 @@ def series_arrays(daily: DataFrame) -> DataFrame:
     """Per series, its means as arrays in date order (then reading id).
 
     The output row holds a whole series by design (it feeds a trend drawing),
-    so its size is that of one place's daily rows."""
+    so its size is that of one place's daily rows; for places too large for
+    one row use :func:`series_array_pieces`."""
     ordered = F.array_sort(F.collect_list(F.struct("date", "reading_id", "confirmed7dave", "deaths7dave")))
     return (daily.withColumn(SERIES, place_key("country")).groupBy(SERIES)
             .agg(ordered.alias("_v"))
@@ -136,6 +137,20 @@ def series_arrays(daily: DataFrame) -> DataFrame:
                     F.col("_v.deaths7dave").cast("array<double>").alias("deaths7dave")))
 
 
+def series_array_pieces(daily_indexed: DataFrame, piece_rows: int = 100_000) -> DataFrame:
+    """The trend arrays cut into consecutive pieces of at most ``piece_rows``
+    elements: one row per (series, piece), ``piece`` counting from 0. Each
+    group holds one piece, so no task collects a whole busy place.
+
+    ``daily_indexed`` is :func:`build_daily` with ``keep_series=True``."""
+    piece = F.floor(F.col("daily_index") / F.lit(piece_rows)).cast("long")
+    ordered = F.array_sort(F.collect_list(F.struct("daily_index", "confirmed7dave", "deaths7dave")))
+    return (daily_indexed.groupBy(SERIES, piece.alias("piece")).agg(ordered.alias("_v"))
+            .select(SERIES, "piece",
+                    F.col("_v.confirmed7dave").cast("array<double>").alias("confirmed7dave"),
+                    F.col("_v.deaths7dave").cast("array<double>").alias("deaths7dave")))
+
+
 def normalize_series(daily_indexed: DataFrame) -> DataFrame:
     """Scales each series' means into a unit box: x is the row index over
     (n - 1), y the mean over the series' peak (floored at 0). Series with fewer

@@ -151,3 +151,17 @@ def test_row_positions_match_sorting(spark, data, nulls_first):
     null_rank = (lambda g: 0 if g is None else 1) if nulls_first else (lambda g: 1 if g is None else 0)
     ordered = sorted(rows_in, key=lambda r: (null_rank(r[0]), r[0] or "", r[1], r[2]))
     assert got == {r[2]: i + 1 for i, r in enumerate(ordered)}
+
+
+def test_array_pieces_concatenate_to_whole_arrays(spark, tables):
+    cum = read_table(spark, tables("sf0.001"), "cumulative")
+    daily = series.build_daily(cum, keep_series=True, max_rows=200)
+    whole = {r.series: (list(r.confirmed7dave), list(r.deaths7dave))
+             for r in series.series_arrays(daily.drop("series", "daily_index")).collect()}
+    pieces = {}
+    for r in series.series_array_pieces(daily, piece_rows=50).orderBy("series", "piece").collect():
+        c, d = pieces.setdefault(r.series, ([], []))
+        c.extend(r.confirmed7dave)
+        d.extend(r.deaths7dave)
+        assert len(r.confirmed7dave) <= 50
+    assert pieces == whole
