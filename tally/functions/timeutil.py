@@ -19,8 +19,7 @@ def parse_wall_clock(text: Column) -> Column:
     19 characters; null when unreadable. Offsets and fractions are dropped."""
     head = F.substring(text, 1, 19)
     shape_ok = head.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$")
-    return F.when(shape_ok, F.try_to_timestamp(F.regexp_replace(head, "T", " "),
-                                               F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    return F.when(shape_ok, F.regexp_replace(head, "T", " ").try_cast("timestamp_ntz"))
 
 
 _DAY_MICROS = 86_400_000_000

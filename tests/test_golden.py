@@ -206,3 +206,16 @@ def test_names_match_ignoring_case_and_trailing_spaces(spark):
     assert rows(daily, "country", "confirmed") == [("ALPHA ", 2)]
     codes = lookup.attach_codes(cumulative(spark, data), countries(spark))
     assert sorted(rows(codes, "country", "code")) == [("ALPHA ", "AA"), ("Alpha", "AA")]
+
+
+def test_wall_clock_parsing_ignores_the_session_time_zone(spark):
+    from tally.functions.timeutil import micros_between, parse_wall_clock
+    df = spark.createDataFrame([("2020-03-08T02:30:00Z", "2020-03-08 03:30:00")], "a string, b string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = df.select(parse_wall_clock(F.col("a")).alias("a"), parse_wall_clock(F.col("b")).alias("b")) \
+              .select("a", micros_between(F.col("a"), F.col("b")).alias("d")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.a == dt.datetime(2020, 3, 8, 2, 30) and r.d == 3_600_000_000
