@@ -165,3 +165,17 @@ def test_array_pieces_concatenate_to_whole_arrays(spark, tables):
         d.extend(r.deaths7dave)
         assert len(r.confirmed7dave) <= 50
     assert pieces == whole
+
+
+def test_streaming_snapshot_in_several_batches_equals_batch(spark, tables):
+    from tally.plans.snapshot import GET_RECENT_SQL
+    from tally.streaming import snapshot as snapshot_stream
+    d = tables("odd")
+    work = tempfile.mkdtemp(prefix="tally-snapshot-")
+    _land(read_table(spark, d, "cumulative").withColumn("_o", F.col("id")), f"{work}/landing", 4)
+    store = TableStore(spark, new_work_dir(spark, "test-snapshot"))
+    q = snapshot_stream.start_snapshot_stream(spark, f"{work}/landing", store, f"{work}/checkpoint",
+                                              files_per_batch=1, glob="*.parquet")
+    q.awaitTermination()
+    got = snapshot_stream.current_snapshot(store, read_table(spark, d, "countries"))
+    assert_same(got, duck(d, GET_RECENT_SQL))
