@@ -227,7 +227,9 @@ def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame |
            else spark.createDataFrame([], SCHEMAS["daily"]))
     old = old.withColumns({"_bucket": daily_bucket(spark), "_k": place_key("country")})
     kept = join_lookup(old, places, "_k", "left_anti").drop("_k")
-    path = store.replace_buckets(kept.unionByName(fresh), "daily", "_bucket", full=False)
+    # A few touched buckets: one task, hence one file, per bucket.
+    rows = kept.unionByName(fresh).repartition(len(wanted), "_bucket")
+    path = store.replace_buckets(rows, "daily", "_bucket", full=False)
     return _written_daily(spark, path)
 
 
