@@ -61,16 +61,19 @@ def repeated_words(hashes: Column, pairs: Column) -> Column:
 
 
 def base_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words`` and the hashes of the words and pairs in ``hashes, pairs``."""
+    """The rows of ``docs`` in ``row``, their ``n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words``, and the hashes of words and pairs in
+    ``hashes, pairs``."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"\S"))
-    hashed = docs.withColumn("_words", words(F.col(text_col))).select(
-        *docs.columns, F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+    split = docs.select(whole, text.alias("text"), words(text).alias("words"))
+    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"\S"))
+    hashed = split.select(
+        "row", F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.transform("_words", lambda w: F.xxhash64(w)).alias("hashes"))
+        F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     paired = hashed.withColumn("pairs", F.when(F.col("n_words") > 1, pair_hashes(F.col("hashes"))))
     return paired.withColumn("n_repeat_words", repeated_words(F.col("hashes"), F.col("pairs")).cast("long"))
 
@@ -93,23 +96,24 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     texts = docs.select(id_col, text_col)
     every = gram_counts(texts, text_col)
     good = gram_counts(texts.join(trusted.select(id_col), id_col, "left_semi"), text_col)
+    if sum(good) == BUCKETS:
+        return [0.0] * BUCKETS
     shift = math.log(sum(every)) - math.log(sum(good))
     return [math.log(g) - math.log(n) + shift for g, n in zip(good, every)]
 
 
 def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           min_score: float = MIN_SCORE) -> DataFrame:
-    """One row per row of ``docs`` with its counts, ``base_failed``, ``score``
-    and ``kept``.
+    """Every row of ``docs`` in ``row``, with its counts, ``base_failed``,
+    ``score`` and ``kept``.
 
     A text fails the base rules with fewer than ten words or with more than a
     fifth of its words in repeated windows. The others are kept if their mean
     log ratio is ``min_score`` or more. Null and empty texts have no words, fail,
     and score 0. Without trusted documents no text can be told from another and
-    the base rules alone decide. Columns other than the two named are not read.
+    the base rules alone decide. ``trusted`` lists ids in a column ``id_col``.
     """
     ratios = F.from_json(F.lit(str(log_ratios(docs, trusted, id_col, text_col))), "array<double>")
-    counted = base_counts(docs.select(id_col, text_col), text_col)
 
     def total(hashes: Column) -> Column:
         return F.aggregate(hashes, F.lit(0.0),
@@ -118,8 +122,13 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     n = F.col("n_words")
     pairs = F.when(n > 1, total(F.col("pairs"))).otherwise(0.0)
     score = F.when(n > 0, (total(F.col("hashes")) + pairs) / (2 * n - 1)).otherwise(0.0)
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    return (counted.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           failed.alias("base_failed"), score.alias("score"))
+    failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n)
+    return (base_counts(docs, text_col)
+            .select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    failed.alias("base_failed"), score.alias("score"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))
+
+
+def drop_poor(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps."""
+    return judge(docs, trusted, id_col, text_col).where("kept").select("row.*")

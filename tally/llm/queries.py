@@ -8,10 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import exact_dedup, language_id, packing, quality, sharding, simhash, url_filter
+from tally.llm import exact_dedup, language_id, packing, piece_sampling, quality, sharding, simhash, suffix_dedup, url_filter
 from tally.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,7 +53,8 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality counts, score against the documents labelled as
     good, and verdict."""
-    return quality.judge(read(spark, tables_dir, "documents"), good_documents(spark, tables_dir))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.judge(docs, good_documents(spark, tables_dir)).select("row.doc_id", "*").drop("row")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +85,13 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = language_id.fit(docs.where("not held_out"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     return language_id.identify(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without passages that earlier documents hold."""
+    return suffix_dedup.find_repeats(read(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every document into subword pieces."""
+    return piece_sampling.sample_pieces(read(spark, tables_dir, "documents"), tokenizer_file(PIECE_VOCABULARY))
