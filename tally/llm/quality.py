@@ -95,7 +95,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     counted; what comes back has a fixed size."""
     texts = docs.select(id_col, text_col)
     every = gram_counts(texts, text_col)
-    good = gram_counts(texts.join(trusted.select(id_col), id_col, "left_semi"), text_col)
+    # The list of ids grows with the corpus, so it is never broadcast.
+    good = gram_counts(texts.join(trusted.select(id_col).hint("merge"), id_col, "left_semi"), text_col)
     if sum(good) == BUCKETS:
         return [0.0] * BUCKETS
     shift = math.log(sum(every)) - math.log(sum(good))
