@@ -66,11 +66,11 @@ class PieceSampler:
 
     def _add(self, word: bytes, new: tuple[list, list, list]) -> int:
         """Adds a word's lattice to ``new`` and returns the number of its last position."""
-        base, pieces = self._nodes, self._pieces
+        base, find = self._nodes, self._pieces.get
         reach = [0.0] + [None] * len(word)
         for end in range(1, len(word) + 1):
-            ways = [(start, *pieces[word[start:end]]) for start in range(max(0, end - self._longest), end)
-                    if reach[start] is not None and word[start:end] in pieces]
+            ways = [(start, *piece) for start in range(max(0, end - self._longest), end)
+                    if (piece := find(word[start:end])) and reach[start] is not None]
             if not ways and reach[end - 1] is not None and not self._in_known_character(word, end):
                 ways = [(end - 1, self._single[word[end - 1]], self._rare)]
             if ways:

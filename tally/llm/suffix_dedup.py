@@ -30,7 +30,7 @@ LENGTH = 50
 GRAM = 16
 BEFORE = LENGTH - GRAM  # how far in front of its anchor a string can start
 ROW = LENGTH + BEFORE
-RUN_BYTES = 16 << 20
+RUN_BYTES = 8 << 20
 GAP = 0xFF  # a byte that UTF-8 never uses: stands between documents and around short suffixes
 _AT_ONCE = 1 << 20
 
