@@ -132,4 +132,6 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
 
 def drop_poor(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps."""
-    return judge(docs, trusted, id_col, text_col).where("kept").select("row.*")
+    # A filter would be pushed below the counts and compute them again for each of its terms.
+    kept = F.when(F.col("kept"), F.array("row"))
+    return judge(docs, trusted, id_col, text_col).select(F.explode(kept).alias("row")).select("row.*")
