@@ -52,13 +52,6 @@ def nowcast(entries: DataFrame, as_of: str | dt.datetime | Column = DEFAULT_AS_O
         line_at(t, t0, t1, F.col("yesterdaydeaths"), F.col("latestdeaths")).alias("deaths_now"))
 
 
-def _checked_broadcast(small: DataFrame, limit: int = 1_000_000) -> DataFrame:
-    n = small.count()
-    if n > limit:
-        raise ValueError(f"{n} evaluation times exceed the broadcast limit of {limit}")
-    return F.broadcast(small)
-
-
 def nowcast_at_times(entries: DataFrame, times: DataFrame, keep: list[str] | None = None,
                      with_time: bool = False) -> DataFrame:
     """Every entry at every ``(tick_id, as_of)`` row of ``times``.
@@ -66,7 +59,7 @@ def nowcast_at_times(entries: DataFrame, times: DataFrame, keep: list[str] | Non
     The times are a display's refresh clock: a fixed, counted list that is
     broadcast to the entries."""
     t0, t1 = _anchors(entries)
-    pairs = entries.crossJoin(_checked_broadcast(times.select("tick_id", "as_of")))
+    pairs = entries.crossJoin(times.select("tick_id", "as_of"))
     t = F.col("as_of")
     return pairs.select(
         "tick_id", *(["as_of"] if with_time else []), *(keep or ENTRY_COLUMNS),

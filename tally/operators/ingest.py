@@ -38,14 +38,14 @@ ENTITY_SCHEMA = T.StructType([
     T.StructField("Slug", T.StringType()),
     T.StructField("ISO2", T.StringType()),
 ])
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 # -- entity feed ------------------------------------------------------------
 
 def fetches(feed: DataFrame) -> DataFrame:
     """One row per landed feed list, newest first as ``_rank`` (1 = current)."""
-    lists = feed.select("fetch_id", "fetched_at").distinct()
+    lists = feed.groupBy("fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
     w = Window.orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())  # one row per fetch
     return lists.withColumn("_rank", F.row_number().over(w))
 
@@ -238,15 +238,21 @@ def stored_days(cumulative: DataFrame) -> DataFrame:
             .select(place_key("country").alias("_k"), F.to_date("date").alias("day")).distinct())
 
 
+def named_days(cumulative: DataFrame) -> DataFrame:
+    """:func:`stored_days` of rows that have a place name: a null name in the
+    stored facts equals no place, so it must not hide an unseen day."""
+    return stored_days(cumulative).where(F.col("_k").isNotNull())
+
+
 def new_observations(clean_feed: DataFrame, payloads: DataFrame, cumulative: DataFrame,
                      classified: DataFrame | None = None, seen: DataFrame | None = None) -> DataFrame:
     """Points to append: valid, for a day their place has not stored, and the
     first by (fetch_id, position) per place and day. ``seen`` may give the
     stored (``_k``, ``day``) pairs from an index instead of ``cumulative``."""
     points = valid_points(clean_feed, payloads, classified)
-    seen = (stored_days(cumulative) if seen is None else seen).withColumnsRenamed({"_k": "_sk", "day": "_sday"})
-    # Names compare null-safely here: a point whose feed place has no name is
-    # stored once under a null country, and a later load must see that day.
+    seen = (named_days(cumulative) if seen is None else seen).withColumnsRenamed({"_k": "_sk", "day": "_sday"})
+    # Names compare null-safely here: a load stores a point whose feed place has
+    # no name under a null country, and the next load must see that day.
     same = F.col("_k").eqNullSafe(F.col("_sk")) & (F.col("day") == F.col("_sday"))
     unseen = points.join(seen, same, "left_anti")
     first = F.min(F.struct("fetch_id", "position", "country", "confirmed", "deaths", "date"))

@@ -23,7 +23,7 @@ def like_regex(pattern: str) -> str:
     """A SQL LIKE pattern as an anchored regular expression: ``%`` is any run
     of characters, ``_`` exactly one, and there is no escape character."""
     parts = [".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern]
-    return "(?s)^" + "".join(parts) + "$"
+    return "(?s)^" + "".join(parts) + r"\z"
 
 
 def select_entity(df: DataFrame, column: str, value: str, columns: list[str] | None = None) -> DataFrame:

@@ -195,7 +195,7 @@ def last_seen(cumulative: DataFrame) -> DataFrame:
 def lagging_entities(cumulative: DataFrame) -> DataFrame:
     """Series whose newest reading falls on a day before the table's newest day."""
     seen = readings(cumulative).groupBy(SERIES).agg(F.max("date").alias("last_date"))
-    newest = seen.agg(F.max(F.to_date("last_date")).alias("_newest_day"))
+    newest = cumulative.agg(F.max(F.to_date("date")).alias("_newest_day"))
     return (seen.crossJoin(F.broadcast(newest))  # one row
             .withColumn("days_behind", F.datediff("_newest_day", F.to_date("last_date")))
             .where(F.col("days_behind") > 0)
@@ -225,9 +225,10 @@ def series_gaps(cumulative: DataFrame) -> DataFrame:
 
 
 def reporting_per_day(cumulative: DataFrame) -> DataFrame:
-    """Per calendar day: distinct places reporting and readings stored."""
-    return (readings(cumulative).groupBy(F.to_date("date").alias("day"))
-            .agg(F.countDistinct(SERIES).alias("places"), F.count(F.lit(1)).alias("readings")))
+    """Per calendar day: distinct places reporting and readings stored,
+    readings without a place name included."""
+    return (cumulative.where(F.col("date").isNotNull()).groupBy(F.to_date("date").alias("day"))
+            .agg(F.countDistinct(place_key("country")).alias("places"), F.count(F.lit(1)).alias("readings")))
 
 
 def weekly_increments(daily: DataFrame) -> DataFrame:

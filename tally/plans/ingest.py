@@ -63,7 +63,7 @@ def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEED_CHANGES_SQL = """
-WITH f AS (SELECT DISTINCT fetch_id, fetched_at FROM country_feed),
+WITH f AS (SELECT fetch_id, max(fetched_at) AS fetched_at FROM country_feed GROUP BY fetch_id),
 r AS (SELECT fetch_id, row_number() OVER (ORDER BY fetched_at DESC, fetch_id DESC) AS rk FROM f),
 cur AS (SELECT DISTINCT replace(slug, '''', '') AS slug FROM country_feed
         WHERE fetch_id = (SELECT fetch_id FROM r WHERE rk = 1) AND slug IS NOT NULL),
@@ -162,7 +162,7 @@ def seen_days(store: TableStore) -> DataFrame:
     writes) is indexed here before the index is read."""
     indexed = set(store.batch_labels("stored_days"))
     if BASE_LABEL not in indexed and store.has_base("cumulative"):
-        store.append(ops.stored_days(store.read_base("cumulative")), "stored_days", BASE_LABEL)
+        store.append(ops.named_days(store.read_base("cumulative")), "stored_days", BASE_LABEL)
     for label in store.batch_labels("cumulative"):
         if label not in indexed:
             store.append(ops.stored_days(store.read_batch("cumulative", label)), "stored_days", label)
@@ -188,13 +188,13 @@ def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, l
     return store.read_batch("cumulative", label)
 
 
-DAILY_BUCKETS_CONF = "tally.daily.buckets"
+# Part of the stored layout: a store written with one number must be read and rebuilt with the same.
+DAILY_BUCKETS = 64
 
 
 def daily_bucket(spark: SparkSession, key: F.Column | None = None) -> F.Column:
     """The bucket of a daily row: a hash of its place key."""
-    n = int(spark.conf.get(DAILY_BUCKETS_CONF, None) or 64)
-    return F.pmod(F.xxhash64(place_key("country") if key is None else key), F.lit(n)).cast("int")
+    return F.pmod(F.xxhash64(place_key("country") if key is None else key), F.lit(DAILY_BUCKETS)).cast("int")
 
 
 def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame | None = None) -> DataFrame:
@@ -214,7 +214,7 @@ def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame |
                                      "daily", "_bucket", full=True)
         return _written_daily(spark, path)
     places = touched.select(place_key("country").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    # The touched buckets: at most `tally.daily.buckets` numbers, so they can
+    # The touched buckets: at most DAILY_BUCKETS numbers, so they can
     # come to the driver and select folders to read.
     wanted = {r[0] for r in places.select(daily_bucket(spark, F.col("_k"))).distinct().collect()}
     if not wanted:
@@ -337,7 +337,7 @@ valid AS (
          rtrim(lower(f.country), ' ') AS k
   FROM checked c JOIN feed_places f ON f.code = c.code WHERE c.reject_reason IS NULL),
 stored AS (SELECT DISTINCT rtrim(lower(country), ' ') AS k, CAST(date AS DATE) AS day FROM cumulative
-           WHERE date IS NOT NULL),
+           WHERE date IS NOT NULL AND country IS NOT NULL),
 unseen AS (SELECT v.* FROM valid v ANTI JOIN stored s ON s.k IS NOT DISTINCT FROM v.k AND s.day = v.day),
 kept AS (SELECT * FROM unseen QUALIFY row_number() OVER (PARTITION BY k, day ORDER BY fetch_id, position) = 1),
 appended AS (

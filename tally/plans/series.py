@@ -184,7 +184,7 @@ def lagging_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LAGGING_ENTITIES_SQL = "WITH " + _READINGS_SQL + """,
 s AS (SELECT series, max(date) AS last_date FROM readings GROUP BY series),
-m AS (SELECT max(CAST(last_date AS DATE)) AS newest FROM s)
+m AS (SELECT max(CAST(date AS DATE)) AS newest FROM cumulative)
 SELECT series, last_date, CAST(date_diff('day', CAST(last_date AS DATE), newest) AS INTEGER) AS days_behind
 FROM s, m WHERE CAST(last_date AS DATE) < newest"""
 
@@ -218,9 +218,9 @@ def reporting_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reporting_per_day(cumulative(spark, tables_dir))
 
 
-REPORTING_PER_DAY_SQL = "WITH " + _READINGS_SQL + """
-SELECT CAST(date AS DATE) AS day, count(DISTINCT series) AS places, count(*) AS readings
-FROM readings GROUP BY 1"""
+REPORTING_PER_DAY_SQL = """
+SELECT CAST(date AS DATE) AS day, count(DISTINCT rtrim(lower(country), ' ')) AS places, count(*) AS readings
+FROM cumulative WHERE date IS NOT NULL GROUP BY 1"""
 
 
 def build_daily_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
