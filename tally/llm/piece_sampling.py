@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import exp, log
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,16 @@ _WORD = re.compile(rb" *[^ \n]+| +|\n")
 _LATTICES_KEPT = 300_000
 _WORDS_AT_ONCE = 200_000
 _samplers: dict = {}
+# A piece is looked up by a 64-bit hash that grows by one byte at a time.
+_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _hash(text: bytes) -> int:
+    value = 0
+    for byte in text:
+        value = (value * int(_BASE) + int(_VALUES[byte])) % 2 ** 64
+    return value
 
 
 class PieceSampler:
@@ -40,8 +50,8 @@ class PieceSampler:
 
         model = SentencePieceProcessor(model_file=path)
         self._bytes: list[bytes] = []
-        self._pieces: dict[bytes, tuple[int, float]] = {}
-        self._single = [0] * 256
+        self._single = np.zeros(256, np.int32)
+        by_length: dict[int, list[tuple[int, int, float]]] = {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -53,8 +63,10 @@ class PieceSampler:
             else:
                 text = piece.replace(SPACE, " ").encode()
                 self._bytes.append(text)
-                self._pieces[text] = i, -log(2 - model.get_score(i)) / temperature
-        self._longest = max(map(len, self._pieces))
+                by_length.setdefault(len(text), []).append((_hash(text), i, -log(2 - model.get_score(i)) / temperature))
+        self._by_length = {n: [np.array(x, t) for x, t in zip(zip(*sorted(rows)), (np.uint64, np.int32, np.float64))]
+                           for n, rows in by_length.items()}
+        self._longest = max(by_length)
         self._rare = -log(model.get_piece_size()) / temperature
         self._clear()
 
@@ -64,39 +76,69 @@ class PieceSampler:
         # Ways to reach each position: where they start, their piece, and their summed shares above the position's number.
         self._ways = [np.zeros(0, t) for t in (np.int64, np.int32, np.float64)]
 
-    def _add(self, word: bytes, new: tuple[list, list, list]) -> int:
-        """Adds a word's lattice to ``new`` and returns the number of its last position."""
-        base, find = self._nodes, self._pieces.get
-        reach = [0.0] + [None] * len(word)
-        for end in range(1, len(word) + 1):
-            ways = [(start, *piece) for start in range(max(0, end - self._longest), end)
-                    if (piece := find(word[start:end])) and reach[start] is not None]
-            if not ways and reach[end - 1] is not None and not self._in_known_character(word, end):
-                ways = [(end - 1, self._single[word[end - 1]], self._rare)]
-            if ways:
-                top = max(reach[s] + p for s, _, p in ways)
-                weights = [exp(reach[s] + p - top) for s, _, p in ways]
-                total, share = sum(weights), 0.0
-                reach[end] = top + log(total)
-                for (start, piece, _), weight in zip(ways, weights):
-                    share += weight / total
-                    new[0].append(base + start)
-                    new[1].append(piece)
-                    new[2].append(base + end + share)
-                new[2][-1] = base + end + 1.0
-        self._nodes += len(word) + 1
-        self._ends[word] = base + len(word)
-        return base + len(word)
-
-    def _in_known_character(self, word: bytes, end: int) -> bool:
-        """Whether the byte before ``end`` belongs to a character that is a piece."""
-        start = end - 1
-        while word[start] & 0xC0 == 0x80:
-            start -= 1
-        stop = start + 1
-        while stop < len(word) and word[stop] & 0xC0 == 0x80:
-            stop += 1
-        return word[start:stop] in self._pieces
+    def _add(self, words: list[bytes]) -> None:
+        """Builds the lattices of new words, all at once for each position in a word."""
+        data = np.frombuffer(b"".join(words), np.uint8)
+        sizes = np.array([len(w) for w in words])
+        stop = np.repeat(np.cumsum(sizes), sizes)
+        node = np.arange(len(data)) + np.repeat(np.arange(len(words)), sizes)
+        starts, lengths, pieces, scores = self._matches(data, stop)
+
+        # The word's bytes up to the end of each way, and ways by that: each needs only shorter ones.
+        ends = node[starts] + lengths
+        depth = starts + lengths - (stop - np.repeat(sizes, sizes))[starts]
+        order = np.argsort(depth * (len(data) + len(words)) + ends, kind="stable")
+        source, ends, depth, scores = node[starts[order]], ends[order], depth[order], scores[order]
+        first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1]))
+        counts = np.diff(np.append(first, len(ends)))
+        reach, shares = np.zeros(len(data) + len(words)), np.empty(len(ends))
+        edges = np.flatnonzero(np.append(depth[first][1:] != depth[first][:-1], True)) + 1
+        done = 0
+        for edge in edges:
+            group, n = first[done:edge], counts[done:edge]
+            ways = slice(group[0], group[-1] + n[-1])
+            total = reach[source[ways]] + scores[ways]
+            at = group - group[0]
+            top = np.maximum.reduceat(total, at)
+            weights = np.exp(total - np.repeat(top, n))
+            sums = np.add.reduceat(weights, at)
+            reach[ends[group]] = top + np.log(sums)
+            running = np.cumsum(weights)
+            before = running[at] - weights[at]
+            shares[ways] = np.minimum((running - np.repeat(before, n)) / np.repeat(sums, n), 1.0)
+            done = edge
+        shares[first + counts - 1] = 1.0
+
+        by_node = np.argsort(ends, kind="stable")
+        new = source + self._nodes, pieces[order], ends + self._nodes + shares
+        self._ways = [np.append(old, more[by_node]) for old, more in zip(self._ways, new)]
+        self._ends.update(zip(words, (np.cumsum(sizes + 1) - 1 + self._nodes).tolist()))
+        self._nodes += len(data) + len(words)
+
+    def _matches(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every piece found in ``data``: its start, length, id and score, longest first.
+
+        ``stop`` is where the word of each byte ends. Characters that are no
+        pieces are spelled in bytes."""
+        lead = np.flatnonzero((data & 0xC0) != 0x80)
+        width = np.diff(np.append(lead, len(data)))
+        known = np.zeros(len(lead), bool)
+        at, of, hashes, found = lead, np.arange(len(lead)), np.zeros(len(lead), np.uint64), []
+        for length in range(1, self._longest + 1):
+            inside = at + length <= stop[at]
+            at, of = at[inside], of[inside]
+            hashes = hashes[inside] * _BASE + _VALUES[data[at + length - 1]]
+            if length in self._by_length:
+                table, pieces, scores = self._by_length[length]
+                row = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+                hit = table[row] == hashes
+                row = row[hit]
+                known[of[hit]] |= width[of[hit]] == length
+                found.append((at[hit], np.full(len(row), length), pieces[row], scores[row]))
+        spelled = np.flatnonzero(np.repeat(~known, width))
+        found.insert(0, (spelled, np.ones(len(spelled), np.int64), self._single[data[spelled]],
+                         np.full(len(spelled), self._rare)))
+        return tuple(np.concatenate(x) for x in zip(*reversed(found)))
 
     def encode(self, texts: list[bytes], seeds: list[int]) -> list[np.ndarray]:
         """A sampled segmentation of each UTF-8 text, as piece ids."""
@@ -104,9 +146,9 @@ class PieceSampler:
             self._clear()
         words = [_WORD.findall(b" " + t) for t in texts]
         known = self._ends
-        new: tuple[list, list, list] = [], [], []
-        at = np.array([known[w] if w in known else self._add(w, new) for ws in words for w in ws], np.int64)
-        self._ways = [np.append(old, np.array(more, old.dtype)) for old, more in zip(self._ways, new)]
+        if new := list(dict.fromkeys(w for ws in words for w in ws if w not in known)):
+            self._add(new)
+        at = np.array([known[w] for ws in words for w in ws], np.int64)
         source, piece, shares = self._ways
         counts = np.array([len(ws) for ws in words])
         first = np.concatenate([[0], np.cumsum(counts)])[:-1]
