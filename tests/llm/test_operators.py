@@ -178,7 +178,28 @@ def test_sampled_pieces_are_lossless_and_repeatable(spark):
     first = {r.doc_id: r for r in piece_sampling.sample_pieces(table(spark, values), path).collect()}
     again = {r.doc_id: r for r in piece_sampling.sample_pieces(table(spark, values).repartition(1), path).collect()}
     assert first == again
-    assert all(r.lossless or "▁" in (values[i] or "") for i, r in first.items())
+    assert len(first) == len(values) and all(r.lossless for r in first.values())
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
+def test_sampled_pieces_follow_their_probabilities():
+    from sentencepiece import SentencePieceProcessor
+
+    path, word, n = os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "▁there", 20_000
+    model = SentencePieceProcessor(model_file=path)
+    scores = {model.id_to_piece(i): (i, 1 / (2 - model.get_score(i))) for i in range(259, model.get_piece_size())}
+
+    def ways(rest):
+        return [((), 1.0)] if not rest else [((scores[rest[:k]][0], *ids), scores[rest[:k]][1] * p)
+                                             for k in range(1, len(rest) + 1) if rest[:k] in scores
+                                             for ids, p in ways(rest[k:])]
+
+    expected = dict(ways(word))
+    sampler = piece_sampling.PieceSampler(path, 1.0)
+    drawn = Counter(tuple(ids.tolist()) for ids in sampler.encode([b"there"] * n, [xxhash.xxh64_intdigest(str(i)) for i in range(n)]))
+    total = sum(expected.values())
+    assert set(drawn) <= set(expected)
+    assert all(abs(drawn[ids] / n - p / total) < 0.02 for ids, p in expected.items())
 
 
 def test_url_rules_and_aliases(spark):
