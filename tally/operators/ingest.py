@@ -18,7 +18,7 @@ place spreads over as many tasks as it has days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,11 +27,14 @@ from tally.functions.timeutil import parse_wall_clock
 from tally.operators.sequence import join_lookup, with_row_position
 
 # Fields of a landed series element that the load reads, kept as raw text.
-POINT_SCHEMA = T.ArrayType(T.StructType([
+POINT_SCHEMA = T.StructType([
     T.StructField("Date", T.StringType()),
     T.StructField("Confirmed", T.StringType()),
     T.StructField("Deaths", T.StringType()),
-]))
+])
+# A JSON number as the value of such a field.
+BARE_NUMBER = (r'("(?:Date|Confirmed|Deaths)"\s*:\s*)'
+               r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
 # Fields of a landed entity-feed element.
 ENTITY_SCHEMA = T.StructType([
     T.StructField("Country", T.StringType()),
@@ -128,6 +131,18 @@ def spread_for_parsing(payloads: DataFrame) -> DataFrame:
     return payloads
 
 
+def array_elements(body: Column) -> Column:
+    """The elements of a JSON array, each as text; null if ``body`` is not one.
+
+    Numbers in the fields that the load reads are quoted first, which keeps
+    them as they are written. Parsed inside another array, a body with text
+    after its end is invalid or gives more than one element."""
+    quoted = F.regexp_replace(body, BARE_NUMBER, '$1"$2"')
+    outer = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<array<string>>",
+                        {"allowSingleQuotes": "false"})
+    return F.get(F.get(F.filter(F.array(outer), lambda o: F.size(o) == 1), F.lit(0)), F.lit(0))
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Every landed document, parsed once, as rows of the load's view of it.
 
@@ -135,26 +150,27 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     the raw text of Date, Confirmed and Deaths, their typed values and a
     ``reason`` when the element cannot be used; and one row with a null
     ``position`` per whole document that cannot be used (``status`` when not
-    200, ``not_json`` when the body is not a JSON array). Empty arrays give
+    200, ``not_json`` when the body is not a JSON array). Each element is judged
+    on its own: one that is not an object has no date. Empty arrays give
     nothing. Repeated landings of a document count once.
 
     Each body is parsed where it is read and only the narrow parsed rows are
     deduplicated, so the bodies themselves are never shuffled.
     """
     payloads = spread_for_parsing(payloads)
-    body = F.col("body")
     ok = F.col("status") == 200
-    parsed = payloads.select(
-        "fetch_id", "code", "status",
-        F.when(ok & body.rlike(r"^\s*\["), F.from_json(body, POINT_SCHEMA)).alias("_points"))
-    doc_reason = (F.when(~ok, F.lit("status"))
-                   .when(F.col("_points").isNull(), F.lit("not_json")))
-    flat = parsed.select("fetch_id", "code", doc_reason.alias("_doc_reason"),
-                         F.posexplode_outer("_points").alias("position", "_e"))
-    flat = flat.where(F.col("_doc_reason").isNotNull() | F.col("position").isNotNull()).select(
-        "fetch_id", "code", F.col("position").cast("int"), "_doc_reason",
-        F.col("_e.Date").alias("date_text"), F.col("_e.Confirmed").alias("confirmed_text"),
-        F.col("_e.Deaths").alias("deaths_text"))
+    elements = F.when(ok & F.col("body").rlike(r"^\s*\["), array_elements(F.col("body")))
+    points = F.transform(elements, lambda e: F.struct(F.lit(True).alias("usable"),
+                                                      F.from_json(e, POINT_SCHEMA).alias("e")))
+    # One stand-in element for a whole document, so that nothing is parsed twice to tell the two apart.
+    unusable = F.array(F.struct(F.lit(False).alias("usable"), F.lit(None).cast(POINT_SCHEMA).alias("e")))
+    parsed = payloads.select("fetch_id", "code", "status",
+                             F.posexplode(F.coalesce(points, unusable)).alias("position", "_p"))
+    doc_reason = F.when(~F.col("_p.usable"), F.when(ok, F.lit("not_json")).otherwise(F.lit("status")))
+    flat = parsed.select(
+        "fetch_id", "code", F.when(F.col("_p.usable"), F.col("position")).alias("position"),
+        doc_reason.alias("_doc_reason"), F.col("_p.e.Date").alias("date_text"),
+        F.col("_p.e.Confirmed").alias("confirmed_text"), F.col("_p.e.Deaths").alias("deaths_text"))
     typed = flat.withColumns({"date": parse_wall_clock(F.col("date_text")),
                               "confirmed": _count("confirmed_text"), "deaths": _count("deaths_text")})
     point_reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))

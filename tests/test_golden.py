@@ -131,6 +131,21 @@ def test_rejects_and_offsets(spark):
     assert (quoted.confirmed, quoted.deaths, quoted.reject_reason) == (12, -3, None)
 
 
+def test_each_array_element_is_judged_on_its_own(spark):
+    """Made-up documents, some of them damaged on purpose."""
+    good = '{"Country":"A","Confirmed":%s,"Deaths":%s,"Date":"2020-01-01T00:00:00Z"}'
+    bodies = ["[" + good % ("12", "1") + ", 5, null]", "[" + good % ("1.50", "-0") + "]", "[" + good % ("1", "2") + "] more",
+              "[{'Date':'2020-01-01'}]", "[]", None, '{"Date":"2020-01-01"}', "[1],[2]"]
+    docs = spark.createDataFrame([(i, "AA", 200, b) for i, b in enumerate(bodies)],
+                                 "fetch_id long, code string, status int, body string")
+    parsed = ingest.classify_payloads(docs).orderBy("fetch_id", "position")
+    assert rows(parsed.where("fetch_id < 2"), "fetch_id", "position", "confirmed_text", "deaths_text", "reason") == [
+        (0, 0, "12", "1", None), (0, 1, None, None, "bad_date"), (0, 2, None, None, "bad_date"),
+        (1, 0, "1.50", "-0", "bad_count")]
+    assert rows(parsed.where("fetch_id > 1"), "fetch_id", "position", "reason") == [
+        (i, None, "not_json") for i in (2, 3, 5, 6, 7)]
+
+
 def test_select_and_search_ignore_case(spark):
     dim = countries(spark)
     assert rows(lookup.select_entity(dim, "code", "aa "), "name") == [("Alpha",)]
