@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tally.functions.keys import place_key
 from tally.functions.numbers import grouped_integer, round_half_up, trunc_to_long
 from tally.functions.timeutil import micros_between, midnight, ntz_literal
-from tally.operators.sequence import join_lookup
 
 # Cells of the population grid (155 columns by 85 rows) and people per million.
 GRID_CELLS = 13175
@@ -140,7 +139,7 @@ def entity_population_share(anchors: DataFrame, split: DataFrame,
     pops = project_stock(anchors, as_of).withColumn("_k", place_key("country"))
     est = split.where(F.col("country").isNotNull()).select(
         place_key("country").alias("_k"), "deaths_now", "recovered_now")
-    joined = join_lookup(pops, est, "_k")
+    joined = pops.join(est, "_k")
     return joined.select(
         "country", "population",
         grid_cells(F.col("deaths_now"), F.col("population")).alias("deaths_cells"),
@@ -164,7 +163,7 @@ def peaks_by_code(daily: DataFrame, countries: DataFrame) -> DataFrame:
     dim = (countries.where(F.col("name").isNotNull() & F.col("code").isNotNull())
            .select(place_key("name").alias("_k"), place_key("code").alias("_code")))
     rows = daily.select(place_key("country").alias("_k"), "confirmed7dave", "deaths7dave")
-    return (join_lookup(rows, dim, "_k").groupBy("_code")
+    return (rows.join(dim, "_k").groupBy("_code")
             .agg(F.max("confirmed7dave").alias("_pc"), F.max("deaths7dave").alias("_pd")))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tally.functions.keys import place_key, strip_apostrophes
 from tally.functions.timeutil import parse_wall_clock
-from tally.operators.sequence import join_lookup, with_row_position
+from tally.operators.sequence import with_row_position
 
 # Fields of a landed series element that the load reads, kept as raw text.
 POINT_SCHEMA = T.StructType([
@@ -99,7 +99,7 @@ def new_entities(clean_feed: DataFrame, countries: DataFrame) -> DataFrame:
     """Cleaned feed places whose slug is not stored yet, one row per slug."""
     rows = clean_feed.where(F.col("slug").isNotNull())
     stored = countries.where(F.col("slug").isNotNull()).select("slug").distinct()
-    new = join_lookup(rows, stored, "slug", "left_anti")
+    new = rows.join(stored, "slug", "left_anti")
     return _first_by_name_code(new, "slug").select("slug", "name", "code")
 
 
@@ -112,7 +112,7 @@ def sync_countries(clean_feed: DataFrame, countries: DataFrame) -> DataFrame:
     """Dimension rows to append: new places with ids continuing the table's
     numbering in binary slug order."""
     new = new_entities(clean_feed, countries)
-    ranked = with_row_position(new, F.col("slug"), [], "_rank")
+    ranked = with_row_position(new, "slug", name="_rank")
     return ranked.crossJoin(F.broadcast(max_id(countries))).select(  # one row
         (F.col("_max_id") + F.col("_rank")).alias("id"), "name", "slug", "code",
         F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"))
@@ -239,11 +239,11 @@ def valid_points(clean_feed: DataFrame, payloads: DataFrame, classified: DataFra
     :func:`classify_payloads` of ``payloads`` already staged."""
     places = feed_places(clean_feed)
     if classified is None:
-        docs = join_lookup(payloads, places.select("code"), "code", "left_semi")
+        docs = payloads.join(places.select("code"), "code", "left_semi")
         classified = classify_payloads(docs)
     points = classified.where(F.col("position").isNotNull() & F.col("reason").isNull()).select(
         "fetch_id", "position", "code", "date", "day", "confirmed", "deaths")
-    named = join_lookup(points, places, "code")
+    named = points.join(places, "code")
     return named.withColumn("_k", place_key("country"))
 
 
@@ -279,8 +279,7 @@ def new_observations(clean_feed: DataFrame, payloads: DataFrame, cumulative: Dat
 def assign_ids(new: DataFrame, existing: DataFrame) -> DataFrame:
     """Ids for appended readings: the stored maximum (0 when empty) plus the
     1-based rank by country (binary), date, fetch_id and position."""
-    ranked = with_row_position(new, F.col("country"), ["date", "fetch_id", "position"], "_rank",
-                               group_nulls_first=False)
+    ranked = with_row_position(new, F.col("country").asc_nulls_last(), "date", "fetch_id", "position", name="_rank")
     return ranked.crossJoin(F.broadcast(max_id(existing))).select(  # one row
         (F.col("_max_id") + F.col("_rank")).alias("id"), "country", "confirmed", "deaths", "date")
 

@@ -1,8 +1,7 @@
 """Look-ups, orderings and dimension checks.
 
 Facts link to the place dimension by name. The dimension is small next to
-the facts, so joins against it go through :func:`join_lookup`, which counts it
-and broadcasts it only while it stays under a fixed row limit.
+the facts; adaptive execution measures it and broadcasts it while it is small.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.keys import place_key
-from tally.operators.sequence import join_lookup, with_row_position
+from tally.operators.sequence import with_row_position
 from tally.operators.series import SERIES
 
 FACT_COLUMNS = ["id", "country", "confirmed", "deaths", "date"]
@@ -44,7 +43,7 @@ def attach_codes(facts: DataFrame, countries: DataFrame) -> DataFrame:
     dim = (countries.where(F.col("name").isNotNull())
            .select(place_key("name").alias(SERIES), F.col("id").alias("country_id"), "code"))
     rows = facts.where(F.col("country").isNotNull()).withColumn(SERIES, place_key("country"))
-    return join_lookup(rows, dim, SERIES).select(
+    return rows.join(dim, SERIES).select(
         "id", "country_id", "country", "code", "confirmed", "deaths", "date")
 
 
@@ -52,14 +51,14 @@ def restrict_to_feed(facts: DataFrame, feed: DataFrame, feed_name: str = "name")
     """Facts of places named in the (cleaned) feed; each fact at most once."""
     names = feed.where(F.col(feed_name).isNotNull()).select(place_key(feed_name).alias(SERIES)).distinct()
     rows = facts.withColumn(SERIES, place_key("country"))
-    return join_lookup(rows, names, SERIES, "left_semi").drop(SERIES)
+    return rows.join(names, SERIES, "left_semi").drop(SERIES)
 
 
 def watchlist(snapshot: DataFrame, codes: DataFrame, code_column: str = "iso") -> DataFrame:
     """Snapshot rows for an ordered list of ``(position, code)``; codes are
     matched exactly and unknown codes are left out. Sorted by position."""
     cols = [c for c in snapshot.columns]
-    joined = join_lookup(snapshot, codes.withColumnRenamed("code", code_column), code_column)
+    joined = snapshot.join(codes.withColumnRenamed("code", code_column), code_column)
     return joined.select("position", *cols).orderBy("position")
 
 
@@ -68,9 +67,7 @@ def cyclic_page(snapshot: DataFrame, start: int = 2, size: int = 14) -> DataFram
     index ``start`` on, wrapping around; entries repeat when there are fewer
     than ``size``. No entries give no rows."""
     entries = snapshot.select("country", "iso")
-    w = Window.partitionBy(F.lower("country")).orderBy("country", F.col("iso").asc_nulls_last())
-    entries = entries.withColumn("_t", F.lit(0)).withColumn("_r", F.row_number().over(w))  # rows of one name
-    entries = with_row_position(entries, F.lower("country"), ["_t", "_r"], "_idx").drop("_t", "_r")
+    entries = with_row_position(entries, F.lower("country"), "country", F.col("iso").asc_nulls_last(), name="_idx")
     n = entries.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
     spark = snapshot.sparkSession
     slots = spark.range(size).select(F.col("id").cast("int").alias("slot")).crossJoin(F.broadcast(n))  # one row
@@ -90,9 +87,7 @@ def most_recent(facts: DataFrame, k: int = 20) -> DataFrame:
 def ordered_history(facts: DataFrame) -> DataFrame:
     """All rows sorted by place key (nulls first), date (nulls first) and id,
     with their 1-based position ``pos``."""
-    rows = facts.withColumns({"_t": F.coalesce(F.col("date"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
-                              "_dated": F.col("date").isNotNull().cast("int")})
-    return with_row_position(rows, place_key("country"), ["_t", "_dated", "id"], "pos").select("pos", *FACT_COLUMNS)
+    return with_row_position(facts, place_key("country"), "date", "id").select("pos", *FACT_COLUMNS)
 
 
 def entity_history(facts: DataFrame, name: str) -> DataFrame:
@@ -107,7 +102,7 @@ def orphan_facts(facts: DataFrame, countries: DataFrame) -> DataFrame:
     (null is one spelling)."""
     names = countries.where(F.col("name").isNotNull()).select(place_key("name").alias(SERIES)).distinct()
     rows = facts.withColumn(SERIES, place_key("country"))
-    orphans = join_lookup(rows, names, SERIES, "left_anti")
+    orphans = rows.join(names, SERIES, "left_anti")
     return orphans.groupBy("country").agg(F.count(F.lit(1)).alias("readings"),
                                           F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 

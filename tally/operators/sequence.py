@@ -1,26 +1,20 @@
-"""Ordered windows over per-place series that stay balanced under skew.
+"""Ordered windows and global positions that no busy place can overload.
 
 Increments and trailing means look back a fixed number of rows within a
 place's readings. A plain ``Window.partitionBy(place)`` sends a whole place to
-one task, and one place may hold a third of all rows. This operator therefore
-splits busy places into ordered *chunks* and gives every chunk the few rows
-that precede it (its *halo*), so that the built-in window functions see exactly
-the rows they would see over the whole series:
-
-1. Per place: row count and time range (a partial aggregate, tiny shuffle).
-2. Places with more than ``max_rows_per_task`` rows are cut into narrow time
-   buckets; bucket counts (again a partial aggregate) are merged in time order
-   into chunks of about ``max_rows_per_task`` rows. Both lookup tables have at
-   most a few rows per chunk, so their size is bounded by the data size divided
-   by ``max_rows_per_task``; it is counted before being broadcast.
-3. The last ``halo`` rows of every chunk are kept with a rank filter, which
-   Spark limits per group before the shuffle. The rows that precede each chunk
-   are picked from them and copied into that chunk.
-4. One shuffle on (place, chunk), one sort, the caller's window expressions,
-   then the copied rows are dropped.
-
-Places below the threshold form a single chunk, and when no place is that
-large the plan is a single window over the place key.
+one task, and one place may hold a third of all rows. Places with more rows
+than one task should hold are therefore cut into *chunks*:
+
+1. Rows per place are counted (a partial aggregate, tiny shuffle). When no
+   place is busy, the plan is a single window over the place key.
+2. The rows of busy places are range-partitioned by place and the full row
+   order. Spark draws the bounds from a sample of the rows themselves, so far-off
+   dates, missing dates and bursts at one moment leave chunks equally full. The
+   result is checkpointed: every later step sees the same cuts, also after a
+   lost executor.
+3. Each chunk receives copies of the few rows that precede it (its *halo*), so
+   that window functions see exactly the rows they would see over the whole
+   series. The copies are dropped afterwards.
 """
 
 from __future__ import annotations
@@ -29,33 +23,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tally.functions.timeutil import epoch_micros
 
 DEFAULT_MAX_ROWS_PER_TASK = 1_000_000
 # Session setting for the chunk size; 0 or less turns busy-place detection off
 # (one window per place, no statistics pass) for data known to have no busy place.
 CONF_MAX_ROWS = "tally.sequence.maxRowsPerTask"
-# Lookup tables above this many rows are joined with a shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-# Buckets per chunk: finer buckets give chunks closer to the target size.
-BUCKETS_PER_CHUNK = 8
+# Up to this many busy places are broadcast to find their rows; more are joined by a shuffle.
+BROADCAST_KEYS = 100_000
 
-_CHUNK, _START, _HALO, _RN, _BUCKET = "_seq_chunk", "_seq_start", "_seq_halo", "_seq_rn", "_seq_bucket"
+CHUNK = "_seq_chunk"
 POSITION = "_seq_pos"
-
-
-def _order_number(df: DataFrame, name: str) -> Column:
-    """The leading order column as a long, for time bucketing."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, T.TimestampNTZType):
-        return epoch_micros(F.col(name))
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(F.col(name))
-    if isinstance(dtype, T.DateType):
-        return F.datediff(F.col(name), F.lit("1970-01-01").cast("date")).cast("long")
-    return F.col(name).cast("long")
+_START, _HALO, _RN = "_seq_start", "_seq_halo", "_seq_rn"
 
 
 def max_rows_per_task(df: DataFrame, override: int | None = None) -> int:
@@ -65,122 +43,85 @@ def max_rows_per_task(df: DataFrame, override: int | None = None) -> int:
     return int(value) if value else DEFAULT_MAX_ROWS_PER_TASK
 
 
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                rows: int | None = None) -> DataFrame:
-    """Joins a lookup table, broadcasting it only when its counted size is
-    within :data:`BROADCAST_ROW_LIMIT`; otherwise a shuffle join, where adaptive
-    execution splits skewed keys."""
-    n = small.count() if rows is None else rows
-    side = F.broadcast(small) if n <= BROADCAST_ROW_LIMIT else small
-    return big.join(side, on, how)
+def _before(column: str, w: WindowSpec) -> Column:
+    """The sum of ``column`` over the rows before this one."""
+    return F.coalesce(F.sum(column).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def even_chunks(df: DataFrame, order: Sequence[str | Column], chunks: int | None = None) -> DataFrame:
+    """``df`` cut into equally full, consecutive stretches of ``order``, whose
+    numbers :data:`CHUNK` rise with it. Without ``chunks``, the session's shuffle
+    settings decide how many there are."""
+    cut = df.repartitionByRange(chunks, *order) if chunks else df.repartitionByRange(*order)
+    return cut.withColumn(CHUNK, F.spark_partition_id()).checkpoint()
 
 
 def sequence_windows(df: DataFrame, key: str, order: Sequence[str], halo: int,
                      compute: Callable[[DataFrame, WindowSpec], DataFrame],
-                     max_rows: int | None = None, axis: str | None = None) -> DataFrame:
+                     max_rows: int | None = None) -> DataFrame:
     """Runs ``compute(frame, w)`` with ``w`` an ordered window over ``key``.
 
-    ``df`` must have non-null ``key`` and ``order`` values, and ``order`` must
-    be a total order within a key (end it with a unique id). ``compute`` may
-    use window functions over ``w`` that look back at most ``halo`` rows (for
+    ``df`` must have non-null ``key`` values, and ``order`` must be a total
+    order within a key (end it with a unique id). ``compute`` may use window
+    functions over ``w`` that look back at most ``halo`` rows, at least one (for
     example ``lag(c, k)`` with ``k <= halo`` or frames starting at ``-halo``).
     The result keeps one row per input row, with the columns ``compute`` added
     and :data:`POSITION`, the row's 0-based place in its key's order.
-
-    Busy keys are cut along ``axis`` (default: the first order column), which
-    must be a non-null timestamp, date or number that the order starts with.
     """
+    def whole(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(key).orderBy(*order)
+        return compute(rows, w).withColumn(POSITION, F.row_number().over(w) - 1)
+
     limit = max_rows_per_task(df, max_rows)
     if limit <= 0:
-        w = Window.partitionBy(key).orderBy(*order)
-        return compute(df, w).withColumn(POSITION, F.row_number().over(w) - 1)
-    t0 = _order_number(df, axis or order[0])
-    stats = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(t0).alias("_lo"), F.max(t0).alias("_hi")))
-    hot = stats.where(F.col("_n") > limit)
-    n_hot = hot.count()
-
-    if n_hot == 0:
-        w = Window.partitionBy(key).orderBy(*order)
-        out = compute(df, w)
-        return out.withColumn(POSITION, F.row_number().over(w) - 1)
-
-    # Bucket busy places by time, then merge buckets into ordered chunks.
-    hot = (hot.withColumn("_nb", (F.ceil(F.col("_n") / F.lit(limit)) * BUCKETS_PER_CHUNK).cast("long"))
-              .withColumn("_width", (F.col("_hi") - F.col("_lo") + F.lit(1)) / F.col("_nb"))
-              .select(key, "_lo", "_width", "_nb"))
-    rows = join_lookup(df, hot, key, "left", rows=n_hot).withColumn(
-        _BUCKET, F.least(F.floor((t0 - F.col("_lo")) / F.col("_width")), F.col("_nb") - 1))
-    rows = rows.drop("_lo", "_width", "_nb")
-
-    buckets = rows.where(F.col(_BUCKET).isNotNull()).groupBy(key, _BUCKET).agg(F.count(F.lit(1)).alias("_c"))
-    wb = Window.partitionBy(key).orderBy(_BUCKET)
-    buckets = (buckets
-               .withColumn("_before", F.coalesce(F.sum("_c").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
-                                                 F.lit(0)))
-               .withColumn(_CHUNK, F.floor(F.col("_before") / F.lit(limit)).cast("long")))
-    buckets = buckets.withColumn(_START, F.min("_before").over(Window.partitionBy(key, _CHUNK)))
-    buckets = buckets.select(key, _BUCKET, _CHUNK, _START)
-    rows = join_lookup(rows, buckets, [key, _BUCKET], "left")
-    rows = (rows.withColumn("_hot", F.col(_BUCKET).isNotNull())
-                .withColumn(_CHUNK, F.coalesce(F.col(_CHUNK), F.lit(0)))
-                .withColumn(_START, F.coalesce(F.col(_START), F.lit(0)))
-                .drop(_BUCKET))
-
-    if halo == 0:
-        w = Window.partitionBy(key, _CHUNK).orderBy(*order)
-        out = compute(rows, w).withColumn(POSITION, F.col(_START) + F.row_number().over(w) - 1)
-        return out.drop(_CHUNK, _START, "_hot")
-
-    # The last `halo` rows of every chunk of a busy place.
-    desc = [F.col(c).desc() for c in order]
-    wtail = Window.partitionBy(key, _CHUNK).orderBy(*desc)
-    tails = (rows.where(F.col("_hot"))
-             .withColumn("_r", F.row_number().over(wtail)).where(F.col("_r") <= halo).drop("_r"))
+        return whole(df)
+    busy = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > limit)
+    keys, n_rows = busy.agg(F.count("*"), F.sum("_n")).first()
+    if not keys:
+        return whole(df)
+    busy = busy.select(key)
+    if keys <= BROADCAST_KEYS:
+        busy = F.broadcast(busy)
+    rows = even_chunks(df.join(busy, key, "left_semi"), [key, *order], -(-n_rows // limit))
+    return whole(df.join(busy, key, "left_anti")).unionByName(_chunk_windows(rows, key, order, halo, compute))
+
+
+def _chunk_windows(rows: DataFrame, key: str, order: Sequence[str], halo: int,
+                   compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
+    """:func:`sequence_windows` of rows that :func:`even_chunks` has cut."""
+    starts = (rows.groupBy(key, CHUNK).agg(F.count("*").alias("_c"))
+              .withColumn(_START, _before("_c", Window.partitionBy(key).orderBy(CHUNK))).drop("_c"))
+
+    # The last `halo` rows of every chunk, numbered within the place.
+    newest_first = Window.partitionBy(key, CHUNK).orderBy(*[F.col(c).desc() for c in order])
+    tails = rows.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") <= halo).drop("_r")
     tails = tails.withColumn("_tq", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    last = tails.groupBy(key, _CHUNK).agg(F.max("_tq").alias("_last"))
-    last = (last.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(key).orderBy(_CHUNK)))
-                .where(F.col("_prev_last").isNotNull())
-                .select(key, F.col(_CHUNK).alias("_target"), "_prev_last"))
-    halo_rows = (tails.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(halo - 1))))
-                 .withColumn("_prev_last", F.col("_tq") + F.col("_j"))
-                 .join(last, [key, "_prev_last"])
-                 .withColumn(_CHUNK, F.col("_target"))
-                 .drop("_tq", "_j", "_prev_last", "_target")
-                 .withColumn(_HALO, F.lit(True)))
-
-    frame = rows.withColumn(_HALO, F.lit(False)).unionByName(halo_rows)
-    w = Window.partitionBy(key, _CHUNK).orderBy(*order)
-    out = compute(frame, w)
-    out = out.withColumn(_RN, F.row_number().over(w))
-    out = out.where(~F.col(_HALO)).withColumn(
-        POSITION, F.col(_START) + F.col(_RN) - 1 - F.least(F.lit(halo), F.col(_START)))
-    return out.drop(_CHUNK, _START, _HALO, _RN, "_hot")
-
-
-def with_row_position(df: DataFrame, group: Column, order: Sequence[str], name: str = "pos",
-                      group_nulls_first: bool = True, max_rows: int | None = None) -> DataFrame:
-    """Adds the 1-based position of each row in the total order (``group``
-    ascending, nulls first or last, then ``order`` within the group).
-
-    A row's position is the number of rows in earlier groups (from one count
-    per group, summed in group order) plus its position within its group (an
-    ordered window that splits busy groups, see :func:`sequence_windows`).
-    Every step is deterministic, so retried tasks give the same positions.
-    ``order`` must start with a non-null time or number and end with a column
-    that makes rows unique within a group; it may be empty when every group
-    has one row."""
-    null_rank = F.when(group.isNull(), F.lit(0 if group_nulls_first else 1)).otherwise(
-        F.lit(1 if group_nulls_first else 0))
-    keyed = df.withColumn("_grp", F.struct(null_rank.alias("n"), group.alias("v")))
-    counts = keyed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.withColumn(  # one row per group
-        "_offset", F.coalesce(F.sum("_c").over(Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0))).select("_grp", "_offset")
-    if order:
-        keyed = sequence_windows(keyed, "_grp", list(order), 0, lambda frame, w: frame, max_rows=max_rows)
-        within = F.col(POSITION)
-    else:
-        within = F.lit(0)
-    out = join_lookup(keyed, offsets, "_grp").withColumn(name, (F.col("_offset") + within + 1).cast("bigint"))
-    return out.drop("_grp", "_offset", POSITION)
+    # Each chunk but a place's first needs those up to the end of the chunk before it.
+    ends = tails.groupBy(key, CHUNK).agg(F.max("_tq").alias("_end"))
+    ends = (ends.withColumn("_needed", F.lag("_end").over(Window.partitionBy(key).orderBy(CHUNK)))
+            .where(F.col("_needed").isNotNull()).select(key, F.col(CHUNK).alias("_target"), "_needed"))
+    copies = (tails.withColumn("_needed", F.explode(F.sequence(F.col("_tq"), F.col("_tq") + halo - 1)))
+              .join(ends, [key, "_needed"])
+              .withColumn(CHUNK, F.col("_target")).drop("_tq", "_needed", "_target"))
+
+    frame = rows.withColumn(_HALO, F.lit(False)).unionByName(copies.withColumn(_HALO, F.lit(True)))
+    w = Window.partitionBy(key, CHUNK).orderBy(*order)
+    out = compute(frame.join(starts, [key, CHUNK]), w).withColumn(_RN, F.row_number().over(w))
+    position = F.col(_START) + F.col(_RN) - 1 - F.least(F.lit(halo), F.col(_START))
+    return out.where(~F.col(_HALO)).withColumn(POSITION, position).drop(CHUNK, _START, _HALO, _RN)
+
+
+def with_row_position(df: DataFrame, *order: str | Column, name: str = "pos") -> DataFrame:
+    """Adds the 1-based position of each row in ``order``, which should leave no
+    ties between rows that differ.
+
+    The rows are cut into equally full stretches of the order. A position is the
+    number of rows in earlier stretches plus the place within its own, so no
+    task sees more than one stretch, whatever the groups in the order. ``df``
+    is evaluated twice, once for a sample: pass stored rows if it is costly."""
+    rows = even_chunks(df, order)
+    offsets = (rows.groupBy(CHUNK).agg(F.count("*").alias("_c"))  # one row per stretch
+               .withColumn("_offset", _before("_c", Window.orderBy(CHUNK))).drop("_c"))
+    within = F.row_number().over(Window.partitionBy(CHUNK).orderBy(*order))
+    return (rows.withColumn(name, within).join(F.broadcast(offsets), CHUNK)
+            .withColumn(name, (F.col("_offset") + F.col(name)).cast("bigint")).drop(CHUNK, "_offset"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.keys import place_key
 from tally.functions.numbers import single_precision as to_single
-from tally.operators.sequence import POSITION, join_lookup, sequence_windows
+from tally.operators.sequence import POSITION, sequence_windows
 
 SERIES = "series"
 MEASURES = ("confirmed", "deaths")
@@ -113,7 +113,7 @@ def with_min_history(cumulative: DataFrame, min_rows: int = 2) -> DataFrame:
     """Readings of series holding at least ``min_rows`` rows."""
     rows = readings(cumulative)
     keep = rows.groupBy(SERIES).count().where(F.col("count") >= min_rows).select(SERIES)
-    return join_lookup(rows, keep, SERIES, "left_semi").drop(SERIES)
+    return rows.join(keep, SERIES, "left_semi").drop(SERIES)
 
 
 def series_peaks(daily: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def normalize_series(daily_indexed: DataFrame) -> DataFrame:
         *[F.greatest(F.lit(0.0), F.coalesce(F.max(f"{m}7dave"), F.lit(0.0))).alias(f"_peak_{m}")
           for m in MEASURES])
     stats = stats.where(F.col("_n") >= 2)
-    rows = join_lookup(daily_indexed, stats, SERIES)
+    rows = daily_indexed.join(stats, SERIES)
     per_measure = F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(f"{m}7dave").alias("_v"), F.col(f"_peak_{m}").alias("_peak"))
         for m in MEASURES])).alias("_m")

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.keys import place_key
-from tally.operators.sequence import join_lookup
 from tally.operators.series import SERIES, readings
 
 FACT_COLUMNS = ["id", "country", "confirmed", "deaths", "date"]
@@ -111,7 +110,7 @@ def attach_dimension(pairs: DataFrame, countries: DataFrame) -> DataFrame:
     """Adds ``iso`` from every dimension row whose name matches the series."""
     dim = (countries.where(F.col("name").isNotNull())
            .select(place_key("name").alias(SERIES), F.col("code").alias("iso")))
-    return join_lookup(pairs, dim, SERIES)
+    return pairs.join(dim, SERIES)
 
 
 def recent_snapshot(cumulative: DataFrame, countries: DataFrame, mode: str = "entity",

@@ -19,7 +19,6 @@ from tally.operators.lookup import restrict_to_feed
 from tally.operators.series import build_daily
 from tally.sources.store import TableStore, new_work_dir
 from tally.functions.keys import place_key
-from tally.operators.sequence import join_lookup
 from tally.sources.tables import SCHEMAS, read_table
 
 _FEED_SQL = """
@@ -123,7 +122,7 @@ def new_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The appended readings with their new ids."""
     cum = read_table(spark, tables_dir, "cumulative")
-    return ops.assign_ids(new_observations(spark, tables_dir), cum)
+    return ops.assign_ids(new_observations(spark, tables_dir).checkpoint(), cum)  # parse documents once
 
 
 def ignored_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,13 +219,13 @@ def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame |
     if not wanted:
         return spark.createDataFrame([], SCHEMAS["daily"])
     keyed = facts.withColumn("_k", place_key("country"))
-    fresh = build_daily(join_lookup(keyed, places, "_k", "left_semi").drop("_k"))
+    fresh = build_daily(keyed.join(places, "_k", "left_semi").drop("_k"))
     fresh = fresh.withColumn("_bucket", daily_bucket(spark))
     paths = [p for p in store.bucket_paths("daily") if int(p.rsplit("bucket=", 1)[1]) in wanted]
     old = (spark.read.schema(SCHEMAS["daily"]).parquet(*paths) if paths
            else spark.createDataFrame([], SCHEMAS["daily"]))
     old = old.withColumns({"_bucket": daily_bucket(spark), "_k": place_key("country")})
-    kept = join_lookup(old, places, "_k", "left_anti").drop("_k")
+    kept = old.join(places, "_k", "left_anti").drop("_k")
     # A few touched buckets: one task, hence one file, per bucket.
     rows = kept.unionByName(fresh).repartition(len(wanted), "_bucket")
     path = store.replace_buckets(rows, "daily", "_bucket", full=False)

@@ -9,7 +9,6 @@ from tally.functions.keys import place_key, strip_apostrophes
 from tally.operators import lookup as ops
 from tally.operators.ingest import current_fetch
 from tally.operators import series as series_ops
-from tally.operators.sequence import join_lookup
 from tally.plans.series import _DAILY_SQL
 from tally.plans.snapshot import _ENTITY_SNAPSHOT_SQL, entity_snapshot
 from tally.sources.tables import read_table
@@ -165,9 +164,9 @@ def daily_for_code(spark: SparkSession, tables_dir: str, code: str = "VH") -> Da
            .where(F.col("name").isNotNull() & (place_key("code") == place_key(F.lit(code))))
            .select(place_key("name").alias("series"), F.col("code")))
     facts = _cum(spark, tables_dir).withColumn("series", place_key("country"))
-    facts = join_lookup(facts, dim.select("series").distinct(), "series", "left_semi").drop("series")
+    facts = facts.join(dim.select("series").distinct(), "series", "left_semi").drop("series")
     daily = series_ops.build_daily(facts, keep_series=True)
-    out = join_lookup(daily, dim, "series")
+    out = daily.join(dim, "series")
     return out.select("country", "code", "confirmed", "deaths", "confirmed7dave", "deaths7dave",
                       "date", "reading_id").orderBy("date", "reading_id")
 

@@ -46,28 +46,29 @@ def fetch_batches(url_template: str, timeout: float):
     """The per-partition fetch function: one request per row's code."""
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for country, code in zip(pdf["country"], pdf["code"]):
                 url = url_template.format(code=urllib.parse.quote(str(code), safe=""))
                 status, body, error = _fetch_one(url, timeout)
-                out.append((country, code, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body, error))
-            yield pd.DataFrame(out, columns=["country", "code", "fetched_at", "status", "body", "error"])
+                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                yield pd.DataFrame([(country, code, now, status, body, error)],
+                                   columns=["country", "code", "fetched_at", "status", "body", "error"])
     return fetch
 
 
 def fetch_series_feed(entities: DataFrame, url_template: str, partitions: int | None = None,
                       timeout: float = 30.0) -> DataFrame:
-    """Fetches ``url_template.format(code=...)`` for every distinct
-    ``(country, code)`` of ``entities`` (cleaned feed rows with ``name`` and
-    ``code``), in parallel over ``partitions`` tasks."""
-    todo = (entities.where(F.col("code").isNotNull())
-            .select(F.col("name").alias("country"), "code").dropDuplicates(["code"]))
+    """Fetches ``url_template.format(code=...)`` for every distinct code of
+    ``entities`` (cleaned feed rows with ``name`` and ``code``), in parallel over
+    ``partitions`` tasks. A code with several names goes by the smallest."""
+    todo = (entities.where(F.col("code").isNotNull()).groupBy("code").agg(F.min("name").alias("country"))
+            .select("country", "code"))
     n = partitions or todo.sparkSession.sparkContext.defaultParallelism
     return todo.repartition(n, "code").mapInPandas(fetch_batches(url_template, timeout), FETCH_SCHEMA)
 
 
 def as_landed(fetched: DataFrame, first_fetch_id: int = 1) -> DataFrame:
-    """Fetched documents in the landed layout, numbered in fetch order."""
-    ranked = with_row_position(fetched.withColumn("_all", F.lit(0)), F.col("_all"), ["fetched_at", "code"], "_n")
+    """Fetched documents in the landed layout, numbered in fetch order. They
+    are stored before they are numbered, so each is requested once."""
+    ranked = with_row_position(fetched.checkpoint(), "fetched_at", "code", name="_n")
     return ranked.select((F.col("_n") + F.lit(first_fetch_id - 1)).alias("fetch_id"), "code", "fetched_at",
                          F.coalesce("status", F.lit(0)).cast("int").alias("status"), "body")

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tally.operators import series
+from tally.operators import sequence, series
 from tally.plans import ingest as ingest_jobs
 from tally.plans.streams import STREAM_CHANGES_SQL
 from tally.sources.store import TableStore, new_work_dir
@@ -123,16 +123,15 @@ def test_change_alerts_do_not_depend_on_batches(spark, tables):
 
 
 def test_global_positions_with_busy_groups_split(spark, tables):
-    from tally.operators.sequence import CONF_MAX_ROWS
     from tally.plans import lookup
     d = tables("sf0.01")
-    spark.conf.set(CONF_MAX_ROWS, "50")
+    spark.conf.set(sequence.CONF_MAX_ROWS, "50")
     try:
         for job in (lookup.ordered_history, ingest_jobs.assign_ids):
             sql = getattr(lookup if job is lookup.ordered_history else ingest_jobs, job.__name__.upper() + "_SQL")
             assert_same(job(spark, d), duck(d, sql))
     finally:
-        spark.conf.unset(CONF_MAX_ROWS)
+        spark.conf.unset(sequence.CONF_MAX_ROWS)
 
 
 positions_input = st.lists(st.tuples(st.sampled_from([None, "a", "b", "B", "c"]), st.integers(0, 30)),
@@ -142,17 +141,47 @@ positions_input = st.lists(st.tuples(st.sampled_from([None, "a", "b", "B", "c"])
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(positions_input, st.booleans())
 def test_row_positions_match_sorting(spark, data, nulls_first):
-    from tally.operators.sequence import with_row_position
     # Made-up rows: a group name (or none), a time and a unique id.
     rows_in = [(g, t, i) for i, (g, t) in enumerate(data)]
-    df = spark.createDataFrame(rows_in, "g string, t long, id long")
-    got = {r.id: r.pos for r in with_row_position(df, F.col("g"), ["t", "id"], "pos",
-                                                  group_nulls_first=nulls_first, max_rows=4).collect()}
+    df = spark.createDataFrame(rows_in, "g string, t long, id long").repartition(3)
+    group = F.col("g").asc_nulls_first() if nulls_first else F.col("g").asc_nulls_last()
+    got = {r.id: r.pos for r in sequence.with_row_position(df, group, "t", "id").collect()}
     null_rank = (lambda g: 0 if g is None else 1) if nulls_first else (lambda g: 1 if g is None else 0)
     ordered = sorted(rows_in, key=lambda r: (null_rank(r[0]), r[0] or "", r[1], r[2]))
     assert got == {r[2]: i + 1 for i, r in enumerate(ordered)}
 
 
+def test_chunks_are_even_whatever_the_dates(spark):
+    # Made-up readings of one busy place: one dated 1900, a third without a date,
+    # a third at one moment, the rest a minute apart.
+    start = dt.datetime(2021, 5, 1)
+    dates = ([dt.datetime(1900, 1, 1)] + [None] * 1000 + [start] * 1000
+             + [start + dt.timedelta(minutes=i) for i in range(1, 1000)])
+    df = spark.createDataFrame([("A", i, d) for i, d in enumerate(dates)],
+                               "country string, id long, date timestamp_ntz").repartition(4)
+    chunks = sequence.even_chunks(df, ["country", "date", "id"], 30)
+    sizes = [r["count"] for r in chunks.groupBy(sequence.CHUNK).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 200
+
+    out = sequence.sequence_windows(df, "country", ["date", "id"], 2, max_rows=100, compute=lambda frame, w:
+                                    frame.withColumn("before", F.lag("id", 2).over(w)))
+    ids = sorted(range(3000), key=lambda i: (dates[i] or dt.datetime.min, i))
+    got = {r.id: (r[sequence.POSITION], r.before) for r in out.collect()}
+    assert got == {i: (n, ids[n - 2] if n > 1 else None) for n, i in enumerate(ids)}
+
+
+def test_alerts_tell_huge_counts_apart(spark):
+    # Made-up readings whose counts differ by one above 2^53.
+    folder = new_work_dir(spark, "test-huge")
+    day = dt.datetime(2021, 5, 1)
+    rows_in = [(1, "A", 2**53, 0, day), (2, "A", 2**53 + 1, 0, day + dt.timedelta(days=1)),
+               (3, "A", 2**53 + 1, 0, day + dt.timedelta(days=2)), (4, "A", 2**53 + 1, 5, day)]
+    spark.createDataFrame(rows_in, SCHEMAS["cumulative"]).coalesce(1).write.parquet(f"{folder}/landing")
+    changes.start_change_stream(spark, f"{folder}/landing", f"{folder}/alerts", f"{folder}/checkpoint").awaitTermination()
+    got = spark.read.schema(changes.ALERT_SCHEMA).parquet(f"{folder}/alerts").collect()
+    assert [(r.id, r.changed) for r in got] == [(2, "confirmed")]
+
+
 def test_array_pieces_concatenate_to_whole_arrays(spark, tables):
     cum = read_table(spark, tables("sf0.001"), "cumulative")
     daily = series.build_daily(cum, keep_series=True, max_rows=200)
