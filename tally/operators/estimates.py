@@ -162,7 +162,8 @@ def peaks_by_code(daily: DataFrame, countries: DataFrame) -> DataFrame:
     the places that carry it), keyed by the normalised code ``_code``."""
     dim = (countries.where(F.col("name").isNotNull() & F.col("code").isNotNull())
            .select(place_key("name").alias("_k"), place_key("code").alias("_code")))
-    rows = daily.select(place_key("country").alias("_k"), "confirmed7dave", "deaths7dave")
+    rows = (daily.groupBy(place_key("country").alias("_k"))  # one row per place before the join
+            .agg(F.max("confirmed7dave").alias("confirmed7dave"), F.max("deaths7dave").alias("deaths7dave")))
     return (rows.join(dim, "_k").groupBy("_code")
             .agg(F.max("confirmed7dave").alias("_pc"), F.max("deaths7dave").alias("_pd")))
 

@@ -11,7 +11,7 @@ from tally.operators.lookup import watchlist
 from tally.plans.series import _DAILY_SQL, _READINGS_SQL
 from tally.plans.snapshot import _WITH_TOTAL_SQL, entity_snapshot
 from tally.operators.series import build_daily
-from tally.sources.tables import read_table
+from tally.sources.store import read_table, stored_daily
 
 AS_OF = ops.DEFAULT_AS_OF
 _AS_OF_SQL = f"TIMESTAMP '{AS_OF}'"
@@ -177,7 +177,9 @@ FROM l WHERE rn > 1 AND (confirmed_int <> pc OR deaths_int <> pd)"""
 
 def dashboard_start(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Start-up cards: entries with estimates at ``as_of`` and trend peaks."""
-    daily = build_daily(read_table(spark, tables_dir, "cumulative"))
+    daily = stored_daily(spark, tables_dir)
+    if daily is None:
+        daily = build_daily(read_table(spark, tables_dir, "cumulative"))
     peaks = ops.peaks_by_code(daily, read_table(spark, tables_dir, "countries"))
     return ops.dashboard_cards(entries(spark, tables_dir), peaks, as_of)
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tally.operators import ingest as ops
 from tally.operators.lookup import restrict_to_feed
 from tally.operators.series import build_daily
-from tally.sources.store import TableStore, new_work_dir
+from tally.sources.store import TableStore, lasting_store, new_work_dir, read_table
 from tally.functions.keys import place_key
-from tally.sources.tables import SCHEMAS, read_table
+from tally.sources.tables import SCHEMAS
 
 _FEED_SQL = """
 current_feed AS (
@@ -226,9 +226,7 @@ def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame |
            else spark.createDataFrame([], SCHEMAS["daily"]))
     old = old.withColumns({"_bucket": daily_bucket(spark), "_k": place_key("country")})
     kept = old.join(places, "_k", "left_anti").drop("_k")
-    # A few touched buckets: one task, hence one file, per bucket.
-    rows = kept.unionByName(fresh).repartition(len(wanted), "_bucket")
-    path = store.replace_buckets(rows, "daily", "_bucket", full=False)
+    path = store.replace_buckets(kept.unionByName(fresh), "daily", "_bucket", full=False)
     return _written_daily(spark, path)
 
 
@@ -252,18 +250,19 @@ def refresh_store(store: TableStore, feed: DataFrame, payloads: DataFrame,
 
 
 def _store(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
-    return TableStore(spark, new_work_dir(spark, label), base_dir=tables_dir)
+    """The session's lasting store or, without one, a new one for this run."""
+    return lasting_store(spark, tables_dir) or TableStore(spark, new_work_dir(spark, label), base_dir=tables_dir)
 
 
 def sync_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends new feed places to a store over ``tables_dir``; returns them."""
-    return sync_step(_store(spark, tables_dir, "sync"), current_clean_feed(spark, tables_dir), "sync")
+    return sync_step(_store(spark, tables_dir, "sync"), current_clean_feed(spark, tables_dir), uuid.uuid4().hex[:12])
 
 
 def ingest_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends unseen days to a store over ``tables_dir``; returns them."""
     return ingest_step(_store(spark, tables_dir, "ingest"), current_clean_feed(spark, tables_dir),
-                       read_table(spark, tables_dir, "series_payloads"), "ingest")
+                       read_table(spark, tables_dir, "series_payloads"), uuid.uuid4().hex[:12])
 
 
 def rebuild_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

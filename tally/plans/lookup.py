@@ -11,7 +11,7 @@ from tally.operators.ingest import current_fetch
 from tally.operators import series as series_ops
 from tally.plans.series import _DAILY_SQL
 from tally.plans.snapshot import _ENTITY_SNAPSHOT_SQL, entity_snapshot
-from tally.sources.tables import read_table
+from tally.sources.store import read_table, stored_daily
 
 
 def _cum(spark, d):
@@ -157,16 +157,18 @@ FROM countries WHERE slug IS NOT NULL GROUP BY slug HAVING count(*) >= 2"""
 def daily_for_code(spark: SparkSession, tables_dir: str, code: str = "VH") -> DataFrame:
     """Daily increments and means of the places carrying a code, by date.
 
-    Only the matching places' series are derived: the windows run per place,
+    They come from the stored ``daily`` where a load has left one. Otherwise
+    only the matching places' series are derived: the windows run per place,
     so restricting whole places first gives the same rows as deriving every
     place and filtering afterwards."""
     dim = (_dim(spark, tables_dir)
            .where(F.col("name").isNotNull() & (place_key("code") == place_key(F.lit(code))))
            .select(place_key("name").alias("series"), F.col("code")))
-    facts = _cum(spark, tables_dir).withColumn("series", place_key("country"))
-    facts = facts.join(dim.select("series").distinct(), "series", "left_semi").drop("series")
-    daily = series_ops.build_daily(facts, keep_series=True)
-    out = daily.join(dim, "series")
+    daily = stored_daily(spark, tables_dir)
+    if daily is None:
+        facts = _cum(spark, tables_dir).withColumn("series", place_key("country"))
+        daily = series_ops.build_daily(facts.join(dim, "series", "left_semi").drop("series"))
+    out = daily.withColumn("series", place_key("country")).join(dim, "series")
     return out.select("country", "code", "confirmed", "deaths", "confirmed7dave", "deaths7dave",
                       "date", "reading_id").orderBy("date", "reading_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import series as ops
-from tally.sources.tables import read_table
+from tally.sources.store import read_table
 
 # Shared DuckDB fragment: readings of a series with their key and order.
 _READINGS_SQL = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import snapshot as ops
 from tally.plans.series import _READINGS_SQL
-from tally.sources.tables import read_table
+from tally.sources.store import read_table
 
 _RANKED_SQL = _READINGS_SQL + """,
 ranked AS (SELECT *, dense_rank() OVER (PARTITION BY series ORDER BY date DESC) AS dr FROM readings),

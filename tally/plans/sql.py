@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from tally.operators.series import build_daily
 from tally.operators.snapshot import recent_snapshot
-from tally.sources.tables import read_table
+from tally.sources.store import read_table, stored_daily
 
 TABLES = ["countries", "country_feed", "cumulative", "series_payloads", "population_anchors", "watchlist", "ticks"]
 
@@ -40,7 +40,8 @@ def register_sql(spark: SparkSession, tables_dir: str) -> list[str]:
             if "PATH_NOT_FOUND" not in str(e):
                 raise
     cumulative = spark.table("cumulative")
-    build_daily(cumulative).createOrReplaceTempView("daily")
+    daily = stored_daily(spark, tables_dir)
+    (build_daily(cumulative) if daily is None else daily).createOrReplaceTempView("daily")
     recent_snapshot(cumulative, spark.table("countries"), mode="entity").createOrReplaceTempView("getrecent")
     recent_snapshot(cumulative, spark.table("countries"), mode="global").createOrReplaceTempView(
         "getrecent_as_written")

@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from tally.sources.tables import SCHEMAS, table_path
 
 SUCCESS = "_SUCCESS"
+# Session setting: a lasting folder for what loads write. It belongs to one folder of stored tables.
+CONF_STORE = "tally.store.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -71,9 +73,6 @@ class _FS:
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._p(path))
                       if s.isDirectory())
 
-    def delete(self, path: str) -> None:
-        self._fs.delete(self._p(path), True)
-
 
 class TableStore:
     """Tables under ``root``, layered over the stored tables in ``base_dir``."""
@@ -207,6 +206,28 @@ class TableStore:
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self._table_dir(name)}/version={nxt:08d}{'-full' if full else ''}"
         cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
-        (df.select(*cols, F.col(bucket).alias("bucket")).write.mode("errorifexists")
+        # Few files per bucket, while several tasks share a large one.
+        (df.select(*cols, F.col(bucket).alias("bucket")).hint("rebalance", "bucket").write.mode("errorifexists")
          .partitionBy("bucket").parquet(path))
         return path
+
+
+def lasting_store(spark: SparkSession, tables_dir: str) -> TableStore | None:
+    """The store over ``tables_dir`` that the session names, if it names one."""
+    root = spark.conf.get(CONF_STORE, None)
+    return TableStore(spark, root, base_dir=tables_dir) if root else None
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table ``<tables_dir>/<name>.parquet``, together with what loads have
+    added to it in the session's lasting store."""
+    store = lasting_store(spark, tables_dir)
+    if store is not None:
+        return store.read(name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def stored_daily(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """``daily`` as the last load left it in the lasting store; None without one."""
+    store = lasting_store(spark, tables_dir)
+    return store.read("daily") if store is not None and store.bucket_paths("daily") is not None else None

@@ -34,11 +34,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scans ``<tables_dir>/<name>.parquet`` with the table's fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
 def scan_table(spark: SparkSession, tables_dir: str | None, name: str | None,
                columns: list[str] | None = None, table: str | None = None) -> DataFrame:
     """Full or projected scan of a stored table: ``<tables_dir>/<name>.parquet``

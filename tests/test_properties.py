@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tally.operators import sequence, series
 from tally.plans import ingest as ingest_jobs
 from tally.plans.streams import STREAM_CHANGES_SQL
-from tally.sources.store import TableStore, new_work_dir
-from tally.sources.tables import SCHEMAS, read_table
+from tally.sources.store import TableStore, new_work_dir, read_table
+from tally.sources.tables import SCHEMAS
 from tally.streaming import changes, ingest as stream_ingest
 from tests.oracle import assert_same, duck, rows
 
