@@ -18,6 +18,9 @@ HEAD_CHARS = 64
 # Bits of the map of (length, head) pairs seen twice: 2 MB. Two pairs on one
 # bit cost a needless hash and change no result.
 MAP_BITS = 1 << 24
+# So many of the largest groups are broadcast to their members; the others'
+# members meet theirs by a shuffle, where no group can then fill a task.
+LARGEST_GROUPS = 1000
 
 
 def _slot() -> Column:
@@ -60,11 +63,13 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .checkpoint())
 
     suspects = hashed.where("suspect").select("id", "text_sha256")
-    groups = (suspects.groupBy("text_sha256").agg(F.count("*").alias("group_size"), F.max("id").alias("keep_id")))
+    groups = suspects.groupBy("text_sha256").agg(F.count("*").alias("group_size"), F.max("id").alias("keep_id"))
+    largest = groups.orderBy(F.desc("group_size"), "text_sha256").limit(LARGEST_GROUPS)
+    told = suspects.join(F.broadcast(largest), "text_sha256", "left")
+    others = told.where("keep_id is null").select("id", "text_sha256").join(groups, "text_sha256")
     alone = hashed.where("not suspect").select("id", "text_sha256", F.lit(1).cast("long").alias("group_size"),
                                                F.col("id").alias("keep_id"))
-    return (suspects.join(groups, "text_sha256").select("id", "text_sha256", "group_size", "keep_id")
-            .unionByName(alone)
+    return (told.where("keep_id is not null").unionByName(others).unionByName(alone)
             .select(F.col("id").alias(id_col), "keep_id", "group_size",
                     (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256"))
 
