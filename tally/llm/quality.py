@@ -3,7 +3,8 @@
 Words and word pairs are hashed into buckets. How often each bucket occurs in
 trusted documents and in all documents gives two multinomials; a document's
 score is the mean logarithm of their ratio over its own words and pairs. Text
-that trusted sources would hardly write scores low whatever its length.
+that trusted sources would hardly write scores low whatever its length. How low
+is too low is read off trusted documents that the first multinomial left out.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ BUCKETS = 10_000
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
-# Mean log ratio below which a document is unlike trusted text.
-MIN_SCORE = -0.5
+# One trusted document in so many is left out of the counts and shows how unseen trusted text scores.
+LEFT_OUT = 5
+# Share of unseen trusted text that may score too low.
+TRUSTED_LOSS = 0.01
 
 
 def _joined(left: Column, right: Column, n_left: int) -> Column:
@@ -89,32 +92,33 @@ def gram_counts(texts: DataFrame, text_col: str) -> list[int]:
     return counts
 
 
+def left_out(id_col: str) -> Column:
+    """Whether a document, if trusted, stays out of the counts of trusted text."""
+    return F.pmod(F.xxhash64(id_col), F.lit(LEFT_OUT)) == 0
+
+
+def trusted_rows(docs: DataFrame, trusted: DataFrame, id_col: str) -> DataFrame:
+    """The rows of ``docs`` whose ids ``trusted`` lists."""
+    # The list of ids grows with the corpus, so it is never broadcast.
+    return docs.join(trusted.select(id_col).hint("merge"), id_col, "left_semi")
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
-    """For each bucket, the log of its share in the documents whose ids
-    ``trusted`` lists over its share in all documents. Every document is
+    """For each bucket, the log of its share in the trusted documents that are
+    not :func:`left_out` over its share in all documents. Every document is
     counted; what comes back has a fixed size."""
     texts = docs.select(id_col, text_col)
     every = gram_counts(texts, text_col)
-    # The list of ids grows with the corpus, so it is never broadcast.
-    good = gram_counts(texts.join(trusted.select(id_col).hint("merge"), id_col, "left_semi"), text_col)
+    good = gram_counts(trusted_rows(texts.where(~left_out(id_col)), trusted, id_col), text_col)
     if sum(good) == BUCKETS:
         return [0.0] * BUCKETS
     shift = math.log(sum(every)) - math.log(sum(good))
     return [math.log(g) - math.log(n) + shift for g, n in zip(good, every)]
 
 
-def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          min_score: float = MIN_SCORE) -> DataFrame:
-    """Every row of ``docs`` in ``row``, with its counts, ``base_failed``,
-    ``score`` and ``kept``.
-
-    A text fails the base rules with fewer than ten words or with more than a
-    fifth of its words in repeated windows. The others are kept if their mean
-    log ratio is ``min_score`` or more. Null and empty texts have no words, fail,
-    and score 0. Without trusted documents no text can be told from another and
-    the base rules alone decide. ``trusted`` lists ids in a column ``id_col``.
-    """
-    ratios = F.from_json(F.lit(str(log_ratios(docs, trusted, id_col, text_col))), "array<double>")
+def scored(docs: DataFrame, log_ratios: list[float], text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` in ``row``, with its counts, ``base_failed`` and ``score``."""
+    ratios = F.from_json(F.lit(str(log_ratios)), "array<double>")
 
     def total(hashes: Column) -> Column:
         return F.aggregate(hashes, F.lit(0.0),
@@ -124,10 +128,36 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     pairs = F.when(n > 1, total(F.col("pairs"))).otherwise(0.0)
     score = F.when(n > 0, (total(F.col("hashes")) + pairs) / (2 * n - 1)).otherwise(0.0)
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n)
-    return (base_counts(docs, text_col)
-            .select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), score.alias("score"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))
+    return base_counts(docs, text_col).select(
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), score.alias("score"))
+
+
+def least_score(docs: DataFrame, trusted: DataFrame, log_ratios: list[float], id_col: str = "doc_id",
+                text_col: str = "text") -> float:
+    """The score that all but ``TRUSTED_LOSS`` of the trusted documents reach
+    that are :func:`left_out` and pass the base rules; minus infinity if there
+    are none."""
+    unseen = trusted_rows(docs.select(id_col, text_col).where(left_out(id_col)), trusted, id_col)
+    least = (scored(unseen, log_ratios, text_col).where(~F.col("base_failed"))
+             .agg(F.percentile_approx("score", TRUSTED_LOSS)).first()[0])
+    return -math.inf if least is None else least
+
+
+def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` in ``row``, with its counts, ``base_failed``,
+    ``score`` and ``kept``.
+
+    A text fails the base rules with fewer than ten words or with more than a
+    fifth of its words in repeated windows. The others are kept if their mean
+    log ratio is at least :func:`least_score`. Null and empty texts have no
+    words, fail, and score 0. Without trusted documents, or with so few that none
+    is left out of the counts, the base rules alone decide. ``trusted`` lists ids
+    in a column ``id_col``.
+    """
+    ratios = log_ratios(docs, trusted, id_col, text_col)
+    least = least_score(docs, trusted, ratios, id_col, text_col)
+    return scored(docs, ratios, text_col).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
 
 
 def drop_poor(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

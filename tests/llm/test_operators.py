@@ -118,6 +118,17 @@ def test_quality_tells_symbols_from_text(spark):
     assert min(score[i] for i in range(20)) > max(score[i] for i in range(20, 40))
 
 
+def test_quality_drops_labelled_junk_and_keeps_good_text(spark, tables):
+    docs, labels = (spark.read.parquet(f"{tables('sf0.01')}/{t}.parquet") for t in ("documents", "labels"))
+    good = labels.where("quality = 1 and toxic = 0")
+    trusted = good.where("doc_id % 4 != 0").select("doc_id")
+    verdicts = quality.judge(docs, trusted).where("not base_failed").select("row.doc_id", "kept").join(labels, "doc_id")
+    junk = [r.kept for r in verdicts.where("quality = 0 and toxic = 0").collect()]
+    unseen = [r.kept for r in verdicts.where("quality = 1 and toxic = 0 and doc_id % 4 = 0").collect()]
+    assert len(junk) > 20 and np.mean(junk) < 0.1
+    assert len(unseen) > 40 and np.mean(unseen) > 0.9
+
+
 def test_shards_are_even_and_complete(spark):
     rows = spark.createDataFrame([(i % 90 if i % 5 else None, "same") for i in range(203)], "key long, shard string")
     found = sharding.shuffle_into_shards(rows.withColumnRenamed("shard", "other"), "key", shards=4, seed=5).collect()
