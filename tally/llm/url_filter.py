@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.components import connected_components
+from tally.llm.text import let
 
-_TAG = r"(?is)<(?:link|meta)\b[^>]*>"
+_TAG = r"(?is)<(?:link|meta|base)\b[^>]*>"
+_BASE = r"(?is)^<base\b.*\bhref\s*="
+_HREF = r"(?is)\bhref\s*=\s*[\"']?\s*([^\"'\s>]+)"
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 _CANONICAL = r"(?is)\brel\s*=\s*[\"']?canonical\b"
 _REFRESH = r"(?is)\bhttp-equiv\s*=\s*[\"']?refresh\b"
 
@@ -30,17 +34,57 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def without_dots(path: Column) -> Column:
+    """``path``, which begins with ``/``, without its ``.`` and ``..`` segments."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))))
+    return F.when(F.contains(path, F.lit("/.")), F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise(path)
+
+
+def resolve(target: Column, base: Column) -> Column:
+    """The absolute address that ``target`` means on a page at ``base``.
+
+    Null if ``target`` is relative and ``base`` does not begin with a scheme and
+    ``://``, or if the outcome does not, as with ``mailto:``."""
+    root = F.regexp_extract(base, _SCHEME + "//[^/?#]*", 0)
+    folder = F.regexp_extract(path_of(base), "(?s)^.*/", 0)
+    full = (F.when(target.rlike(_SCHEME), target)
+            .when(root == "", None)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(base, _SCHEME, 0), target))
+            .when(F.startswith(target, F.lit("/")), F.concat(root, target))
+            .when(target.rlike(r"^([?#]|$)"), F.concat(root, path_of(base), target))
+            .otherwise(F.concat(root, F.when(folder == "", "/").otherwise(folder), target)))
+
+    def finish(whole: Column) -> Column:
+        host = F.regexp_extract(whole, _SCHEME + "//[^/?#]*", 0)
+        return F.when(host != "", F.concat(host, let(path_of(whole), without_dots),
+                                           F.regexp_extract(whole, r"(?s)[?#].*$", 0)))
+
+    return let(full, finish)
+
+
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``url, target`` for each absolute address that a page's refresh or
-    canonical tag names."""
-    tags = pages.select(F.col(url_col).alias("url"), F.explode(
-        F.regexp_extract_all(F.col(html_col), F.lit(_TAG), F.lit(0))).alias("tag"))
+    """``url, target`` for each address that a page's refresh or canonical tag
+    names. Relative ones start from the page's address, or from its base tag."""
+    found = pages.select(F.col(url_col).alias("url"),
+                         F.regexp_extract_all(F.col(html_col), F.lit(_TAG), F.lit(0)).alias("tags"))
+    tags = found.select("url", F.get(F.filter("tags", lambda t: t.rlike(_BASE)), F.lit(0)).alias("base"), F.explode(
+        F.filter("tags", lambda t: t.rlike(_CANONICAL) | t.rlike(_REFRESH))).alias("tag"))
     target = (F.when(F.col("tag").rlike(_CANONICAL),
-                     F.regexp_extract("tag", r"(?is)\bhref\s*=\s*[\"']?\s*([^\"'\s>]+)", 1))
+                     F.regexp_extract("tag", _HREF, 1))
               .when(F.col("tag").rlike(_REFRESH),
                     F.regexp_extract("tag", r"(?is)\burl\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)))
-    return tags.select("url", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("target")).where(
-        F.contains("target", F.lit("://")))
+
+    def plain(address: Column) -> Column:
+        return F.replace(address, F.lit("&amp;"), F.lit("&"))
+
+    base = F.coalesce(let(plain(F.regexp_extract("base", _HREF, 1)), lambda b: resolve(b, F.col("url"))), "url")
+    named = F.struct(plain(target).alias("target"), base.alias("base"))
+    whole = let(named, lambda n: F.when(n["target"] != "", resolve(n["target"], n["base"])))
+    # An array leaves out what is no address without computing it again in a filter.
+    return tags.select("url", F.explode(F.array_compact(F.array(whole))).alias("target"))
 
 
 def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tally.llm import (chat, exact_dedup, language_id, packing, piece_sampling, quality, sharding, simhash,
                        suffix_dedup, url_filter)
 
@@ -227,6 +228,26 @@ def test_url_rules_and_aliases(spark):
     assert [found[i][3] for i in (5, 6, 7)] == ["block", "block", "allow"]
 
 
+def test_relative_aliases(spark):
+    """The pages are made up."""
+    page = "https://Shop.test/a/b/c?q=/x/"
+    wanted = {"/en/1": "https://Shop.test/en/1", "../x": "https://Shop.test/a/x", "//host.test/x": "https://host.test/x",
+              "d/./e?f=../g": "https://Shop.test/a/b/d/e?f=../g", "../../../..": "https://Shop.test/", "?p=2": "https://Shop.test/a/b/c?p=2",
+              "/login?next=http://bad.test/": "https://Shop.test/login?next=http://bad.test/", "HTTP://o.test": "HTTP://o.test",
+              "mailto:a@b.test": None, "javascript:go('http://bad.test/')": None}
+    rows = [(i, page, f'<link rel="canonical" href="{t}">') for i, t in enumerate(wanted)]
+    rows += [(90, "http://bare.test", "<meta http-equiv=refresh content='0; url=x'>"), (91, "none", '<link rel=canonical href="/x">'),
+             (92, page, '<base href="/top/"><link rel=canonical href="y">'), (93, page, '<meta http-equiv=refresh content="5">')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    links = [r.target for r in url_filter.alias_links(pages).orderBy("target").collect()]
+    assert links == sorted([t for t in wanted.values() if t] + ["http://bare.test/x", "https://Shop.test/top/y"])
+    rules = spark.createDataFrame([("bad.test", "/", "block"), ("shop.test", "/en/1", "block")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(1, "http://shop.test/a", '<link rel=canonical href="/en/1">'),
+                                   (2, "http://clean.test/", '<link rel=canonical href="/login?next=http://bad.test/">')], pages.schema)
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules, url_filter.alias_links(pages)).collect()}
+    assert found == {1: "block", 2: "allow"}
+
+
 def test_chat_windows_read_back(spark):
     """The turns are made up; some hold control marks of chat templates."""
     rng = random.Random(2)
