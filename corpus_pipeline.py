@@ -31,9 +31,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's tokens in training sequences."""
-    pieces = packing.tokenized_pieces(docs, tokenizer_file(WORD_VOCABULARY), with_ids=False)
-    return packing.pack(pieces.checkpoint())
+    """Every document's tokens in ``ids``, with their places in training sequences."""
+    path = new_work_dir(spark, "tokens")
+    packing.tokenized_pieces(docs, tokenizer_file(WORD_VOCABULARY)).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    # Places depend on lengths only, so the tokens stay out of the sorting.
+    places = packing.pack(pieces.drop("ids")).select("doc_id", "piece", "sequence_id", "offset")
+    return pieces.join(places, ["doc_id", "piece"])
 
 
 STAGES = [

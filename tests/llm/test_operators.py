@@ -184,6 +184,17 @@ def test_packed_tokens(spark):
     assert max(ends.values()) <= 64
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
+def test_training_sequences_hold_the_tokens(spark):
+    values = texts() + ["alpha gamma " * 3000]
+    rows = corpus_pipeline.packed_sequences(spark, table(spark, values), "").collect()
+    tokenizer, ids = packing.WordTokenizer(os.path.join(TOKENIZERS, "word_bpe_49k.json")), {}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        assert len(r.ids) == 4 * r.length and r.offset + r.length <= packing.CAPACITY
+        ids[r.doc_id] = ids.get(r.doc_id, b"") + r.ids
+    assert ids == {i: tokenizer.ids((t or "").encode()) + bytes(4) for i, t in enumerate(values)}
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
 def test_sampled_pieces_are_lossless_and_repeatable(spark):
     path, values = os.path.join(TOKENIZERS, "piece_bpe_32k.model"), texts() + ["▁a ▁", " two  spaces ", "͸\x00"]
