@@ -37,41 +37,60 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, tokens=estimated_toke
 
     A window's text is its segments' ``text`` joined; ``loss`` marks what is
     trained on and ``repeated`` what an earlier window held already. ``tokens``
-    turns a text column into a token count. Half the budget is for new turns, a
-    quarter for history and a quarter for a leading system turn; a longer system
-    turn is not repeated, and a single turn of more than half the budget fills
-    a window of its own, which may exceed the budget. Turns are ordered by
+    turns a text column into a token count. A leading system turn comes off the
+    budget first, in its real size. Two thirds of what is left are for new turns;
+    history gets what they leave, up to a quarter of the budget. A turn that is
+    too long for its share has no other new turns beside it. Only a window whose
+    new turns leave no room for the system turn goes without it, and only a
+    single turn longer than the budget exceeds the budget. Turns are ordered by
     ``turn``, then role and text, so repeated rows stay turns of their own. Null
     roles and texts count as empty, a null ``conv_id`` is a conversation like
     any other, and other columns are not read.
     """
-    cell = budget // 4
     text, role = (F.coalesce(c, F.lit("")) for c in ("text", "role"))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     conversation = Window.partitionBy("conv_id")
 
+    # A system turn takes no part in the cutting: the room it leaves is cut.
+    leads = (F.col("at") == 1) & (F.col("role") == "system")
+    room = F.lit(budget) - F.col("system")
+    cell = F.floor(F.when(room >= 3, room).otherwise(budget) / 3)
     summed = (rows.withColumn("tokens", tokens(F.col("text")).cast("long"))
               .withColumn("at", F.row_number().over(order))
-              .withColumn("stop", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("start", F.col("stop") - F.col("tokens"))
+              .withColumn("system", F.coalesce(F.max(F.when(leads, F.col("tokens"))).over(conversation), F.lit(0)))
+              .withColumn("size", F.when(leads, 0).otherwise(F.col("tokens")))
+              .withColumn("stop", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("start", F.col("stop") - F.col("size"))
               .withColumn("key", F.struct(F.floor(F.col("start") / cell).alias("cell"), F.when(
-                  F.col("tokens") > cell, F.col("at")).alias("alone"))))
-    new_span = F.lag("key").over(order).isNotNull() & ~F.col("key").eqNullSafe(F.lag("key").over(order))
+                  F.col("size") > cell, F.col("at")).alias("alone"))))
+    behind_system = (F.col("at") == 2) & (F.col("system") > 0)
+    new_span = F.when(behind_system, F.col("tokens") > room).otherwise(
+        F.lag("key").over(order).isNotNull() & ~F.col("key").eqNullSafe(F.lag("key").over(order)))
     spans = (summed.withColumn("new_span", new_span.cast("int"))
              .withColumn("span", F.sum("new_span").over(order.rowsBetween(Window.unboundedPreceding, 0)))
              .withColumn("last", F.max("span").over(conversation))
              .withColumn("span_stop", F.max("stop").over(Window.partitionBy("conv_id", "span"))))
 
-    leads = (F.col("at") == 1) & (F.col("role") == "system") & (F.col("tokens") <= cell)
-    recent = (F.col("span_stop") - F.col("start") <= cell) & (F.col("span") < F.col("last"))
+    to_end = F.col("span_stop") - F.col("start")
+    recent = (to_end <= budget // 4) & (F.col("span") < F.col("last"))
     placed = spans.withColumn("window", F.explode(
         F.when(leads, F.sequence("span", "last")).when(recent, F.array("span", F.col("span") + 1))
         .otherwise(F.array("span"))))
     repeated = F.col("window") != F.col("span")
-    windows = placed.groupBy("conv_id", "window").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sort_array(F.collect_list(F.struct("at", "role", "text", repeated.alias("repeated")))).alias("turns"))
+    # What a repeated turn needs: the system turn itself, any other all turns from it to the end of its span.
+    needs = F.when(leads, F.col("tokens")).otherwise(to_end)
+    filled = placed.groupBy("conv_id", "window").agg(
+        F.sum(F.when(~repeated, F.col("tokens")).otherwise(0)).alias("own"),
+        F.coalesce(F.max(F.when(repeated & leads, F.col("tokens"))), F.lit(0)).alias("system"),
+        F.sort_array(F.collect_list(F.struct("at", "role", "text", repeated.alias("repeated"), "tokens",
+                                             needs.alias("needs"), leads.alias("leads")))).alias("turns"))
+    left = F.lit(budget) - F.col("own")
+    beside = F.when(F.col("system") <= left, left - F.col("system")).otherwise(left)
+    windows = (filled.withColumn("left", left).withColumn("beside", beside)
+               .withColumn("turns", F.filter("turns", lambda t: ~t["repeated"] | (
+                   t["needs"] <= F.when(t["leads"], F.col("left")).otherwise(F.col("beside")))))
+               .withColumn("n_tokens", F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["tokens"])))
 
     def segments(t: Column) -> Column:
         def part(value: Column, loss: Column) -> Column:

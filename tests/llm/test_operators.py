@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tally.llm import (chat, exact_dedup, language_id, packing, piece_sampling, quality, sharding, simhash,
@@ -276,6 +277,26 @@ def test_chat_windows_read_back(spark):
                                  hashlib.sha256(trained.encode()).hexdigest())
 
 
+def test_long_system_turns_are_repeated_where_they_fit(spark):
+    """The turns are made up."""
+    rng = random.Random(5)
+    sizes = {0: 40, 1: 400, 2: 900, 3: 980, 4: 1100}  # characters of the system turn; the budget is 1000 of them
+    turns = [(c, 0, "system", "s" * n) for c, n in sizes.items()]
+    turns += [(c, t, "assistant" if t % 2 == 0 else "user", "x" * rng.choice([5, 30, 90, 300, 700])) for c in range(6) for t in range(1, 60)]
+    turns += [(6, 0, "user", "x" * 1500), (6, 1, "assistant", "x")]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.format_windows(rows, budget=1000, tokens=F.length).collect()
+    for w in windows:
+        texts_, own = [s for s in w.segments[1::3]], [s for s in w.segments[1::3] if not s.repeated]
+        new = sum(len(s.text) for s in own)
+        assert w.n_tokens == sum(len(s.text) for s in texts_)
+        assert w.n_tokens <= 1000 or len(texts_) == len(own) == 1
+        system = sizes.get(w.conv_id)
+        if system and (w.window == 0 or new + system <= 1000):
+            assert texts_[0].text == "s" * system
+    assert sum(not s.repeated for w in windows for s in w.segments[1::3]) == len(turns)
+
+
 def test_language_id(spark):
     rng = random.Random(6)
     words = {"en": "the of and that with this from have".split(), "fr": "le les une dans être avec pour été".split()}
