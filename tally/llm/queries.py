@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import exact_dedup, language_id, packing, piece_sampling, quality, sharding, simhash, suffix_dedup, url_filter
+from tally.llm import (collocations, exact_dedup, hard_negatives, language_id, line_dedup, packing, piece_sampling,
+                       quality, sharding, simhash, suffix_dedup, url_filter)
 from tally.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -95,3 +96,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document into subword pieces."""
     return piece_sampling.sample_pieces(read(spark, tables_dir, "documents"), tokenizer_file(PIECE_VOCABULARY))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without lines that earlier documents hold."""
+    left = line_dedup.find_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
+
+
+def confusable_neighbours(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding and each of its nearest rows of the same label.
+
+    Components are compared in steps of 1/256. Rows with a component that is
+    null or not finite take no part."""
+    value = F.col("embedding").cast("array<double>")
+    finite = F.forall(value, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    rows = embeddings.where(value.isNotNull() & finite).select(
+        F.col("vec_id").alias("id"), "label", F.transform(value, lambda x: F.floor(256 * x)).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def set_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))
