@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tally.functions.keys import place_key
 from tally.functions.numbers import grouped_integer, round_half_up, trunc_to_long
 from tally.functions.timeutil import micros_between, midnight, ntz_literal
+from tally.operators.sequence import POSITION, sequence_windows, with_row_position
+from tally.operators.series import MEASURES, SERIES, daily_deltas, readings
 
 # Cells of the population grid (155 columns by 85 rows) and people per million.
 GRID_CELLS = 13175
@@ -188,3 +190,44 @@ def case_fatality(entries: DataFrame) -> DataFrame:
         F.try_divide(F.col("latestdeaths").cast("double"),
                      F.when(F.col("latestconfirmed") > 0, F.col("latestconfirmed").cast("double")))
         .alias("fatality"))
+
+
+def nowcast_backtest(cumulative: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """How far nowcasts of past readings missed, per series.
+
+    Each reading from the third on is estimated by the line through the two before
+    it, as a display would have done at its date. Returns the number of estimates
+    and their mean absolute error per measure. An estimate is left out when a count
+    is null or when the two earlier readings fall on one day."""
+    base = readings(cumulative).select(SERIES, "id", "date", *MEASURES)
+
+    def compute(frame: DataFrame, w: WindowSpec) -> DataFrame:
+        return frame.withColumns({f"_{c}{n}": F.lag(c, n).over(w) for c in ("date", *MEASURES) for n in (1, 2)})
+
+    rows = sequence_windows(base, SERIES, ["date", "id"], 2, compute, max_rows=max_rows).where(F.col(POSITION) >= 2)
+
+    def miss(m: str) -> Column:
+        estimate = line_at(F.col("date"), midnight(F.col("_date2")), midnight(F.col("_date1")), F.col(f"_{m}2"), F.col(f"_{m}1"))
+        return F.abs(estimate - F.col(m))
+
+    out = rows.groupBy(SERIES).agg(*[f(miss(m)).alias(f"{m}_{name}") for m in MEASURES
+                                     for f, name in ((F.count, "estimates"), (F.avg, "error"))])
+    return out.where("confirmed_estimates + deaths_estimates > 0")
+
+
+def incidence_ranking(cumulative: DataFrame, anchors: DataFrame, as_of: str | dt.datetime | Column = DEFAULT_AS_OF,
+                      days: int = 7) -> DataFrame:
+    """Places by new confirmed cases per 100,000 people over the last ``days`` days; equal rates share a rank.
+
+    Rows are numbered in order of their rate over all tasks, and a rank is the
+    first number of its rate, so no task needs to see all places."""
+    until = as_of_column(as_of)
+    recent = (daily_deltas(cumulative).where(F.col("confirmed").isNotNull() & (F.col("date") <= until)
+                                             & (F.col("date") > until - F.expr(f"interval {days} days")))
+              .groupBy(place_key("country").alias("_k")).agg(F.sum("confirmed").cast("bigint").alias("cases")))
+    rates = (anchors.where("stock2 > 0").select("country", F.col("stock2").alias("population"), place_key("country").alias("_k"))
+             .join(recent, "_k").withColumn("per_100k", 100000 * F.col("cases") / F.col("population")))
+    placed = with_row_position(rates.select("country", "population", "cases", "per_100k"), F.desc("per_100k"), "country",
+                               name="_at").checkpoint()
+    ranks = placed.groupBy("per_100k").agg(F.min("_at").alias("rank"))
+    return placed.join(ranks, "per_100k").select("rank", "country", "population", "cases", "per_100k")

@@ -27,14 +27,21 @@ from tally.functions.timeutil import parse_wall_clock
 from tally.operators.sequence import with_row_position
 
 # Fields of a landed series element that the load reads, kept as raw text.
-POINT_SCHEMA = T.StructType([
-    T.StructField("Date", T.StringType()),
-    T.StructField("Confirmed", T.StringType()),
-    T.StructField("Deaths", T.StringType()),
-])
-# A JSON number as the value of such a field.
-BARE_NUMBER = (r'("(?:Date|Confirmed|Deaths)"\s*:\s*)'
-               r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
+POINT_FIELDS = ("Date", "Confirmed", "Deaths")
+
+
+def point_schema(fields: tuple[str, ...]) -> T.StructType:
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
+
+
+def bare_number(fields: tuple[str, ...]) -> str:
+    """Pattern of a JSON number as the value of one of ``fields``."""
+    return (rf'("(?:{"|".join(fields)})"\s*:\s*)'
+            r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
+
+
+# The opening quote of a text element that reads like an object.
+OBJECT_IN_TEXT = r'([\[,]\s*")(?=(?: |\\[nrt]|\\u00(?:09|0[aAdD]|20))*(?:\{|\\u007[bB]))'
 # Fields of a landed entity-feed element.
 ENTITY_SCHEMA = T.StructType([
     T.StructField("Country", T.StringType()),
@@ -131,19 +138,20 @@ def spread_for_parsing(payloads: DataFrame) -> DataFrame:
     return payloads
 
 
-def array_elements(body: Column) -> Column:
+def array_elements(body: Column, fields: tuple[str, ...] = POINT_FIELDS) -> Column:
     """The elements of a JSON array, each as text; null if ``body`` is not one.
 
     Numbers in the fields that the load reads are quoted first, which keeps
-    them as they are written. Parsed inside another array, a body with text
-    after its end is invalid or gives more than one element."""
-    quoted = F.regexp_replace(body, BARE_NUMBER, '$1"$2"')
+    them as they are written. Text that reads like an object gets a mark in front,
+    since elements lose their type here. Parsed inside another array, a body with
+    text after its end is invalid or gives more than one element."""
+    quoted = F.regexp_replace(F.regexp_replace(body, bare_number(fields), '$1"$2"'), OBJECT_IN_TEXT, "$1text:")
     outer = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<array<string>>",
                         {"allowSingleQuotes": "false"})
     return F.get(F.get(F.filter(F.array(outer), lambda o: F.size(o) == 1), F.lit(0)), F.lit(0))
 
 
-def classify_payloads(payloads: DataFrame) -> DataFrame:
+def classify_payloads(payloads: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Every landed document, parsed once, as rows of the load's view of it.
 
     One row per array element of a usable document (``position`` set), with
@@ -152,32 +160,35 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     ``position`` per whole document that cannot be used (``status`` when not
     200, ``not_json`` when the body is not a JSON array). Each element is judged
     on its own: one that is not an object has no date. Empty arrays give
-    nothing. Repeated landings of a document count once.
+    nothing. Repeated landings of a document count once. ``more`` names further
+    fields whose raw text is kept, such as ``Recovered`` in ``recovered_text``.
 
     Each body is parsed where it is read and only the narrow parsed rows are
     deduplicated, so the bodies themselves are never shuffled.
     """
-    payloads = spread_for_parsing(payloads)
+    payloads, schema = spread_for_parsing(payloads), point_schema(POINT_FIELDS + more)
     ok = F.col("status") == 200
-    elements = F.when(ok & F.col("body").rlike(r"^\s*\["), array_elements(F.col("body")))
+    elements = F.when(ok & F.col("body").rlike(r"^\s*\["), array_elements(F.col("body"), POINT_FIELDS + more))
     points = F.transform(elements, lambda e: F.struct(F.lit(True).alias("usable"),
-                                                      F.from_json(e, POINT_SCHEMA).alias("e")))
+                                                      F.from_json(e, schema).alias("e")))
     # One stand-in element for a whole document, so that nothing is parsed twice to tell the two apart.
-    unusable = F.array(F.struct(F.lit(False).alias("usable"), F.lit(None).cast(POINT_SCHEMA).alias("e")))
+    unusable = F.array(F.struct(F.lit(False).alias("usable"), F.lit(None).cast(schema).alias("e")))
     parsed = payloads.select("fetch_id", "code", "status",
                              F.posexplode(F.coalesce(points, unusable)).alias("position", "_p"))
     doc_reason = F.when(~F.col("_p.usable"), F.when(ok, F.lit("not_json")).otherwise(F.lit("status")))
     flat = parsed.select(
         "fetch_id", "code", F.when(F.col("_p.usable"), F.col("position")).alias("position"),
         doc_reason.alias("_doc_reason"), F.col("_p.e.Date").alias("date_text"),
-        F.col("_p.e.Confirmed").alias("confirmed_text"), F.col("_p.e.Deaths").alias("deaths_text"))
+        F.col("_p.e.Confirmed").alias("confirmed_text"), F.col("_p.e.Deaths").alias("deaths_text"),
+        *[F.col(f"_p.e.{f}").alias(f"{f.lower()}_text") for f in more])
     typed = flat.withColumns({"date": parse_wall_clock(F.col("date_text")),
                               "confirmed": _count("confirmed_text"), "deaths": _count("deaths_text")})
     point_reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))
                      .when(F.col("confirmed").isNull() | F.col("deaths").isNull(), F.lit("bad_count")))
     out = typed.select("fetch_id", "code", "position", "date_text", "confirmed_text", "deaths_text",
                        "date", F.to_date("date").alias("day"), "confirmed", "deaths",
-                       F.coalesce(F.col("_doc_reason"), point_reason).alias("reason"))
+                       F.coalesce(F.col("_doc_reason"), point_reason).alias("reason"),
+                       *[f"{f.lower()}_text" for f in more])
     return out.distinct()
 
 
@@ -288,18 +299,88 @@ def ignored_revisions(clean_feed: DataFrame, payloads: DataFrame, cumulative: Da
     """Valid points whose day is stored with other counts than the stored
     first reading of that day; the load keeps the stored values."""
     points = valid_points(clean_feed, payloads)
-    stored = (cumulative.where(F.col("date").isNotNull() & F.col("country").isNotNull())
-              .groupBy(place_key("country").alias("_k"), F.to_date("date").alias("day"))
-              .agg(F.min(F.struct("date", "id", "confirmed", "deaths")).alias("_s")))
-    joined = points.join(stored, ["_k", "day"])
-    same = (F.col("_s.confirmed").eqNullSafe(F.col("confirmed"))
-            & F.col("_s.deaths").eqNullSafe(F.col("deaths")))
-    return joined.where(~same).select(
+    joined = points.join(first_stored(cumulative), ["_k", "day"])
+    return joined.where(_differs("")).select(
         "fetch_id", "position", "country", "day",
         F.col("_s.confirmed").alias("stored_confirmed"), F.col("_s.deaths").alias("stored_deaths"),
         F.col("confirmed").alias("payload_confirmed"), F.col("deaths").alias("payload_deaths"))
 
 
+def loaded_documents(documents: DataFrame, new: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per document, how many of its points were ``added`` and how many rows of it ``rejected``."""
+    def counts(rows, name):
+        return rows.groupBy("fetch_id").agg(F.count(F.lit(1)).alias(name))
+    return (documents.join(counts(new, "added"), "fetch_id", "left").join(counts(rejects, "rejected"), "fetch_id", "left")
+            .na.fill(0, ["added", "rejected"]))
+
+
+def _recency() -> Column:
+    return F.struct("fetched_at", "fetch_id", (-F.col("position")).alias("place"))
+
+
+def _with_fetch_time(points: DataFrame, payloads: DataFrame) -> DataFrame:
+    fetched = payloads.groupBy("fetch_id").agg(F.max("fetched_at").alias("fetched_at"))  # copies of one row
+    return points.join(fetched, "fetch_id")
+
+
+def active_cases(payloads: DataFrame) -> DataFrame:
+    """Per code and calendar day the newest delivered counts, with those recovered and those still active.
+
+    The newest point is the last fetched, then that of the larger fetch id, then the
+    first in its document. Active cases are those confirmed and not recovered. Where
+    that point has no usable recovered count, both are null."""
+    points = classify_payloads(payloads, ("Recovered",)).where("position is not null and reason is null")
+    points = _with_fetch_time(points.withColumn("recovered", _count("recovered_text")), payloads)
+    newest = F.max_by(F.struct("confirmed", "deaths", "recovered"), _recency())
+    return points.groupBy("code", "day").agg(newest.alias("_n")).select(
+        "code", "day", "_n.*", (F.col("_n.confirmed") - F.col("_n.recovered")).alias("active"))
+
+
+def repaired_countries(countries: DataFrame) -> DataFrame:
+    """The place dimension with one row per place name, ignoring case and trailing spaces.
+
+    It has the id and name of the first row by id, the first slug and the first code
+    that are not null, and the first coordinates that are both there. Rows without
+    a name stay as they are."""
+    def first(*columns: str) -> Column:
+        known = F.lit(True)
+        for c in columns:
+            known &= F.col(c).isNotNull()
+        return F.min_by(F.struct(*columns), F.when(known, F.col("id")))
+
+    alone = F.when(F.col("name").isNull(), F.col("id"))
+    return (countries.groupBy(place_key("name").alias("_k"), alone.alias("_alone"))
+            .agg(F.min("id").alias("id"), F.min_by("name", "id").alias("name"), first("slug").alias("_s"),
+                 first("code").alias("_c"), first("lat", "lon").alias("_at"))
+            .select("id", "name", "_s.slug", "_c.code", "_at.lat", "_at.lon"))
+
+
+def first_stored(cumulative: DataFrame) -> DataFrame:
+    """Per place key ``_k`` and calendar ``day``, the first stored reading ``_s`` by date and id."""
+    return (cumulative.where(F.col("date").isNotNull() & F.col("country").isNotNull())
+            .groupBy(place_key("country").alias("_k"), F.to_date("date").alias("day"))
+            .agg(F.min(F.struct("date", "id", "country", "confirmed", "deaths")).alias("_s")))
+
+
+def _differs(point: str) -> Column:
+    """Whether a point's counts differ from those of the stored reading ``_s``; a stored null differs from any number."""
+    return ~(F.col("_s.confirmed").eqNullSafe(F.col(f"{point}confirmed"))
+             & F.col("_s.deaths").eqNullSafe(F.col(f"{point}deaths")))
+
+
+def revisions(clean_feed: DataFrame, payloads: DataFrame, cumulative: DataFrame) -> DataFrame:
+    """Stored readings that the newest landed point of their place and day corrects.
+
+    The newest point is the last fetched, then that of the larger fetch id, then the
+    first in its document. It corrects the first stored reading of the day."""
+    points = _with_fetch_time(valid_points(clean_feed, payloads).where(F.col("_k").isNotNull()), payloads)
+    newest = F.max_by(F.struct("confirmed", "deaths"), _recency())
+    newest = points.groupBy("_k", "day").agg(newest.alias("_n"))
+    return (newest.join(first_stored(cumulative), ["_k", "day"]).where(_differs("_n."))
+            .select("_s.id", "_s.country", "_s.date", F.col("_s.confirmed").alias("old_confirmed"),
+                    F.col("_s.deaths").alias("old_deaths"), "_n.confirmed", "_n.deaths"))
+
+
 def ingest_report(places_fetched: DataFrame, added_places: DataFrame, added_rows: DataFrame) -> DataFrame:
     """The load report as ``(metric, country, n)`` rows: places fetched,
     places added, rows added in total (always present) and rows added per

@@ -61,6 +61,9 @@ JOBS = {
     "dashboard_start": estimates.dashboard_start,
     "watchlist_cards": estimates.watchlist_cards,
     "case_fatality": estimates.case_fatality,
+    "nowcast_backtest": estimates.nowcast_backtest,
+    "incidence_ranking": estimates.incidence_ranking,
+    "dashboard_after_refresh": estimates.dashboard_after_refresh,
     # load
     "read_entity_feed": ingest.read_entity_feed,
     "clean_entities": ingest.clean_entities,
@@ -77,6 +80,11 @@ JOBS = {
     "ignored_revisions": ingest.ignored_revisions,
     "rebuild_daily": ingest.rebuild_daily,
     "refresh": ingest.refresh,
+    "refresh_new_documents": ingest.refresh_new_documents,
+    "apply_revisions": ingest.apply_revisions,
+    "daily_by_bucket": ingest.daily_by_bucket,
+    "active_cases": ingest.active_cases,
+    "repair_countries": ingest.repair_countries,
     # streams
     "stream_ingest": streams.stream_ingest,
     "stream_changes": streams.stream_changes,

@@ -11,7 +11,8 @@ from tally.operators.lookup import watchlist
 from tally.plans.series import _DAILY_SQL, _READINGS_SQL
 from tally.plans.snapshot import _WITH_TOTAL_SQL, entity_snapshot
 from tally.operators.series import build_daily
-from tally.sources.store import read_table, stored_daily
+from tally.plans.ingest import _NEW_POINTS_SQL, refresh_store, take_over
+from tally.sources.store import TableStore, new_work_dir, read_table, stored_daily
 
 AS_OF = ops.DEFAULT_AS_OF
 _AS_OF_SQL = f"TIMESTAMP '{AS_OF}'"
@@ -218,3 +219,74 @@ SELECT country, iso, latestconfirmed, latestdeaths,
        CASE WHEN latestconfirmed > 0 THEN CAST(latestdeaths AS DOUBLE) / CAST(latestconfirmed AS DOUBLE) END
          AS fatality
 FROM entries"""
+
+
+def nowcast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the display's estimates of past readings would have missed, per place."""
+    return ops.nowcast_backtest(read_table(spark, tables_dir, "cumulative"))
+
+
+def _miss_sql(m: str) -> str:
+    return f"""CASE WHEN d1 <> d2 THEN abs({m}2 + (CAST(date_diff('microsecond', d2, date) AS DOUBLE)
+         / CAST(date_diff('microsecond', d2, d1) AS DOUBLE)) * ({m}1 - {m}2) - {m}) END"""
+
+
+NOWCAST_BACKTEST_SQL = "WITH " + _READINGS_SQL + """,
+before AS (
+  SELECT series, date, confirmed, deaths, row_number() OVER w AS rn,
+         lag(confirmed) OVER w AS confirmed1, lag(confirmed, 2) OVER w AS confirmed2,
+         lag(deaths) OVER w AS deaths1, lag(deaths, 2) OVER w AS deaths2,
+         CAST(CAST(lag(date) OVER w AS DATE) AS TIMESTAMP) AS d1,
+         CAST(CAST(lag(date, 2) OVER w AS DATE) AS TIMESTAMP) AS d2
+  FROM readings WINDOW w AS (PARTITION BY series ORDER BY date, id)),
+missed AS (SELECT series, """ + _miss_sql("confirmed") + " AS c, " + _miss_sql("deaths") + """ AS d FROM before WHERE rn > 2)
+SELECT series, count(c) AS confirmed_estimates, avg(c) AS confirmed_error, count(d) AS deaths_estimates,
+       avg(d) AS deaths_error
+FROM missed GROUP BY series HAVING count(c) + count(d) > 0"""
+
+
+def incidence_ranking(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Places ranked by new confirmed cases per 100,000 people over the last seven days."""
+    return ops.incidence_ranking(read_table(spark, tables_dir, "cumulative"),
+                                 read_table(spark, tables_dir, "population_anchors"), as_of)
+
+
+INCIDENCE_RANKING_SQL = "WITH " + _DAILY_SQL + f""",
+recent AS (
+  SELECT series, CAST(sum(confirmed) AS BIGINT) AS cases FROM daily
+  WHERE rn > 1 AND confirmed IS NOT NULL AND date <= {_AS_OF_SQL} AND date > {_AS_OF_SQL} - INTERVAL 7 DAY
+  GROUP BY series),
+rates AS (
+  SELECT a.country, a.stock2 AS population, r.cases,
+         CAST(100000 * r.cases AS DOUBLE) / CAST(a.stock2 AS DOUBLE) AS per_100k
+  FROM population_anchors a JOIN recent r ON r.series = rtrim(lower(a.country), ' ') WHERE a.stock2 > 0)
+SELECT rank() OVER (ORDER BY per_100k DESC) AS rank, * FROM rates"""
+
+
+def stored_dashboard(spark: SparkSession, store_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Start-up cards from the tables that a lasting store holds, and from nothing else."""
+    store = TableStore(spark, store_dir)
+    countries = store.read("countries")
+    cards = snap_ops.with_total_row(snap_ops.recent_snapshot(store.read("cumulative"), countries, ordered=False))
+    return ops.dashboard_cards(cards, ops.peaks_by_code(store.read("daily"), countries), as_of)
+
+
+def dashboard_after_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Loads what has landed into a store of its own, then opens that store afresh for the start-up cards."""
+    folder = new_work_dir(spark, "dashboard")
+    store = TableStore(spark, folder, base_dir=tables_dir)
+    refresh_store(store, read_table(spark, tables_dir, "country_feed"), read_table(spark, tables_dir, "series_payloads"))
+    take_over(store)
+    return stored_dashboard(spark, folder, as_of)
+
+
+DASHBOARD_AFTER_REFRESH_SQL = "WITH " + _NEW_POINTS_SQL + """,
+all_places AS (
+  SELECT name, slug, code FROM countries UNION ALL
+  (SELECT name, slug, code FROM clean_feed
+   WHERE slug IS NOT NULL AND slug NOT IN (SELECT slug FROM countries WHERE slug IS NOT NULL)
+   QUALIFY row_number() OVER (PARTITION BY slug ORDER BY name ASC NULLS LAST, code ASC NULLS LAST) = 1)),
+all_facts AS (SELECT id, country, confirmed, deaths, date FROM cumulative UNION ALL SELECT * FROM appended),
+""" + _DASHBOARD_SQL.replace("FROM cumulative", "FROM all_facts").replace("JOIN countries", "JOIN all_places").replace(
+    "WHERE d.rn > 1", "WHERE d.rn > 1 AND d.series IN (SELECT rtrim(lower(name), ' ') FROM clean_feed WHERE name IS NOT NULL)") + """
+SELECT * FROM cards"""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tally.operators import ingest as ops
 from tally.operators.lookup import restrict_to_feed
 from tally.operators.series import build_daily
-from tally.sources.store import TableStore, lasting_store, new_work_dir, read_table
+from tally.sources.store import (TableStore, appended, lasting_store, new_work_dir, read_table,
+                                 rewritten)
 from tally.functions.keys import place_key
 from tally.sources.tables import SCHEMAS
 
@@ -136,115 +137,193 @@ def ignored_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_step(store: TableStore, clean_feed: DataFrame, label: str) -> DataFrame:
     """Appends new feed places to ``countries``; returns the rows written."""
-    store.append(ops.sync_countries(clean_feed, store.read("countries")), "countries", label)
+    countries = store.read("countries")
+    if not store.has_batch("countries", label) and not ops.new_entities(clean_feed, countries).isEmpty():
+        store.append(ops.sync_countries(clean_feed, countries), "countries", label)
     return store.read_batch("countries", label)
 
 
-def write_rejects(store: TableStore, classified: DataFrame, label: str) -> None:
-    """Adds rejects not already recorded (by document and position)."""
-    rejects = ops.reject_rows(None, classified)
-    seen = store.read("rejects")
-    cond = (rejects["fetch_id"] == seen["fetch_id"]) & rejects["position"].eqNullSafe(seen["position"])
-    store.append(rejects.join(seen, cond, "left_anti"), "rejects", label)
-
-
-BASE_LABEL = "base"
-
-
 def seen_days(store: TableStore) -> DataFrame:
-    """The store's index of stored (place key, day) pairs, brought up to date.
-
-    The index has one batch per cumulative batch (plus one for the base
-    table), each derived from that batch alone, so a load compares landed
-    points with this small table instead of scanning every stored fact. A
-    cumulative batch without its index batch (a run stopped between the two
-    writes) is indexed here before the index is read."""
-    indexed = set(store.batch_labels("stored_days"))
-    if BASE_LABEL not in indexed and store.has_base("cumulative"):
-        store.append(ops.named_days(store.read_base("cumulative")), "stored_days", BASE_LABEL)
-    for label in store.batch_labels("cumulative"):
-        if label not in indexed:
-            store.append(ops.stored_days(store.read_batch("cumulative", label)), "stored_days", label)
+    """The store's index of stored (place key, day) pairs.
+
+    Each load adds its own pairs to it, so later ones compare landed points with
+    this small table instead of scanning every stored fact. The first use
+    indexes the facts that were there before."""
+    if not store.entry("stored_days")["note"]:
+        days = store.write(ops.named_days(store.read("cumulative")), "stored_days")
+        store.publish({"stored_days": rewritten(days, note="complete")})
     return store.read("stored_days")
 
 
-def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, label: str) -> DataFrame:
-    """Appends unseen days from landed documents to ``cumulative`` and
-    records rejects; returns the rows written.
-
-    The documents are parsed once and the parsed rows staged in the store
-    (``landed_points``); new readings and rejects are both read from there.
-    The new readings are staged too (``new_points``) before ids are assigned,
-    so numbering them never recomputes the comparison with stored days."""
-    store.append(ops.classify_payloads(payloads), "landed_points", label)
-    classified = store.read_batch("landed_points", label)
+def documents_to_load(store: TableStore, clean_feed: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Landed documents of feed places that no load has taken in yet. Those of
+    other places wait until the feed lists them."""
+    codes = ops.feed_places(clean_feed).select("code")
+    return (payloads.join(codes, "code", "left_semi")
+            .join(store.read("loaded_documents").select("fetch_id"), "fetch_id", "left_anti"))
+
+
+def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, label: str,
+                run: int | None = None) -> DataFrame:
+    """Appends unseen days from new landed documents to ``cumulative``; returns
+    the rows written.
+
+    The documents are parsed once and the parsed rows staged; new readings and
+    rejects are both read from there. The new readings are staged too before
+    ids are assigned, so numbering them never repeats the comparison with stored
+    days. Readings, their days, rejects and the index of loaded documents
+    (numbered ``run``, by default one more than the loads before) become visible
+    together: a load that stops and is run again neither skips nor repeats a
+    document."""
+    if store.has_batch("cumulative", label):
+        return store.read_batch("cumulative", label)
+    fresh = documents_to_load(store, clean_feed, payloads)
+    if fresh.select("fetch_id").isEmpty():
+        return store.read_parts("cumulative", [])
+    documents = store.stage(fresh.select("fetch_id").distinct(), "documents")
+    classified = store.stage(ops.classify_payloads(fresh), "landed_points")
     cum = store.read("cumulative")
-    new = ops.new_observations(clean_feed, payloads, cum, classified, seen=seen_days(store))
-    store.append(new, "new_points", label)
-    store.append(ops.assign_ids(store.read_batch("new_points", label), cum), "cumulative", label)
-    store.append(ops.stored_days(store.read_batch("cumulative", label)), "stored_days", label)
-    write_rejects(store, classified, label)
+    new = store.stage(ops.new_observations(clean_feed, payloads, cum, classified, seen=seen_days(store)), "new_points")
+    rejects = ops.reject_rows(None, classified)
+    run = run or store.entry("cumulative")["loads"] + 1
+    index = ops.loaded_documents(documents, new, rejects).withColumn("run", F.lit(run))
+    readings = store.write(ops.assign_ids(new, cum), "cumulative")
+    store.publish({
+        "cumulative": appended(readings, label),
+        "stored_days": appended(store.write(ops.stored_days(new), "stored_days"), label),
+        "rejects": appended(store.write(rejects, "rejects"), label),
+        "loaded_documents": appended(store.write(index, "loaded_documents"), label)})
+    store.drop_staged()
     return store.read_batch("cumulative", label)
 
 
-# Part of the stored layout: a store written with one number must be read and rebuilt with the same.
-DAILY_BUCKETS = 64
+# Buckets of places for tables that a store writes anew. A table keeps its number until it is written in full again.
+PLACE_BUCKETS = 64
 
 
-def daily_bucket(spark: SparkSession, key: F.Column | None = None) -> F.Column:
-    """The bucket of a daily row: a hash of its place key."""
-    return F.pmod(F.xxhash64(place_key("country") if key is None else key), F.lit(DAILY_BUCKETS)).cast("int")
+def place_bucket(buckets: int, key: F.Column | None = None) -> F.Column:
+    """The bucket of a row: a hash of its place key."""
+    return F.pmod(F.xxhash64(place_key("country") if key is None else key), F.lit(buckets)).cast("int")
 
 
-def rebuild_step(store: TableStore, clean_feed: DataFrame, touched: DataFrame | None = None) -> DataFrame:
-    """Replaces ``daily`` with the rows of places in the feed and returns the
-    rows written. Readers see the previous version until this one is
-    complete.
+def _buckets_of(places: DataFrame, buckets: int) -> set[int]:
+    """The buckets that hold places (``_k``): no more numbers than there are buckets."""
+    return {r[0] for r in places.select(place_bucket(buckets, F.col("_k"))).distinct().collect()}
 
-    ``daily`` is stored in buckets of places. Without ``touched`` every bucket
-    is rebuilt. With ``touched`` (rows whose ``country`` names the places
-    that received readings) only the buckets holding those places are rebuilt:
-    their places' series are derived again from ``cumulative`` and the other
-    places of those buckets keep their rows."""
-    spark = store.spark
-    facts = restrict_to_feed(store.read("cumulative"), clean_feed)
-    if touched is None or store.bucket_paths("daily") is None:
-        path = store.replace_buckets(build_daily(facts).withColumn("_bucket", daily_bucket(spark)),
-                                     "daily", "_bucket", full=True)
-        return _written_daily(spark, path)
-    places = touched.select(place_key("country").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    # The touched buckets: at most DAILY_BUCKETS numbers, so they can
-    # come to the driver and select folders to read.
-    wanted = {r[0] for r in places.select(daily_bucket(spark, F.col("_k"))).distinct().collect()}
-    if not wanted:
-        return spark.createDataFrame([], SCHEMAS["daily"])
-    keyed = facts.withColumn("_k", place_key("country"))
-    fresh = build_daily(keyed.join(places, "_k", "left_semi").drop("_k"))
-    fresh = fresh.withColumn("_bucket", daily_bucket(spark))
-    paths = [p for p in store.bucket_paths("daily") if int(p.rsplit("bucket=", 1)[1]) in wanted]
-    old = (spark.read.schema(SCHEMAS["daily"]).parquet(*paths) if paths
-           else spark.createDataFrame([], SCHEMAS["daily"]))
-    old = old.withColumns({"_bucket": daily_bucket(spark), "_k": place_key("country")})
-    kept = old.join(places, "_k", "left_anti").drop("_k")
-    path = store.replace_buckets(kept.unionByName(fresh), "daily", "_bucket", full=False)
-    return _written_daily(spark, path)
+
+def _feed_note(clean_feed: DataFrame) -> str:
+    """Changes when the places of the feed do."""
+    names = clean_feed.select(place_key("name").alias("_k")).where("_k is not null").distinct()
+    return "-".join(map(str, names.agg(F.count("*"), F.bit_xor(F.xxhash64("_k"))).first()))
 
 
-def _written_daily(spark: SparkSession, path: str) -> DataFrame:
-    cols = [c.split(" ")[0] for c in SCHEMAS["daily"].split(", ")]
-    return spark.read.schema(SCHEMAS["daily"]).parquet(path).select(*cols)
+def _daily_change(store: TableStore, clean_feed: DataFrame, facts: DataFrame, touched: DataFrame | None,
+                  loads: int, buckets: int) -> tuple[dict, list[dict]]:
+    """What makes ``daily`` follow ``facts`` after the places in ``touched`` (``_k``) changed, or all of them."""
+    note = [_feed_note(clean_feed), loads]
+    facts = restrict_to_feed(facts, clean_feed)
+    entry = store.entry("daily")
+    if touched is None or not entry["buckets"] or entry["note"][0] != note[0]:
+        parts = store.write(build_daily(facts), "daily", place_bucket(buckets))
+        return {"daily": rewritten(parts, buckets=buckets, note=note)}, parts
+    wanted = _buckets_of(touched, entry["buckets"])
+    if not wanted:
+        return {"daily": rewritten([], [], note=note)}, []
+    fresh = build_daily(facts.join(touched, place_key("country") == F.col("_k"), "left_semi"))
+    old = [p for p in entry["parts"] if p["bucket"] in wanted]
+    kept = store.read_parts("daily", old).join(touched, place_key("country") == F.col("_k"), "left_anti")
+    parts = store.write(kept.unionByName(fresh), "daily", place_bucket(entry["buckets"]))
+    return {"daily": rewritten(parts, old, note=note)}, parts
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    return rows.select(place_key("country").alias("_k")).where("_k is not null").distinct()
+
+
+def _unbuilt_places(store: TableStore) -> DataFrame | None:
+    """Places whose readings came in after ``daily`` was last built; None if they are no longer known."""
+    entry, note = store.entry("cumulative"), store.entry("daily")["note"]
+    if not note:
+        return None
+    later = [p for p in entry["parts"] if p.get("load", 0) > note[1]]
+    return _places(store.read_parts("cumulative", later)) if len(later) == entry["loads"] - note[1] else None
+
+
+def rebuild_step(store: TableStore, clean_feed: DataFrame, full: bool = False,
+                 buckets: int = PLACE_BUCKETS) -> DataFrame:
+    """Brings ``daily`` up to date with the readings of places in the feed and
+    returns the rows written. Readers see the previous rows until then.
+
+    ``daily`` is stored in buckets of places. Only the buckets of places that have
+    gained readings since are rebuilt: their series are derived again and the
+    other places of those buckets keep their rows. All are rebuilt with ``full``,
+    the first time, and when the places of the feed have changed."""
+    touched = None if full else _unbuilt_places(store)
+    change, parts = _daily_change(store, clean_feed, store.read("cumulative"), touched,
+                                  store.entry("cumulative")["loads"], buckets)
+    if parts or store.entry("daily")["note"] != change["daily"](store.entry("daily"))["note"]:
+        store.publish(change)
+    return store.read_parts("daily", parts)
+
+
+def merge_step(store: TableStore, corrections: DataFrame | None = None,
+               clean_feed: DataFrame | None = None, buckets: int = PLACE_BUCKETS) -> None:
+    """Merges the appended loads of ``cumulative`` into buckets of places and corrects readings on the way.
+
+    ``corrections`` has ``id, country, confirmed, deaths`` of stored readings. Only
+    their buckets are rewritten, besides what no bucket holds yet. ``daily`` follows
+    in the same step, so that no reader sees one without the other."""
+    entry = store.entry("cumulative")
+    buckets = entry["buckets"] or buckets
+    touched = _places(corrections) if corrections is not None else None
+    wanted = _buckets_of(touched, buckets) if touched is not None else set()
+    old = [p for p in entry["parts"] if "bucket" not in p or p["bucket"] in wanted]
+    rows = store.read_parts("cumulative", old, entry["base"])
+    if corrections is not None:
+        new = corrections.select("id", F.struct("confirmed", "deaths").alias("_new"))
+        rows = rows.join(new, "id", "left").withColumns(
+            {c: F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")) for c in ("confirmed", "deaths")})
+    parts = store.write(rows, "cumulative", place_bucket(buckets))
+    changes = {"cumulative": rewritten(parts, old, base=False, buckets=buckets)}
+    if touched is not None:
+        waiting = _unbuilt_places(store)
+        facts = store.read_parts("cumulative", [p for p in entry["parts"] if p not in old] + parts)
+        touched = None if waiting is None else touched.unionByName(waiting).distinct()
+        changes |= _daily_change(store, clean_feed, facts, touched, entry["loads"], buckets)[0]
+        changes["revisions"] = appended(store.write(corrections, "revisions"), uuid.uuid4().hex[:12])
+    store.publish(changes)
+
+
+def take_over(store: TableStore) -> None:
+    """Copies the rows that still lie in the base folder, so that the store needs no other folder."""
+    if store.has_base("countries"):
+        store.replace(store.read("countries"), "countries")
+    if store.has_base("cumulative"):
+        merge_step(store)
+
+
+def revise_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Corrects stored readings whose counts the feed has since revised; returns
+    them with their old and new counts. A second run finds nothing to correct."""
+    found = store.stage(ops.revisions(clean_feed, payloads, store.read("cumulative")), "revisions")
+    if found.isEmpty():
+        store.drop_staged()
+        return store.read_parts("revisions", [])
+    merge_step(store, found, clean_feed)
+    store.drop_staged()
+    return store.read_parts("revisions", store.entry("revisions")["parts"][-1:])
 
 
 def refresh_store(store: TableStore, feed: DataFrame, payloads: DataFrame,
-                  label: str | None = None) -> DataFrame:
-    """The whole load on ``store``: sync places, append unseen days, rebuild
-    ``daily``; returns the report of rows written. Running it again on the
-    same inputs adds nothing."""
+                  label: str | None = None, run: int | None = None) -> DataFrame:
+    """The whole load on ``store``: sync places, append unseen days, bring
+    ``daily`` up to date; returns the report of rows written. Running it again on
+    the same inputs parses no document and adds nothing."""
     label = label or uuid.uuid4().hex[:12]
     current = ops.current_fetch(feed)
     clean = ops.clean_entities(current)
     added_places = sync_step(store, clean, label)
-    added_rows = ingest_step(store, clean, payloads, label)
+    added_rows = ingest_step(store, clean, payloads, label, run)
     rebuild_step(store, clean)
     return ops.ingest_report(current, added_places, added_rows)
 
@@ -267,7 +346,7 @@ def ingest_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rebuild_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds ``daily`` for feed places in a store over ``tables_dir``."""
-    return rebuild_step(_store(spark, tables_dir, "rebuild"), current_clean_feed(spark, tables_dir))
+    return rebuild_step(_store(spark, tables_dir, "rebuild"), current_clean_feed(spark, tables_dir), full=True)
 
 
 def refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,6 +355,49 @@ def refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                          read_table(spark, tables_dir, "series_payloads"))
 
 
+def apply_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrects stored readings that the feed has revised, in a store over ``tables_dir``; returns them."""
+    return revise_step(_store(spark, tables_dir, "revise"), current_clean_feed(spark, tables_dir),
+                       read_table(spark, tables_dir, "series_payloads"))
+
+
+def active_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily confirmed, recovered and active cases per place code, from the landed documents."""
+    return ops.active_cases(read_table(spark, tables_dir, "series_payloads"))
+
+
+def repair_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges places stored more than once, in a store over ``tables_dir``; returns the whole dimension."""
+    store = _store(spark, tables_dir, "repair")
+    places = store.read("countries")
+    if not places.groupBy(place_key("name").alias("_k")).count().where("_k is not null and count > 1").isEmpty():
+        store.replace(ops.repaired_countries(places), "countries")
+    return store.read("countries")
+
+
+def daily_by_bucket(spark: SparkSession, tables_dir: str, buckets: int = PLACE_BUCKETS) -> DataFrame:
+    """``daily`` by place bucket, after a full build and a load that rebuilt only the places it added to."""
+    store, clean = TableStore(spark, new_work_dir(spark, "buckets"), base_dir=tables_dir), current_clean_feed(spark, tables_dir)
+    rebuild_step(store, clean, buckets=buckets)
+    ingest_step(store, clean, read_table(spark, tables_dir, "series_payloads"), uuid.uuid4().hex[:12])
+    rebuild_step(store, clean)
+    return store.read_buckets("daily").select("bucket", "country", "confirmed", "deaths", "confirmed7dave",
+                                              "deaths7dave", "date")
+
+
+FIRST_CUT = "2023-03-10 00:00:00"
+
+
+def refresh_new_documents(spark: SparkSession, tables_dir: str, cut: str = FIRST_CUT) -> DataFrame:
+    """Loads the documents fetched before ``cut``, then those that came later; returns the index of loaded documents."""
+    store = TableStore(spark, new_work_dir(spark, "refresh-new"), base_dir=tables_dir)
+    landed = read_table(spark, tables_dir, "series_payloads")
+    early = landed.where(F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz"))
+    for run, documents in enumerate([early, landed], 1):
+        refresh_store(store, _feed(spark, tables_dir), documents, run=run)
+    return store.read("loaded_documents")
+
+
 def stored_after_refresh(store: TableStore) -> DataFrame:
     """Cumulative readings of a store, without ids."""
     return store.read("cumulative").select("country", "confirmed", "deaths", "date")
@@ -386,3 +508,47 @@ SELECT 'places_fetched' AS metric, CAST(NULL AS VARCHAR) AS country, count(*) AS
 UNION ALL SELECT 'places_added', NULL, count(*) FROM new_places
 UNION ALL SELECT 'rows_added_total', NULL, count(*) FROM appended
 UNION ALL SELECT 'rows_added', country, count(*) FROM appended GROUP BY country"""
+
+APPLY_REVISIONS_SQL = "WITH " + _NEW_POINTS_SQL + """,
+newest AS (
+  SELECT v.k, v.day, v.confirmed, v.deaths
+  FROM valid v JOIN (SELECT fetch_id, max(fetched_at) AS fetched_at FROM series_payloads GROUP BY fetch_id) p USING (fetch_id)
+  WHERE v.k IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY v.k, v.day ORDER BY p.fetched_at DESC, v.fetch_id DESC, v.position) = 1),
+first_stored AS (
+  SELECT *, rtrim(lower(country), ' ') AS k, CAST(date AS DATE) AS day FROM cumulative
+  WHERE date IS NOT NULL AND country IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY rtrim(lower(country), ' '), CAST(date AS DATE) ORDER BY date, id) = 1)
+SELECT s.id, s.country, s.date, s.confirmed AS old_confirmed, s.deaths AS old_deaths, n.confirmed, n.deaths
+FROM newest n JOIN first_stored s ON s.k = n.k AND s.day = n.day
+WHERE s.confirmed IS DISTINCT FROM n.confirmed OR s.deaths IS DISTINCT FROM n.deaths"""
+
+REFRESH_NEW_DOCUMENTS_SQL = "WITH " + _NEW_POINTS_SQL + f""",
+cut AS (SELECT fetch_id, min(fetched_at) < TIMESTAMP '{FIRST_CUT}' AS early FROM series_payloads GROUP BY fetch_id),
+in_two AS (
+  SELECT u.fetch_id FROM unseen u JOIN cut USING (fetch_id)
+  QUALIFY row_number() OVER (PARTITION BY u.k, u.day ORDER BY NOT early, u.fetch_id, u.position) = 1)
+SELECT d.fetch_id, CASE WHEN early THEN 1 ELSE 2 END AS run,
+       (SELECT count(*) FROM in_two i WHERE i.fetch_id = d.fetch_id) AS added,
+       (SELECT count(*) FROM rejects r WHERE r.fetch_id = d.fetch_id) AS rejected
+FROM docs d JOIN cut USING (fetch_id) WHERE d.code IN (SELECT code FROM feed_places)"""
+
+
+ACTIVE_CASES_SQL = "WITH " + _POINTS_SQL.replace(
+    "json_extract_string(e, '$.Deaths') AS deaths_text FROM",
+    "json_extract_string(e, '$.Deaths') AS deaths_text, json_extract_string(e, '$.Recovered') AS recovered_text FROM").replace(
+    "  SELECT fetch_id, code, position,\n         CASE WHEN regexp_full_match(substr(date_text",
+    "  SELECT fetch_id, code, position, recovered_text,\n         CASE WHEN regexp_full_match(substr(date_text") + """,
+newest AS (
+  SELECT c.*, CASE WHEN regexp_full_match(recovered_text, '-?[0-9]+') THEN TRY_CAST(recovered_text AS BIGINT) END AS recovered
+  FROM checked c JOIN (SELECT fetch_id, max(fetched_at) AS fetched_at FROM series_payloads GROUP BY fetch_id) p USING (fetch_id)
+  WHERE reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY code, day ORDER BY p.fetched_at DESC, fetch_id DESC, position) = 1)
+SELECT code, day, confirmed, deaths, recovered, confirmed - recovered AS active FROM newest"""
+
+REPAIR_COUNTRIES_SQL = """
+SELECT min(id) AS id, arg_min(name, id) AS name, arg_min(slug, id) FILTER (slug IS NOT NULL) AS slug,
+       arg_min(code, id) FILTER (code IS NOT NULL) AS code,
+       arg_min(lat, id) FILTER (lat IS NOT NULL AND lon IS NOT NULL) AS lat,
+       arg_min(lon, id) FILTER (lat IS NOT NULL AND lon IS NOT NULL) AS lon
+FROM countries GROUP BY rtrim(lower(name), ' '), CASE WHEN name IS NULL THEN id END"""

@@ -1,36 +1,31 @@
 """A writable store layered over a read-only folder of stored tables.
 
-Loads append rows and replace derived tables; plain Parquet has no
-transactions, so each write goes to its own folder and becomes visible only
-once Spark's job commit has left a ``_SUCCESS`` marker in it:
-
-* ``<root>/<table>/batch=<label>@<attempt>/``  appended rows (countries,
-  cumulative, rejects, staging). Labels are chosen by the caller; every write
-  attempt gets its own folder, a label with a complete attempt is not written
-  again (a replayed step is a no-op), and readers take one complete attempt
-  per label. Nothing is ever overwritten or deleted.
-* ``<root>/<table>/version=<n>/``    full replacements. Readers take the
-  newest complete version, so they never see a half-written table.
-* ``<root>/<table>/version=<n>[-full]/bucket=<b>/``  bucketed replacements
-  (daily): a ``-full`` version holds every bucket; a later partial version
-  replaces only the buckets it holds. Readers take, per bucket, the newest
-  complete version at or after the newest complete full one.
-
-A table's rows are its base Parquet file (if the base folder has one) plus the
-complete batches, or the newest complete version when one exists. Folders of
-failed writes are ignored by readers and left for the operator to inspect.
+Plain Parquet has no transactions, so every write goes to a new folder, and a
+small state file lists the folders that make up each table. A change becomes
+visible when the next state file appears, for all the tables it concerns at once:
+readers see all of a load or correction or nothing of it, and a reader that has
+begun goes on with the folders it knows. Folders of failed writes are never
+listed. One job at a time may write to a store.
+
+A table consists of its stored file in the base folder, until something replaces
+it, and of *parts*. A part is a load's appended rows (with the load's label) or
+one bucket of places, so that a change to some places rewrites only their
+buckets. The state keeps how many buckets a table was written with.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tally.sources.tables import SCHEMAS, table_path
 
-SUCCESS = "_SUCCESS"
+STATES = "_states"
+# Labels of this many past loads are remembered, so that a repeated one adds nothing.
+KEPT_LABELS = 200
 # Session setting: a lasting folder for what loads write. It belongs to one folder of stored tables.
 CONF_STORE = "tally.store.dir"
 
@@ -55,23 +50,42 @@ class _FS:
     """Minimal Hadoop FileSystem access, so the store works on any cluster
     file system (HDFS, object stores, local)."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(self._conf)
 
-    def _p(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
+    def _at(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self._conf), p
 
     def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._p(path)))
-
-    def children(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._p(path))
-                      if s.isDirectory())
+        fs, p = self._at(path)
+        return bool(fs.exists(p))
+
+    def names(self, path: str) -> list[str]:
+        fs, p = self._at(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+    def read(self, path: str) -> str:
+        fs, p = self._at(path)
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create(self, path: str, text: str) -> None:
+        """Writes a new file that appears whole or not at all."""
+        fs, draft = self._at(f"{path}.{uuid.uuid4().hex[:8]}.draft")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if self.exists(path) or not fs.rename(draft, self._at(path)[1]):
+            raise RuntimeError(f"{path} exists: another job writes to this store")
+
+    def delete(self, path: str) -> None:
+        fs, p = self._at(path)
+        fs.delete(p, True)
 
 
 class TableStore:
@@ -81,135 +95,131 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
-        self._fs = _FS(spark, self.root)
-
-    # -- paths -----------------------------------------------------------
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _complete(self, path: str) -> bool:
-        return self._fs.exists(f"{path}/{SUCCESS}")
+        self._fs = _FS(spark)
+        self._staged: list[str] = []
+
+    # -- state -----------------------------------------------------------
+    def _state(self) -> tuple[int, dict]:
+        """Number and content of the newest state: an entry for each table that was written."""
+        states = [n for n in self._fs.names(f"{self.root}/{STATES}") if n.endswith(".json")]
+        if not states:
+            return 0, {}
+        return int(states[-1].split(".")[0]), json.loads(self._fs.read(f"{self.root}/{STATES}/{states[-1]}"))
+
+    def entry(self, name: str) -> dict:
+        """What the state says of a table: ``base`` (whether the stored file counts), ``parts``, ``labels`` and
+        ``loads`` (of appended loads), ``buckets``, and ``note``, what the last writer of it noted."""
+        return {"base": True, "parts": [], "labels": [], "loads": 0, "buckets": None, "note": None} | \
+            self._state()[1].get(name, {})
+
+    def publish(self, changes: dict[str, Callable[[dict], dict]]) -> None:
+        """Makes changes to several tables visible at once. Each function gets a table's entry and returns the new one."""
+        number, state = self._state()
+        for name, change in changes.items():
+            state[name] = change(self.entry(name))
+        self._fs.create(f"{self.root}/{STATES}/{number + 1:012d}.json", json.dumps(state))
 
+    # -- reads -----------------------------------------------------------
     def _base(self, name: str) -> str | None:
-        if self.base_dir is None:
-            return None
-        p = table_path(self.base_dir, name)
-        return p if self._fs.exists(p) else None
-
-    def _complete_batches(self, name: str) -> dict[str, str]:
-        """Label -> folder of its first complete attempt."""
-        d = self._table_dir(name)
-        out: dict[str, str] = {}
-        for c in self._fs.children(d):
-            if c.startswith("batch=") and self._complete(f"{d}/{c}"):
-                label = c[len("batch="):].rsplit("@", 1)[0]
-                out.setdefault(label, f"{d}/{c}")
-        return out
-
-    def batches(self, name: str) -> list[str]:
-        return [p for _, p in sorted(self._complete_batches(name).items())]
-
-    def batch_labels(self, name: str) -> list[str]:
-        """Labels of the complete batches of ``name``."""
-        return sorted(self._complete_batches(name))
+        path = table_path(self.base_dir, name) if self.base_dir else None
+        return path if path and self._fs.exists(path) else None
 
     def has_base(self, name: str) -> bool:
-        return self._base(name) is not None
+        return self.entry(name)["base"] and self._base(name) is not None
+
+    def read_parts(self, name: str, parts: Iterable[dict], base: bool = False) -> DataFrame:
+        """The rows of some parts of a table, and of its stored file with ``base``."""
+        paths = [p for p in [self._base(name) if base else None] if p] + [f"{self.root}/{p['path']}" for p in parts]
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
     def read_base(self, name: str) -> DataFrame:
-        base = self._base(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(base) if base else self._empty(name)
+        return self.read_parts(name, [], base=True)
 
-    def has_batch(self, name: str, label: str) -> bool:
-        return label in self._complete_batches(name)
-
-    def _versions(self, name: str) -> list[int]:
-        d = self._table_dir(name)
-        return sorted(int(c.split("=", 1)[1].split("-")[0]) for c in self._fs.children(d)
-                      if c.startswith("version="))
-
-    def _version_dirs(self, name: str) -> list[tuple[int, bool, str]]:
-        """Complete versions as (number, is_full, path), newest first."""
-        d = self._table_dir(name)
-        out = []
-        for c in self._fs.children(d):
-            if c.startswith("version=") and self._complete(f"{d}/{c}"):
-                tag = c.split("=", 1)[1]
-                out.append((int(tag.split("-")[0]), tag.endswith("-full"), f"{d}/{c}"))
-        return sorted(out, reverse=True)
-
-    def bucket_paths(self, name: str) -> list[str] | None:
-        """Per bucket, the folder of its newest complete version; None when
-        the table has no complete full version."""
-        versions = self._version_dirs(name)
-        fulls = [v for v, full, _ in versions if full]
-        if not fulls:
-            return None
-        chosen: dict[str, str] = {}
-        for v, _, path in versions:
-            if v < fulls[0]:
-                break
-            for b in self._fs.children(path):
-                if b.startswith("bucket="):
-                    chosen.setdefault(b, f"{path}/{b}")
-        return [chosen[b] for b in sorted(chosen)]
+    def read(self, name: str) -> DataFrame:
+        entry = self.entry(name)
+        return self.read_parts(name, entry["parts"], entry["base"])
+
+    def read_buckets(self, name: str) -> DataFrame:
+        """A table written by buckets, with the number of each row's ``bucket``."""
+        folders: dict[str, list[str]] = {}
+        for part in self.entry(name)["parts"]:
+            folders.setdefault(part["path"].rsplit("/", 1)[0], []).append(f"{self.root}/{part['path']}")
+        out = self.spark.createDataFrame([], SCHEMAS[name] + ", bucket int")
+        for folder, paths in folders.items():
+            out = out.unionByName(self.spark.read.schema(SCHEMAS[name] + ", bucket int")
+                                  .option("basePath", f"{self.root}/{folder}").parquet(*paths))
+        return out
 
-    # -- reads -----------------------------------------------------------
-    def _empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], SCHEMAS[name])
+    def batches(self, name: str) -> list[str]:
+        """Folders of the loads that were appended and not merged since."""
+        return [f"{self.root}/{p['path']}" for p in self.entry(name)["parts"] if "label" in p]
 
-    def read(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        d = self._table_dir(name)
-        buckets = self.bucket_paths(name)
-        if buckets is not None:
-            return self.spark.read.schema(schema).parquet(*buckets) if buckets else self._empty(name)
-        complete = [path for _, full, path in self._version_dirs(name) if not full]
-        if complete:
-            return self.spark.read.schema(schema).parquet(complete[0])
-        paths = [p for p in [self._base(name)] if p] + self.batches(name)
-        if not paths:
-            return self._empty(name)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def has_batch(self, name: str, label: str) -> bool:
+        return label in self.entry(name)["labels"]
 
     def read_batch(self, name: str, label: str) -> DataFrame:
-        """The rows of one appended batch."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._complete_batches(name)[label])
+        """The rows of one appended load."""
+        return self.read_parts(name, [p for p in self.entry(name)["parts"] if p.get("label") == label])
 
     # -- writes ----------------------------------------------------------
+    def write(self, df: DataFrame, name: str, bucket: Column | None = None) -> list[dict]:
+        """Writes rows as parts that no reader sees until they are published.
+
+        With ``bucket``, an expression over the rows, there is a part for each bucket."""
+        path = f"{name}/{uuid.uuid4().hex[:16]}"
+        columns = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
+        if bucket is None:
+            df.select(*columns).write.mode("errorifexists").parquet(f"{self.root}/{path}")
+            return [{"path": path}]
+        # Few files per bucket, while several tasks share a large one.
+        (df.select(*columns, bucket.alias("bucket")).hint("rebalance", "bucket").write.mode("errorifexists")
+         .partitionBy("bucket").parquet(f"{self.root}/{path}"))
+        return [{"path": f"{path}/{b}", "bucket": int(b.removeprefix("bucket="))}
+                for b in self._fs.names(f"{self.root}/{path}") if b.startswith("bucket=")]
+
     def append(self, df: DataFrame, name: str, label: str) -> bool:
-        """Writes ``df`` as batch ``label``. Returns False, writing nothing,
-        when that batch is already complete."""
+        """Adds ``df`` as load ``label``. Returns False, writing nothing, when
+        that load is there already."""
         if self.has_batch(name, label):
             return False
-        path = f"{self._table_dir(name)}/batch={label}@{uuid.uuid4().hex[:8]}"
-        cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
-        df.select(*cols).write.mode("errorifexists").parquet(path)
+        self.publish({name: appended(self.write(df, name), label)})
         return True
 
-    def replace(self, df: DataFrame, name: str) -> str:
-        """Writes ``df`` as the next version of ``name``; it becomes visible
-        only when complete."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self._table_dir(name)}/version={nxt:08d}"
-        cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
-        df.select(*cols).write.mode("errorifexists").parquet(path)
-        return path
-
-    def replace_buckets(self, df: DataFrame, name: str, bucket: str, full: bool) -> str:
-        """Writes ``df`` partitioned by its ``bucket`` column as the next
-        version of ``name``. A full version replaces the whole table; a partial
-        one replaces exactly the buckets present in ``df`` (each must hold all
-        of its bucket's rows)."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self._table_dir(name)}/version={nxt:08d}{'-full' if full else ''}"
-        cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
-        # Few files per bucket, while several tasks share a large one.
-        (df.select(*cols, F.col(bucket).alias("bucket")).hint("rebalance", "bucket").write.mode("errorifexists")
-         .partitionBy("bucket").parquet(path))
-        return path
+    def replace(self, df: DataFrame, name: str) -> None:
+        """Makes ``df`` the whole content of ``name``."""
+        self.publish({name: rewritten(self.write(df, name))})
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Rows written for the steps of one job, which no table keeps."""
+        path = f"{self.root}/_staged/{name}-{uuid.uuid4().hex[:16]}"
+        df.write.mode("errorifexists").parquet(path)
+        self._staged.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_staged(self) -> None:
+        """Deletes what :meth:`stage` has written through this object."""
+        while self._staged:
+            self._fs.delete(self._staged.pop())
+
+
+def appended(parts: list[dict], label: str) -> Callable[[dict], dict]:
+    """A table with the parts of one more load."""
+    def change(entry: dict) -> dict:
+        number = entry["loads"] + 1
+        return entry | {"parts": entry["parts"] + [p | {"label": label, "load": number} for p in parts],
+                        "labels": (entry["labels"] + [label])[-KEPT_LABELS:], "loads": number}
+    return change
+
+
+def rewritten(parts: list[dict], replaced: list[dict] | None = None, **changes) -> Callable[[dict], dict]:
+    """A table with ``parts`` in place of those ``replaced``, or of all its rows; ``changes`` sets other items."""
+    def change(entry: dict) -> dict:
+        gone = None if replaced is None else {p["path"] for p in replaced}
+        kept = [] if gone is None else [p for p in entry["parts"] if p["path"] not in gone]
+        return entry | {"base": entry["base"] and gone is not None, "parts": kept + parts} | changes
+    return change
 
 
 def lasting_store(spark: SparkSession, tables_dir: str) -> TableStore | None:
@@ -230,4 +240,4 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stored_daily(spark: SparkSession, tables_dir: str) -> DataFrame | None:
     """``daily`` as the last load left it in the lasting store; None without one."""
     store = lasting_store(spark, tables_dir)
-    return store.read("daily") if store is not None and store.bucket_paths("daily") is not None else None
+    return store.read("daily") if store is not None and store.entry("daily")["buckets"] else None

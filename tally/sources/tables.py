@@ -21,12 +21,10 @@ SCHEMAS: dict[str, str] = {
     "watchlist": "position int, code string",
     "ticks": "tick_id bigint, as_of timestamp_ntz",
     "rejects": "fetch_id bigint, code string, position int, reason string",
-    "landed_points": ("fetch_id bigint, code string, position int, date_text string, confirmed_text string, "
-                      "deaths_text string, date timestamp_ntz, day date, confirmed bigint, deaths bigint, "
-                      "reason string"),
     "stored_days": "_k string, day date",
-    "new_points": ("fetch_id bigint, position int, country string, confirmed bigint, deaths bigint, "
-                   "date timestamp_ntz, day date"),
+    "loaded_documents": "fetch_id bigint, run int, added bigint, rejected bigint",
+    "revisions": ("id bigint, country string, date timestamp_ntz, old_confirmed bigint, old_deaths bigint, "
+                  "confirmed bigint, deaths bigint"),
 }
 
 

@@ -33,3 +33,15 @@ def test_a_final_line_break_is_part_of_the_text(spark):
 def test_stored_days_without_a_name_hide_nothing(spark):
     facts = spark.createDataFrame([(1, None, 1, 0, D(2020, 1, 1)), (2, "A ", 1, 0, D(2020, 1, 1))], FACTS)
     assert [r._k for r in ingest.named_days(facts).collect()] == ["a"]
+
+
+def test_text_that_holds_a_point_is_not_a_point(spark):
+    """Made-up documents whose elements are text, some of it with escapes, beside real points."""
+    point = '{"Date":"2020-01-01T00:00:00Z","Confirmed":1,"Deaths":0,"City":"a, \\"{b"}'
+    text = point.replace("\\", "").replace('"a, "{b"', '""').replace('"', '\\"')
+    bodies = [f'["{text}", {point}]', f'[{point},"  {text}"]', f'["\\u007b{text[1:]}"]', f'["\\n{text}", 3, [], null]']
+    landed = spark.createDataFrame([(i, "AA", 200, b) for i, b in enumerate(bodies)],
+                                   "fetch_id long, code string, status int, body string")
+    found = {(r.fetch_id, r.position): r.reason for r in ingest.classify_payloads(landed).collect()}
+    assert found == {(0, 0): "bad_date", (0, 1): None, (1, 0): None, (1, 1): "bad_date", (2, 0): "bad_date",
+                     **{(3, i): "bad_date" for i in range(4)}}

@@ -54,7 +54,7 @@ class Stopped(Exception):
 
 
 def test_load_stopped_after_any_write_can_be_run_again(spark, small_tables, monkeypatch):
-    """Whichever write a load stops after, running it again leaves the same tables."""
+    """Whichever write or publication a load stops after, running it again leaves the same tables."""
     columns = {"countries": ["name", "slug", "code"], "cumulative": ["country", "date", "confirmed", "deaths"],
                "daily": ["country", "date", "confirmed", "deaths", "confirmed7dave"], "rejects": ["fetch_id", "reason"]}
 
@@ -65,31 +65,64 @@ def test_load_stopped_after_any_write_can_be_run_again(spark, small_tables, monk
 
     ingest.refresh(spark, small_tables)
     expected = stored()
-    writes = {name: getattr(TableStore, name) for name in ("append", "replace_buckets")}
-    done = stops = 0
-
-    def stopping(write):
-        def run(*args, **kwargs):
-            nonlocal done
-            result = write(*args, **kwargs)
-            done += 1
-            if done == stops:
+    publish = TableStore.publish
+    steps = stops = 0
+
+    def stopping(store, changes):
+        """Stops with everything written and nothing visible, or right after it became visible."""
+        nonlocal steps
+        for action in (lambda: None, lambda: publish(store, changes)):
+            action()
+            steps += 1
+            if steps == stops:
                 raise Stopped
-            return result
-        return run
 
     finished = False
     while not finished:
         spark.conf.set(CONF_STORE, new_work_dir(spark, "test-stopped"))
-        done, stops = 0, stops + 1
+        steps, stops = 0, stops + 1
         with monkeypatch.context() as patch:
-            for name, write in writes.items():
-                patch.setattr(TableStore, name, stopping(write))
+            patch.setattr(TableStore, "publish", stopping)
             try:
                 ingest.refresh(spark, small_tables)
                 finished = True
             except Stopped:
                 pass
         ingest.refresh(spark, small_tables)
-        assert stored() == expected, f"stopped after write {stops}"
+        assert stored() == expected, f"stopped at step {stops}"
     assert stops > 5
+
+
+def test_a_second_load_parses_nothing_and_leaves_the_store_as_it_is(spark, small_tables, monkeypatch):
+    ingest.refresh(spark, small_tables)
+    store = TableStore(spark, spark.conf.get(CONF_STORE), small_tables)
+    before = store._state()
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest.ops, "classify_payloads", lambda *_: pytest.fail("parsed a document again"))
+        ingest.refresh(spark, small_tables)
+    assert store._state() == before
+    assert [tuple(r) for r in store.read("loaded_documents").orderBy("fetch_id").collect()] == [(1, 1, 1, 0), (2, 1, 3, 0)]
+
+
+def test_revised_counts_are_corrected_once(spark, small_tables):
+    """The fetched history gives 99 for A's first day, where 10 is stored."""
+    ingest.refresh(spark, small_tables)
+    day = dt.datetime(2021, 5, 1)
+    assert [tuple(r) for r in ingest.apply_revisions(spark, small_tables).collect()] == [(1, "A", day, 10, 0, 99, 0)]
+    stored = read_table(spark, small_tables, "cumulative").orderBy("country", "date").collect()
+    assert [(r.country, r.confirmed) for r in stored] == [("A", 99), ("A", 14), ("B", 1), ("B", 2), ("B", 4)]
+    assert sorted((r.country, r.confirmed) for r in read_table(spark, small_tables, "daily").collect()) == [
+        ("A", -85), ("B", 1), ("B", 2)]
+    store = TableStore(spark, spark.conf.get(CONF_STORE), small_tables)
+    before = store._state()
+    assert ingest.apply_revisions(spark, small_tables).collect() == [] and store._state() == before
+
+
+def test_buckets_may_change_between_builds(spark, small_tables):
+    whole = sorted(map(tuple, ingest.rebuild_daily(spark, small_tables).drop("reading_id").collect()))
+    spark.conf.unset(CONF_STORE)
+    for buckets in (1, 3, 200):
+        rows = ingest.daily_by_bucket(spark, small_tables, buckets).collect()
+        assert sorted((r.country, r.confirmed) for r in rows) == [("A", 4), ("B", 1), ("B", 2)]
+        assert len({(r.country, r.bucket) for r in rows}) == 2
+    assert whole == []  # one stored reading gives no increment yet
