@@ -288,5 +288,6 @@ all_places AS (
    QUALIFY row_number() OVER (PARTITION BY slug ORDER BY name ASC NULLS LAST, code ASC NULLS LAST) = 1)),
 all_facts AS (SELECT id, country, confirmed, deaths, date FROM cumulative UNION ALL SELECT * FROM appended),
 """ + _DASHBOARD_SQL.replace("FROM cumulative", "FROM all_facts").replace("JOIN countries", "JOIN all_places").replace(
+    "FROM countries", "FROM all_places").replace(
     "WHERE d.rn > 1", "WHERE d.rn > 1 AND d.series IN (SELECT rtrim(lower(name), ' ') FROM clean_feed WHERE name IS NOT NULL)") + """
 SELECT * FROM cards"""

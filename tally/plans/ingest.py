@@ -10,6 +10,7 @@ recomputed from tables it has since changed.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tally.operators import ingest as ops
 from tally.operators.lookup import restrict_to_feed
 from tally.operators.series import build_daily
+from tally.sources import feeds
 from tally.sources.store import (TableStore, appended, lasting_store, new_work_dir, read_table,
                                  rewritten)
 from tally.functions.keys import place_key
@@ -197,6 +199,9 @@ def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, l
     return store.read_batch("cumulative", label)
 
 
+# Loads that a stream leaves before they are merged, and parts that a bucket may have before they become one.
+MERGE_LOADS = 16
+BUCKET_PARTS = 4
 # Buckets of places for tables that a store writes anew. A table keeps its number until it is written in full again.
 PLACE_BUCKETS = 64
 
@@ -271,13 +276,15 @@ def merge_step(store: TableStore, corrections: DataFrame | None = None,
     """Merges the appended loads of ``cumulative`` into buckets of places and corrects readings on the way.
 
     ``corrections`` has ``id, country, confirmed, deaths`` of stored readings. Only
-    their buckets are rewritten, besides what no bucket holds yet. ``daily`` follows
+    their buckets and those with many parts are rewritten, besides what no bucket holds yet. ``daily`` follows
     in the same step, so that no reader sees one without the other."""
     entry = store.entry("cumulative")
     buckets = entry["buckets"] or buckets
     touched = _places(corrections) if corrections is not None else None
     wanted = _buckets_of(touched, buckets) if touched is not None else set()
-    old = [p for p in entry["parts"] if "bucket" not in p or p["bucket"] in wanted]
+    parts_of = Counter(p.get("bucket") for p in entry["parts"])
+    old = [p for p in entry["parts"]
+           if "bucket" not in p or p["bucket"] in wanted or parts_of[p["bucket"]] >= BUCKET_PARTS]
     rows = store.read_parts("cumulative", old, entry["base"])
     if corrections is not None:
         new = corrections.select("id", F.struct("confirmed", "deaths").alias("_new"))
@@ -328,6 +335,26 @@ def refresh_store(store: TableStore, feed: DataFrame, payloads: DataFrame,
     return ops.ingest_report(current, added_places, added_rows)
 
 
+def fetch_and_refresh(store: TableStore, places_url: str, series_url: str, label: str | None = None) -> DataFrame:
+    """The whole run against a web service: fetches the list of places and each
+    place's history, lands the answers in ``store`` and loads them; returns the report.
+
+    ``series_url`` holds ``{code}`` where a place's code goes. A failed request
+    becomes a rejected document. A run that stopped and is repeated under its
+    ``label`` requests nothing again that has landed."""
+    def next_id(table: str) -> int:
+        return (store.read(table).agg(F.max("fetch_id")).first()[0] or 0) + 1
+
+    label = label or uuid.uuid4().hex[:12]
+    if not store.has_batch("country_feed", label):
+        store.append(feeds.fetch_entity_feed(store.spark, places_url, next_id("country_feed")), "country_feed", label)
+    listed = store.read_batch("country_feed", label)
+    if not store.has_batch("series_payloads", label):
+        fetched = feeds.fetch_series_feed(ops.clean_entities(listed), series_url)
+        store.append(feeds.as_landed(fetched, next_id("series_payloads")), "series_payloads", label)
+    return refresh_store(store, listed, store.read_batch("series_payloads", label), label)
+
+
 def _store(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
     """The session's lasting store or, without one, a new one for this run."""
     return lasting_store(spark, tables_dir) or TableStore(spark, new_work_dir(spark, label), base_dir=tables_dir)

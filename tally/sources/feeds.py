@@ -19,9 +19,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tally.operators.ingest import ENTITY_SCHEMA
 from tally.operators.sequence import with_row_position
 
 FETCH_SCHEMA = "country string, code string, fetched_at timestamp_ntz, status int, body string, error string"
@@ -66,9 +68,24 @@ def fetch_series_feed(entities: DataFrame, url_template: str, partitions: int |
     return todo.repartition(n, "code").mapInPandas(fetch_batches(url_template, timeout), FETCH_SCHEMA)
 
 
+def fetch_entity_feed(spark: SparkSession, url: str, fetch_id: int = 1, timeout: float = 30.0) -> DataFrame:
+    """The service's list of places in the layout of ``country_feed``, one row per listed element.
+
+    Raises an error if the answer is not a list: without it there is nothing to load."""
+    one = spark.createDataFrame([("list", "list")], "country string, code string")
+    answer = one.mapInPandas(fetch_batches(url, timeout), FETCH_SCHEMA).checkpoint()  # requested once
+    listed = answer.withColumn("places", F.from_json("body", T.ArrayType(ENTITY_SCHEMA)))
+    failed = listed.where("places is null").select("status", "error").first()
+    if failed:
+        raise RuntimeError(f"{url} gave no list of places (status {failed.status}, {failed.error})")
+    return listed.select("fetched_at", F.explode("places").alias("p")).select(
+        F.lit(fetch_id).cast("bigint").alias("fetch_id"), "fetched_at", F.col("p.Country").alias("country"),
+        F.col("p.Slug").alias("slug"), F.col("p.ISO2").alias("iso2"))
+
+
 def as_landed(fetched: DataFrame, first_fetch_id: int = 1) -> DataFrame:
-    """Fetched documents in the landed layout, numbered in fetch order. They
-    are stored before they are numbered, so each is requested once."""
-    ranked = with_row_position(fetched.checkpoint(), "fetched_at", "code", name="_n")
+    """Fetched documents in the landed layout, numbered in order of their codes.
+    They are stored before they are numbered, so each is requested once."""
+    ranked = with_row_position(fetched.checkpoint(), "code", name="_n")
     return ranked.select((F.col("_n") + F.lit(first_fetch_id - 1)).alias("fetch_id"), "code", "fetched_at",
                          F.coalesce("status", F.lit(0)).cast("int").alias("status"), "body")

@@ -10,12 +10,15 @@ listed. One job at a time may write to a store.
 A table consists of its stored file in the base folder, until something replaces
 it, and of *parts*. A part is a load's appended rows (with the load's label) or
 one bucket of places, so that a change to some places rewrites only their
-buckets. The state keeps how many buckets a table was written with.
+buckets. The state keeps how many buckets a table was written with. A folder that
+no table lists any more is deleted a day later by the process that wrote it, so
+readers that began before can finish.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -26,6 +29,8 @@ from tally.sources.tables import SCHEMAS, table_path
 STATES = "_states"
 # Labels of this many past loads are remembered, so that a repeated one adds nothing.
 KEPT_LABELS = 200
+# Seconds for which replaced rows stay for readers that began before.
+RETIRE_AFTER = 24 * 3600
 # Session setting: a lasting folder for what loads write. It belongs to one folder of stored tables.
 CONF_STORE = "tally.store.dir"
 
@@ -91,12 +96,15 @@ class _FS:
 class TableStore:
     """Tables under ``root``, layered over the stored tables in ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None, retire_after: float = RETIRE_AFTER):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
         self._fs = _FS(spark)
         self._staged: list[str] = []
+        self._made: set[str] = set()
+        self._replaced: dict[str, float] = {}
+        self._retire_after = retire_after
 
     # -- state -----------------------------------------------------------
     def _state(self) -> tuple[int, dict]:
@@ -115,9 +123,22 @@ class TableStore:
     def publish(self, changes: dict[str, Callable[[dict], dict]]) -> None:
         """Makes changes to several tables visible at once. Each function gets a table's entry and returns the new one."""
         number, state = self._state()
+        before = _folders(state)
         for name, change in changes.items():
             state[name] = change(self.entry(name))
-        self._fs.create(f"{self.root}/{STATES}/{number + 1:012d}.json", json.dumps(state))
+        file = f"{STATES}/{number + 1:012d}.json"
+        self._fs.create(f"{self.root}/{file}", json.dumps(state))
+        self._made.add(file)
+        self._retire((before - _folders(state)) | {f"{STATES}/{number:012d}.json"})
+
+    def _retire(self, replaced: set[str]) -> None:
+        """Deletes what this object wrote and what has been out of use for long enough."""
+        now = time.monotonic()
+        self._replaced |= {path: now for path in replaced & self._made}
+        for path in [p for p, since in self._replaced.items() if now - since >= self._retire_after]:
+            self._fs.delete(f"{self.root}/{path}")
+            self._made.remove(path)
+            del self._replaced[path]
 
     # -- reads -----------------------------------------------------------
     def _base(self, name: str) -> str | None:
@@ -169,6 +190,7 @@ class TableStore:
 
         With ``bucket``, an expression over the rows, there is a part for each bucket."""
         path = f"{name}/{uuid.uuid4().hex[:16]}"
+        self._made.add(path)
         columns = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
         if bucket is None:
             df.select(*columns).write.mode("errorifexists").parquet(f"{self.root}/{path}")
@@ -204,6 +226,11 @@ class TableStore:
             self._fs.delete(self._staged.pop())
 
 
+def _folders(state: dict) -> set[str]:
+    """The written folders that a state lists."""
+    return {"/".join(part["path"].split("/")[:2]) for entry in state.values() for part in entry["parts"]}
+
+
 def appended(parts: list[dict], label: str) -> Callable[[dict], dict]:
     """A table with the parts of one more load."""
     def change(entry: dict) -> dict:
