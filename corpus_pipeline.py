@@ -33,11 +33,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's tokens in ``ids``, with their places in training sequences."""
     path = new_work_dir(spark, "tokens")
-    packing.tokenized_pieces(docs, tokenizer_file(WORD_VOCABULARY)).write.parquet(path)
+    pieces = packing.tokenized_pieces(docs, tokenizer_file(WORD_VOCABULARY))
+    # Stored with a key of their own, since documents may share an id.
+    pieces.withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
     pieces = spark.read.parquet(path)
     # Places depend on lengths only, so the tokens stay out of the sorting.
-    places = packing.pack(pieces.drop("ids")).select("doc_id", "piece", "sequence_id", "offset")
-    return pieces.join(places, ["doc_id", "piece"])
+    places = packing.pack(pieces.select("key", "length")).select("key", "sequence_id", "offset")
+    return pieces.join(places, "key").drop("key")
 
 
 STAGES = [
