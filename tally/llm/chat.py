@@ -27,8 +27,11 @@ def unescape(text: Column) -> Column:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """Four bytes to a token, and four tokens for the marks around a turn."""
-    return F.ceil(F.octet_length(text) / 4) + 4
+    """A token for every two bytes, and four for the marks around a turn.
+
+    Words of two letters or more never take more in usual vocabularies. Texts of rare
+    characters can, up to a token for each byte: count those by their own rule."""
+    return F.ceil(F.octet_length(text) / 2) + 4
 
 
 def format_windows(turns: DataFrame, budget: int = BUDGET, tokens=estimated_tokens) -> DataFrame:

@@ -36,6 +36,7 @@ UNKNOWN = "und"
 MAP_BITS = 26
 _AT_ONCE = 1 << 20
 _ROW_WORDS = 1024
+_PARTS = 64
 
 _U64 = np.uint64
 # Lower-cases A-Z, makes a line feed of all that ends a piece and a space of the other white space.
@@ -263,11 +264,14 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     dictionary = words.where(F.col("n") >= min_count).select("w0", "lang", "word")
     found = _score(phrases).join(_stands_alone(phrases), "phrase").withColumn("w0", F.get("phrase", F.lit(0)))
 
-    # Texts are needed only for phrases that scores and counts leave in the running.
+    # Texts are needed only for phrases that scores and counts leave in the running. Parts of a
+    # language are ranked first, so that no task sees all its phrases.
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    running = (found.join(dictionary.select("w0", "lang"), "w0").withColumn("rank", F.rank().over(best))
-               .where(F.col("rank") <= top).drop("rank", "w0"))
-    spelled = (running.select("*", F.posexplode("phrase").alias("place", "w0")).join(dictionary.drop("lang"), "w0")
+    running = found.join(dictionary.select("w0", "lang"), "w0").withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"))
+        running = running.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= top)
+    spelled = (running.drop("w0").select("*", F.posexplode("phrase").alias("place", "w0")).join(dictionary.drop("lang"), "w0")
                .groupBy("lang", "phrase", "a", "l", "r", "score")
                .agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("spelled")))
     texts = spelled.withColumn("phrase", F.array_join("spelled.word", " "))

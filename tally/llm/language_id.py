@@ -13,13 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 192
 WIDTHS = (2, 3, 4)
 EMBEDDING, FILTERS = 8, 24
 # Windows of labelled text that the network is fitted on, one per document.
+# So many times a language's share pass the first choice, as copies and texts without letters fall out after it.
+_MARGIN = 8
 TRAINING_WINDOWS = 12_000
 UNKNOWN = "und"
 _WINDOWS_AT_ONCE = 256
@@ -116,15 +118,23 @@ def train(texts: list[str], languages: list[str], seed: int = 0, epochs: int = 6
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", seed: int = 0) -> ByteNetwork | None:
     """A network for the languages in ``labelled``; None without labelled text.
 
-    Each document offers one window from anywhere in its text, and those with
-    the ``TRAINING_WINDOWS`` smallest hashes are used."""
+    Each distinct text offers one window from anywhere in it. The languages share
+    ``TRAINING_WINDOWS`` equally, and those with the smallest hashes are used. Rows
+    with larger hashes than that takes are left out where they are read, so what is
+    gathered does not grow with the table."""
     text = F.col(text_col)
     pick = F.xxhash64(F.lit(seed), text)
     start = F.pmod(pick, F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") + 1
     rows = (labelled.where(text.isNotNull() & F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
-            .select(F.substring(text, start, F.lit(WINDOW)).alias("part"), F.col(lang_col).alias("lang"), pick.alias("pick"))
-            .orderBy("pick", "part", "lang").limit(TRAINING_WINDOWS).collect())
-    return train([r["part"] for r in rows], [r["lang"] for r in rows], seed) if rows else None
+            .select(F.substring(text, start, F.lit(WINDOW)).alias("part"), F.col(lang_col).alias("lang"), pick.alias("pick")))
+    counts = labelled.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n"))
+    share = max(1, TRAINING_WINDOWS // max(1, counts.count()))
+    few = F.pmod("pick", F.lit(1 << 32)) < F.lit(_MARGIN * share * float(1 << 32)) / F.col("n")
+    smallest = Window.partitionBy("lang").orderBy("pick", "part")
+    found = (rows.join(counts, "lang").where(few).dropDuplicates(["lang", "pick"])
+             .withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= share)
+             .orderBy("pick", "part", "lang").limit(TRAINING_WINDOWS).collect())
+    return train([r["part"] for r in found], [r["lang"] for r in found], seed) if found else None
 
 
 def identify(docs: DataFrame, net: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 CAPACITY = 2048
 END_OF_TEXT = 0
 RANK_PARTS = 64
-_CACHED_WORDS = 1_000_000
+_CACHED_BYTES = 64 << 20
+_ENTRY_BYTES = 200  # what a cached word takes besides its text and ids
 # A word of its own that stands between others, so that ids can be told apart.
 _MARK = b"\x01"
 _tokenizers: dict = {}
@@ -36,9 +37,11 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode
-        self._merge = Tokenizer.from_file(path).model.tokenize
+        tokenizer = Tokenizer.from_file(path)
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        self._special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, bytes] = {}
+        self._room = _CACHED_BYTES
         self._mark = self._plain(_MARK)[0]
 
     def _plain(self, text: bytes) -> list[int]:
@@ -60,10 +63,16 @@ class WordTokenizer:
 
     def ids(self, text: bytes) -> bytes:
         """Ids of the UTF-8 ``text`` as little-endian unsigned 32-bit numbers."""
-        words, known = text.lower().split(), self._known
+        lower, known = text.lower(), self._known
+        words = lower.split()
+        if any(s in lower for s in self._special):
+            # The vocabulary knows its special tokens by their case, so words that look like one keep theirs.
+            words = [as_is if any(s in w for s in self._special) else w for w, as_is in zip(words, text.split())]
         new = self._tokenize([w for w in dict.fromkeys(words) if w not in known])
-        if len(known) + len(new) <= _CACHED_WORDS:  # frequent words come early and stay
+        size = sum(len(w) + len(ids) + _ENTRY_BYTES for w, ids in new.items())
+        if size <= self._room:  # frequent words come early and stay
             known.update(new)
+            self._room -= size
             return b"".join([known[w] for w in words])
         return b"".join([new[w] if w in new else known[w] for w in words])
 
@@ -187,6 +196,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     stored or checkpointed table.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    # A full piece has a sequence of its own, numbered below zero; most pieces of long texts are full.
+    full = pieces.where(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < capacity)
     whole = F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("row")
     rows = (pieces.select(whole, F.col("length").cast("long").alias("length"))
             .withColumn("part", F.pmod(F.xxhash64("row"), F.lit(RANK_PARTS))))
@@ -205,5 +218,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placed = ranked.join(F.broadcast(steps), (ranked["length"] == steps["length"]) & (F.col("at") >= F.col("rank"))
                          & (F.col("at") < F.col("rank") + F.col("pieces")))
     nth = F.col("at") - F.col("rank")
-    return placed.select("row.*", (F.col("first") + F.floor(nth / F.col("per_sequence"))).alias("sequence_id"),
-                         (F.col("base") + nth % F.col("per_sequence") * steps["length"]).alias("offset"))
+    return full.unionByName(placed.select(
+        "row.*", (F.col("first") + F.floor(nth / F.col("per_sequence"))).alias("sequence_id"),
+        (F.col("base") + nth % F.col("per_sequence") * steps["length"]).alias("offset")))

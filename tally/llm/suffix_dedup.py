@@ -33,6 +33,7 @@ ROW = LENGTH + BEFORE
 RUN_BYTES = 8 << 20
 GAP = 0xFF  # a byte that UTF-8 never uses: stands between documents and around short suffixes
 _AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 20_000
 
 _U64 = np.uint64
 _VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=_U64)
@@ -227,6 +228,15 @@ def _decoded(common: bytes, rest: bytes) -> tuple[list[bytes], list[int]]:
     return strings, list(common)
 
 
+def _strings_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each string that starts at or before an anchor, and whether the suffix has it at all."""
+    text = np.concatenate([rows[:, LENGTH:], rows[:, :LENGTH]], 1)
+    zero = np.zeros((len(text), 1), _U64)
+    sums = np.concatenate([zero, np.cumsum(_VALUES[text] * _POWERS, 1, dtype=_U64)], 1)
+    gaps = np.concatenate([zero.astype(np.int64), np.cumsum(text == GAP, 1)], 1)
+    return (sums[:, LENGTH:] - sums[:, :BEFORE + 1]) * _INVERSE, gaps[:, LENGTH:] == gaps[:, :BEFORE + 1]
+
+
 def _repeats(table: pa.Table) -> pa.Table:
     """Per part: for each run's suffixes, a bit for each of their strings that
     starts in a document with a smaller id than the suffix's own."""
@@ -244,12 +254,9 @@ def _repeats(table: pa.Table) -> pa.Table:
 
     rows = np.frombuffer(b"".join(distinct), np.uint8).reshape(-1, ROW)
     hashes = _hash_rows(rows)
-    text = np.concatenate([rows[:, LENGTH:], rows[:, :LENGTH]], 1)
-    zero = np.zeros((len(text), 1), _U64)
-    sums = np.concatenate([zero, np.cumsum(_VALUES[text] * _POWERS, 1, dtype=_U64)], 1)
-    gaps = np.concatenate([zero.astype(np.int64), np.cumsum(text == GAP, 1)], 1)
-    strings = (sums[:, LENGTH:] - sums[:, :BEFORE + 1]) * _INVERSE
-    real = gaps[:, LENGTH:] == gaps[:, :BEFORE + 1]
+    strings, real = np.zeros((len(rows), BEFORE + 1), _U64), np.zeros((len(rows), BEFORE + 1), bool)
+    for i in range(0, len(rows), _ROWS_AT_ONCE):
+        strings[i:i + _ROWS_AT_ONCE], real[i:i + _ROWS_AT_ONCE] = _strings_of(rows[i:i + _ROWS_AT_ONCE])
     _, where = np.unique(strings[real], return_inverse=True)
     first = np.full(where.max(initial=-1) + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, where, np.broadcast_to(least[:, None], real.shape)[real])

@@ -196,6 +196,41 @@ def test_training_sequences_hold_the_tokens(spark):
     assert ids == {i: tokenizer.ids((t or "").encode()) + bytes(4) for i, t in enumerate(values)}
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
+def test_special_tokens_count_only_as_written():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    whole, words = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    for text in ["<|ENDOFTEXT|>", "a <|endoftext|> B<|EndOfText|>c <|startoftext|>", "<|endoftext|> <|ENDOFTEXT|>", "É <|Endoftext|>"] * 2:
+        assert np.frombuffer(words.ids(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
+def test_documents_that_share_an_id_keep_their_own_places(spark):
+    docs = spark.createDataFrame([(1, "alpha " * 3000), (1, "alpha " * 3000), (1, "beta"), (2, "gamma delta")], "doc_id long, text string")
+    rows = corpus_pipeline.packed_sequences(spark, docs, "").collect()
+    assert sorted(r.length for r in rows) == [2, 3, 953, 953, 2048, 2048]
+    ends = Counter()
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) == 2048 and len(ends) == 3
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
+def test_chat_windows_keep_their_budget_in_real_tokens(spark):
+    """The turns are made up."""
+    from tokenizers import Tokenizer
+
+    vocabulary, rng = Tokenizer.from_file(os.path.join(TOKENIZERS, "word_bpe_49k.json")), random.Random(8)
+    words = "the onelsty thereof answer, zephyrs? of 12 quixotic-ish plans. été être".split()
+    turns = [(1, t, "assistant" if t % 2 else "user", " ".join(rng.choices(words, k=rng.randint(5, 120)))) for t in range(80)]
+    windows = chat.format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=512)
+    sizes = [sum(len(vocabulary.encode(s.text, add_special_tokens=False).ids) for s in w.segments[1::3]) for w in windows.collect()]
+    assert len(sizes) > 5 and max(sizes) <= 512
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
 def test_sampled_pieces_are_lossless_and_repeatable(spark):
     path, values = os.path.join(TOKENIZERS, "piece_bpe_32k.model"), texts() + ["▁a ▁", " two  spaces ", "͸\x00"]
