@@ -157,12 +157,24 @@ def seen_days(store: TableStore) -> DataFrame:
     return store.read("stored_days")
 
 
-def documents_to_load(store: TableStore, clean_feed: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Landed documents of feed places that no load has taken in yet. Those of
-    other places wait until the feed lists them."""
+# Up to this many ids of new documents are broadcast to find their bodies (8 bytes each); more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def documents_to_load(store: TableStore, clean_feed: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """Ids and rows of the landed documents of feed places that no load has taken in yet; None without any.
+
+    The ids are found first, so that bodies are read only where new ones lie.
+    Documents of other places wait until the feed lists them."""
     codes = ops.feed_places(clean_feed).select("code")
-    return (payloads.join(codes, "code", "left_semi")
-            .join(store.read("loaded_documents").select("fetch_id"), "fetch_id", "left_anti"))
+    ids = store.stage(payloads.select("fetch_id", "code").join(codes, "code", "left_semi")
+                      .join(store.read("loaded_documents").select("fetch_id"), "fetch_id", "left_anti")
+                      .select("fetch_id").distinct(), "documents")
+    n, first, last = ids.agg(F.count("*"), F.min("fetch_id"), F.max("fetch_id")).first()
+    if not n:
+        return None
+    rows = payloads.where(F.col("fetch_id").between(first, last))
+    return ids, rows.join(F.broadcast(ids) if n <= BROADCAST_IDS else ids, "fetch_id", "left_semi")
 
 
 def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, label: str,
@@ -180,10 +192,11 @@ def ingest_step(store: TableStore, clean_feed: DataFrame, payloads: DataFrame, l
     if store.has_batch("cumulative", label):
         return store.read_batch("cumulative", label)
     fresh = documents_to_load(store, clean_feed, payloads)
-    if fresh.select("fetch_id").isEmpty():
+    if fresh is None:
+        store.drop_staged()
         return store.read_parts("cumulative", [])
-    documents = store.stage(fresh.select("fetch_id").distinct(), "documents")
-    classified = store.stage(ops.classify_payloads(fresh), "landed_points")
+    documents, rows = fresh
+    classified = store.stage(ops.classify_payloads(rows), "landed_points")
     cum = store.read("cumulative")
     new = store.stage(ops.new_observations(clean_feed, payloads, cum, classified, seen=seen_days(store)), "new_points")
     rejects = ops.reject_rows(None, classified)
