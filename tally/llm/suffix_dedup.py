@@ -93,8 +93,12 @@ class Run:
     def rows(self, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """For each anchor the bytes from it on, then those before it, as far as its strings reach."""
         offsets = np.append(np.arange(LENGTH), np.arange(-BEFORE, 0))
-        rows = self.data[at[:, None] + offsets]
-        rows[(offsets < (first - at)[:, None]) | (offsets >= (last + LENGTH - at)[:, None])] = GAP
+        rows = np.empty((len(at), ROW), np.uint8)
+        for i in range(0, len(at), _ROWS_AT_ONCE):  # the places of all bytes take eight times as much as the bytes
+            s = slice(i, i + _ROWS_AT_ONCE)
+            part = self.data[at[s, None] + offsets]
+            part[(offsets < (first[s] - at[s])[:, None]) | (offsets >= (last[s] + LENGTH - at[s])[:, None])] = GAP
+            rows[s] = part
         return rows
 
     def owners(self, at: np.ndarray) -> np.ndarray:
