@@ -112,3 +112,26 @@ def duplicate_countries(countries: DataFrame) -> DataFrame:
     return (countries.where(F.col("slug").isNotNull()).groupBy("slug")
             .agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("id")).alias("ids"))
             .where(F.col("copies") >= 2))
+
+
+def match_former_names(facts: DataFrame, countries: DataFrame, points: DataFrame) -> DataFrame:
+    """For each series that no stored place names, the code whose landed history
+    agrees with it on the most days.
+
+    A renamed place loses its earlier readings in every join by name; its history
+    still gives it away. A reading and a point agree when day, confirmed and deaths
+    are equal. ``points`` has ``code, day, confirmed, deaths``. ``matched_days``
+    close to ``days`` shows a former name; a few days agree by chance while
+    counts are small."""
+    names = countries.where(F.col("name").isNotNull()).select(place_key("name").alias(SERIES))
+    key = ["day", "confirmed", "deaths"]
+    orphans = (facts.where(F.col("country").isNotNull() & F.col("date").isNotNull())
+               .select(place_key("country").alias(SERIES), F.to_date("date").alias("day"), "confirmed", "deaths")
+               .distinct().join(names, SERIES, "left_anti"))
+    agreed = (orphans.join(points.where(F.col("code").isNotNull()).select("code", *key).distinct(), key)
+              .select(SERIES, "code", "day").distinct().groupBy(SERIES, "code").agg(F.count("*").alias("n")))
+    # The least pair of negated days and code: most days first, then the smallest code.
+    best = agreed.groupBy(SERIES).agg(F.min(F.struct((-F.col("n")).alias("n"), "code")).alias("best"))
+    return (orphans.groupBy(SERIES).agg(F.countDistinct("day").alias("days")).join(best, SERIES, "left")
+            .select(SERIES, "days", F.col("best.code").alias("code"),
+                    F.coalesce(-F.col("best.n"), F.lit(0)).cast("bigint").alias("matched_days")))

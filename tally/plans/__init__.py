@@ -3,7 +3,7 @@ return DataFrames. :data:`JOBS` lists them by name."""
 
 from __future__ import annotations
 
-from tally.plans import estimates, ingest, lookup, series, snapshot, streams
+from tally.plans import estimates, ingest, lookup, series, snapshot, streams, trends
 
 JOBS = {
     # per-place series
@@ -25,6 +25,10 @@ JOBS = {
     "reporting_per_day": series.reporting_per_day,
     "weekly_increments": series.weekly_increments,
     "peak_days": series.peak_days,
+    # trends
+    "calendar_series": trends.calendar_series,
+    "doubling_times": trends.doubling_times,
+    "forecast_confirmed": trends.forecast_confirmed,
     # snapshots
     "latest_per_entity": snapshot.latest_per_entity,
     "previous_per_entity": snapshot.previous_per_entity,
@@ -85,6 +89,7 @@ JOBS = {
     "daily_by_bucket": ingest.daily_by_bucket,
     "active_cases": ingest.active_cases,
     "repair_countries": ingest.repair_countries,
+    "match_former_names": ingest.match_former_names,
     # streams
     "stream_ingest": streams.stream_ingest,
     "stream_changes": streams.stream_changes,

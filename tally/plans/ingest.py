@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import ingest as ops
-from tally.operators.lookup import restrict_to_feed
+from tally.operators.lookup import match_former_names as match_names, restrict_to_feed
 from tally.operators.series import build_daily
 from tally.sources import feeds
 from tally.sources.store import (TableStore, appended, lasting_store, new_work_dir, read_table,
@@ -406,6 +406,13 @@ def active_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.active_cases(read_table(spark, tables_dir, "series_payloads"))
 
 
+def match_former_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which place each series without a stored place most likely belongs to."""
+    points = ops.classify_payloads(read_table(spark, tables_dir, "series_payloads")).where("reason is null")
+    return match_names(read_table(spark, tables_dir, "cumulative"),
+                                     read_table(spark, tables_dir, "countries"), points)
+
+
 def repair_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges places stored more than once, in a store over ``tables_dir``; returns the whole dimension."""
     store = _store(spark, tables_dir, "repair")
@@ -592,3 +599,16 @@ SELECT min(id) AS id, arg_min(name, id) AS name, arg_min(slug, id) FILTER (slug
        arg_min(lat, id) FILTER (lat IS NOT NULL AND lon IS NOT NULL) AS lat,
        arg_min(lon, id) FILTER (lat IS NOT NULL AND lon IS NOT NULL) AS lon
 FROM countries GROUP BY rtrim(lower(name), ' '), CASE WHEN name IS NULL THEN id END"""
+
+MATCH_FORMER_NAMES_SQL = "WITH " + _POINTS_SQL + """,
+orphans AS (
+  SELECT DISTINCT rtrim(lower(country), ' ') AS series, CAST(date AS DATE) AS day, confirmed, deaths
+  FROM cumulative WHERE country IS NOT NULL AND date IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM countries WHERE rtrim(lower(name), ' ') = rtrim(lower(country), ' '))),
+agreed AS (
+  SELECT o.series, c.code, count(DISTINCT o.day) AS n
+  FROM orphans o JOIN checked c USING (day, confirmed, deaths)
+  WHERE c.reject_reason IS NULL AND c.code IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT * FROM agreed QUALIFY row_number() OVER (PARTITION BY series ORDER BY n DESC, code) = 1)
+SELECT series, count(DISTINCT day) AS days, any_value(code) AS code, coalesce(any_value(n), 0) AS matched_days
+FROM orphans LEFT JOIN best USING (series) GROUP BY series"""
