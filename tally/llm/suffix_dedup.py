@@ -13,7 +13,8 @@ tells which anchors have a partner at all. Each run sorts its suffixes at those,
 and sends them front-coded: a suffix says how many bytes it shares with the one
 before and spells out the rest. Where they arrive, a loser tree merges the runs.
 It knows how much each suffix shares with the last one it put out, so it decides
-most matches without looking at text, and never reads a shared prefix again.
+most matches without looking at text, and never reads a shared prefix again. The
+same lengths then tell which strings repeat.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ _U64 = np.uint64
 _VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=_U64)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.array([pow(_BASE, i, 1 << 64) for i in range(ROW)], _U64)
-_INVERSE = np.array([pow(_BASE, -i, 1 << 64) for i in range(BEFORE + 1)], _U64)
 _CODEC = "zstd"
 
 
@@ -232,13 +232,41 @@ def _decoded(common: bytes, rest: bytes) -> tuple[list[bytes], list[int]]:
     return strings, list(common)
 
 
-def _strings_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each string that starts at or before an anchor, and whether the suffix has it at all."""
-    text = np.concatenate([rows[:, LENGTH:], rows[:, :LENGTH]], 1)
-    zero = np.zeros((len(text), 1), _U64)
-    sums = np.concatenate([zero, np.cumsum(_VALUES[text] * _POWERS, 1, dtype=_U64)], 1)
-    gaps = np.concatenate([zero.astype(np.int64), np.cumsum(text == GAP, 1)], 1)
-    return (sums[:, LENGTH:] - sums[:, :BEFORE + 1]) * _INVERSE, gaps[:, LENGTH:] == gaps[:, :BEFORE + 1]
+def _reach(known: np.ndarray) -> np.ndarray:
+    """How many bytes of each row come before its first gap."""
+    gaps = known == GAP
+    return np.where(gaps.any(1), gaps.argmax(1), known.shape[1])
+
+
+def _earliest(rows: np.ndarray, common: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """For each sorted suffix and each string that starts at or before its anchor,
+    the least id that has the string; the highest number where there is no string.
+
+    A string is some bytes before the anchor and the rest from it on. Suffixes
+    share the rest if ``common``, what each shares with the one before, nowhere
+    falls below its length between them. The bytes before the anchor, sorted from
+    its side, tell in the same way which suffixes share those."""
+    before = np.ascontiguousarray(rows[:, :LENGTH - 1:-1])
+    order = np.argsort(before.view(f"S{BEFORE}").ravel(), kind="stable")
+    sorted_ = before[order]
+    differ = sorted_[1:] != sorted_[:-1]
+    common_before = np.append(0, np.where(differ.any(1), differ.argmax(1), BEFORE))[:len(rows)]
+    reach, reach_before = _reach(rows[:, :LENGTH]), _reach(before)
+
+    earliest = np.full((len(rows), BEFORE + 1), np.iinfo(np.int64).max)
+    group_before = np.empty(len(rows), np.int64)
+    for offset in range(BEFORE + 1):
+        ahead, behind = GRAM + offset, BEFORE - offset
+        real = np.flatnonzero((reach >= ahead) & (reach_before >= behind))
+        if len(real):
+            group_before[order] = np.cumsum(common_before < behind)
+            group = (np.cumsum(common < ahead) * (len(rows) + 1) + group_before)[real]
+            by_group = np.argsort(group, kind="stable")
+            group, real = group[by_group], real[by_group]
+            starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            earliest[real, offset] = np.repeat(np.minimum.reduceat(least[real], starts),
+                                               np.diff(np.append(starts, len(real))))
+    return earliest
 
 
 def _repeats(table: pa.Table) -> pa.Table:
@@ -248,9 +276,11 @@ def _repeats(table: pa.Table) -> pa.Table:
     decoded = [_decoded(r["common"], r["rest"]) for r in runs]
     group_of = [np.zeros(len(d[0]), np.int64) for d in decoded]
     distinct: list[bytes] = []
-    for run, at, common in merge_runs(decoded):
-        if common < ROW or not distinct:
+    common: list[int] = []
+    for run, at, shared in merge_runs(decoded):
+        if shared < ROW or not distinct:
             distinct.append(decoded[run][0][at])
+            common.append(shared)
         group_of[run][at] = len(distinct) - 1
     owners, groups = np.concatenate([np.frombuffer(r["owners"], "<i8") for r in runs]), np.concatenate(group_of)
     least = np.full(len(distinct), np.iinfo(np.int64).max)
@@ -258,14 +288,7 @@ def _repeats(table: pa.Table) -> pa.Table:
 
     rows = np.frombuffer(b"".join(distinct), np.uint8).reshape(-1, ROW)
     hashes = _hash_rows(rows)
-    strings, real = np.zeros((len(rows), BEFORE + 1), _U64), np.zeros((len(rows), BEFORE + 1), bool)
-    for i in range(0, len(rows), _ROWS_AT_ONCE):
-        strings[i:i + _ROWS_AT_ONCE], real[i:i + _ROWS_AT_ONCE] = _strings_of(rows[i:i + _ROWS_AT_ONCE])
-    _, where = np.unique(strings[real], return_inverse=True)
-    first = np.full(where.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, where, np.broadcast_to(least[:, None], real.shape)[real])
-    earliest = np.full(real.shape, np.iinfo(np.int64).max)
-    earliest[real] = first[where]
+    earliest = _earliest(rows, np.array(common), least)
 
     bits = np.concatenate([((earliest[g] < o[:, None]) << np.arange(BEFORE + 1)).sum(1)
                            for g, o in zip(np.array_split(groups, len(groups) // 50_000 + 1),
