@@ -26,14 +26,13 @@ def tokenizer_file(name: str) -> str:
 
 
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in a uniform random order over 16 equally long shards."""
-    text = F.col("text")
-    rows = read(spark, tables_dir, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"))
-    return sharding.shuffle_into_shards(rows, "doc_id", shards=16, seed=1).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    """All documents in a uniform random order over 16 equally long shards,
+    with the size and checksum of each text as it arrived there."""
+    placed = sharding.move_into_shards(read(spark, tables_dir, "documents"), "doc_id", shards=16, seed=1)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

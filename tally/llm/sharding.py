@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 BLOCKS = 512
 MAX_PIECES = 1024
 ROWS_PER_PIECE = 1_000_000
+# So many whole rows of a shard arrive in one task.
+ROWS_PER_TASK = 50_000
 
 
 def draw_hypergeometric(rng: random.Random, good: int, bad: int, n: int) -> int:
@@ -81,7 +83,7 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int = 16, seed: int =
     tell rows apart; rows with equal keys, and rows whose key is null, lie in
     one block and are told apart by their other columns. An empty table gives
     an empty result. Columns of ``rows`` named ``shard`` or ``slot`` are
-    replaced. Pass narrow rows and join wide ones by ``key`` afterwards.
+    replaced. Pass narrow rows; :func:`move_into_shards` brings wide ones along.
     """
     rows = rows.drop("shard", "slot")
     spark, names = rows.sparkSession, rows.columns
@@ -114,3 +116,22 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int = 16, seed: int =
     arrived = permuted.join(places, ["block", "place"])
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("piece").orderBy(*order(2))) - 1
     return arrived.select("row.*", (F.col("piece") / pieces).cast("int").alias("shard"), slot.alias("slot"))
+
+
+def move_into_shards(rows: DataFrame, key: str, shards: int = 16, seed: int = 0) -> DataFrame:
+    """:func:`shuffle_into_shards` for rows of any width, brought to their shards.
+
+    Places are drawn for hashes of the rows, so whole rows travel only twice: to
+    meet their place, and to the stretch of the shard that it lies in. Rows with
+    the same hash share out their places, so repeated rows each keep
+    one; rows equal in every column meet in one task.
+    """
+    rows = rows.drop("shard", "slot")
+    names = rows.columns
+    hashed = rows.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")).withColumn("hash", F.xxhash64("row"))
+    placed = shuffle_into_shards(hashed.select(F.col(f"row.`{key}`").alias("key"), "hash"), "key", shards, seed)
+    places = placed.groupBy("hash").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
+    nth = F.row_number().over(Window.partitionBy("hash").orderBy(F.col(f"row.`{key}`"))) - 1
+    met = hashed.join(places, "hash").withColumn("nth", nth).select("row", F.get("places", F.col("nth")).alias("place"))
+    return (met.select("row.*", "place.*")
+            .repartition("shard", F.floor(F.col("slot") / ROWS_PER_TASK)))

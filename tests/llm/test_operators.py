@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tally.llm import (chat, exact_dedup, language_id, packing, piece_sampling, quality, sharding, simhash,
+from tally.llm import (chat, exact_dedup, language_id, packing, piece_sampling, quality, queries, sharding, simhash,
                        suffix_dedup, url_filter)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -355,3 +356,14 @@ def test_empty_tables(spark):
     assert packing.pack(spark.createDataFrame([], "length long, doc_id long")).count() == 0
     assert language_id.fit(none.selectExpr("text", "text lang")) is None
     assert chat.read_back(chat.format_windows(none.selectExpr("id conv_id", "id turn", "text role", "text"))).count() == 0
+
+
+def test_documents_arrive_whole_in_their_shards(spark, tmp_path):
+    """Made-up documents: texts without content, repeated rows and repeated ids."""
+    rows = [(i // 2, ["", None, "same", f"née {i}" * (i % 9)][i % 4]) for i in range(150)] + [(7, "twice")] * 40
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.shuffled_shards(spark, str(tmp_path)).collect()
+    want = [(i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in rows]
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in found) == sorted(want)
+    slots = [sorted(r.slot for r in found if r.shard == s) for s in range(16)]
+    assert all(s == list(range(len(s))) for s in slots) and {len(s) for s in slots} == {11, 12}
