@@ -56,6 +56,14 @@ def even_chunks(df: DataFrame, order: Sequence[str | Column], chunks: int | None
     return cut.withColumn(CHUNK, F.spark_partition_id()).checkpoint()
 
 
+def bounded_chunks(df: DataFrame, order: Sequence[str | Column], max_rows: int | None = None) -> DataFrame:
+    """:func:`even_chunks` of at most about ``max_rows`` rows, and at least one
+    for each shuffle partition of the session."""
+    limit = max_rows_per_task(df, max_rows)
+    chunks = -(-df.count() // limit) if limit > 0 else 0
+    return even_chunks(df, order, max(chunks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def sequence_windows(df: DataFrame, key: str, order: Sequence[str], halo: int,
                      compute: Callable[[DataFrame, WindowSpec], DataFrame],
                      max_rows: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.timeutil import epoch_micros, micros_between, midnight, ntz_literal
-from tally.operators.sequence import CHUNK, even_chunks, max_rows_per_task
+from tally.operators.sequence import CHUNK, bounded_chunks
 from tally.operators.series import MEASURES, SERIES, readings
 
 DAY_MICROS = 86_400_000_000
@@ -127,10 +127,7 @@ def doubling_times(cumulative: DataFrame, max_rows: int | None = None) -> DataFr
     holds the answer, and only the different counts are asked for there."""
     rows = (readings(cumulative).where(F.col("confirmed") > 0)
             .select(SERIES, "id", "country", "date", "confirmed"))
-    limit = max_rows_per_task(cumulative, max_rows)
-    chunks = -(-rows.count() // limit) if limit > 0 else 0
-    parallel = int(cumulative.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = even_chunks(rows, [SERIES, "date", "id"], max(chunks, parallel))
+    rows = bounded_chunks(rows, [SERIES, "date", "id"], max_rows)
     columns = f"{SERIES} string, id long, country string, date timestamp_ntz, confirmed long, {CHUNK} int"
     own = rows.groupBy(SERIES, CHUNK).applyInArrow(_doubled_within, columns + ", since timestamp_ntz").checkpoint()
 

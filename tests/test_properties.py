@@ -115,11 +115,18 @@ def test_change_alerts_do_not_depend_on_batches(spark, tables):
     work = tempfile.mkdtemp(prefix="tally-changes-")
     cum = read_table(spark, d, "cumulative")
     _land(cum.withColumn("_o", F.col("id")), f"{work}/landing", 4)
-    q = changes.start_change_stream(spark, f"{work}/landing", f"{work}/alerts", f"{work}/checkpoint",
+    store = TableStore(spark, f"{work}/store")
+    q = changes.start_change_stream(spark, f"{work}/landing", store, f"{work}/checkpoint",
                                     files_per_batch=1, glob="*.parquet")
     q.awaitTermination()
-    got = spark.read.schema(changes.ALERT_SCHEMA).parquet(f"{work}/alerts")
-    assert_same(got, duck(d, STREAM_CHANGES_SQL))
+    assert_same(store.read(changes.ALERTS), duck(d, STREAM_CHANGES_SQL))
+
+
+def test_change_alerts_do_not_depend_on_chunks(spark, tables):
+    d = tables("sf0.001")
+    state = spark.createDataFrame([], SCHEMAS[changes.STATE])
+    alerts, _ = changes.alerts_and_state(read_table(spark, d, "cumulative"), state, max_rows=40)
+    assert_same(alerts, duck(d, STREAM_CHANGES_SQL))
 
 
 def test_global_positions_with_busy_groups_split(spark, tables):
@@ -177,8 +184,9 @@ def test_alerts_tell_huge_counts_apart(spark):
     rows_in = [(1, "A", 2**53, 0, day), (2, "A", 2**53 + 1, 0, day + dt.timedelta(days=1)),
                (3, "A", 2**53 + 1, 0, day + dt.timedelta(days=2)), (4, "A", 2**53 + 1, 5, day)]
     spark.createDataFrame(rows_in, SCHEMAS["cumulative"]).coalesce(1).write.parquet(f"{folder}/landing")
-    changes.start_change_stream(spark, f"{folder}/landing", f"{folder}/alerts", f"{folder}/checkpoint").awaitTermination()
-    got = spark.read.schema(changes.ALERT_SCHEMA).parquet(f"{folder}/alerts").collect()
+    store = TableStore(spark, f"{folder}/store")
+    changes.start_change_stream(spark, f"{folder}/landing", store, f"{folder}/checkpoint").awaitTermination()
+    got = store.read(changes.ALERTS).collect()
     assert [(r.id, r.changed) for r in got] == [(2, "confirmed")]
 
 
