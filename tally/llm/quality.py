@@ -10,13 +10,20 @@ is too low is read off trusted documents that the first multinomial left out.
 from __future__ import annotations
 
 import math
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.text import let, words
 
-BUCKETS = 10_000
+# Buckets for each byte of the square root of the text's size.
+BUCKETS_PER_ROOT = 16
+# Log ratios are kept in steps of 1/500, so that sums are exact and any ratio fits two bytes.
+STEPS = 500
+# Buckets whose ratios one task puts in order.
+STRETCH = 8192
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -81,15 +88,21 @@ def base_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return paired.withColumn("n_repeat_words", repeated_words(F.col("hashes"), F.col("pairs")).cast("long"))
 
 
-def gram_counts(texts: DataFrame, text_col: str) -> list[int]:
-    """How often each bucket occurs in ``texts``, plus one."""
+def bucket_count(texts: DataFrame, text_col: str) -> int:
+    """How many buckets the words and pairs of ``texts`` get.
+
+    Vocabularies grow about with the square root of the text, and so do the
+    buckets: 25,000 for 2.5 MB, 160 million for 100 TB."""
+    size = texts.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0]
+    return 1 + BUCKETS_PER_ROOT * math.isqrt(size or 0)
+
+
+def grams(texts: DataFrame, text_col: str, buckets: int) -> DataFrame:
+    """The bucket of every word and of every two neighbouring words in ``texts``."""
     hashed = texts.select(F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") > 0)
     rows = hashed.select(F.inline(F.arrays_zip("h", F.slice("h", 2, F.size("h")))).alias("a", "b"))
-    grams = rows.select(F.explode(F.array("a", F.col("a").bitwiseXOR(F.shiftleft("b", 1)))).alias("gram"))
-    counts = [1] * BUCKETS
-    for r in grams.where("gram is not null").groupBy(F.pmod("gram", F.lit(BUCKETS)).alias("gram")).count().collect():
-        counts[r["gram"]] += r["count"]
-    return counts
+    each = rows.select(F.explode(F.array("a", F.col("a").bitwiseXOR(F.shiftleft("b", 1)))).alias("gram"))
+    return each.where("gram is not null").select(F.pmod("gram", F.lit(buckets)).alias("bucket"))
 
 
 def left_out(id_col: str) -> Column:
@@ -99,48 +112,77 @@ def left_out(id_col: str) -> Column:
 
 def trusted_rows(docs: DataFrame, trusted: DataFrame, id_col: str) -> DataFrame:
     """The rows of ``docs`` whose ids ``trusted`` lists."""
-    # The list of ids grows with the corpus, so it is never broadcast.
-    return docs.join(trusted.select(id_col).hint("merge"), id_col, "left_semi")
+    return docs.join(trusted.select(id_col), id_col, "left_semi")
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
-    """For each bucket, the log of its share in the trusted documents that are
-    not :func:`left_out` over its share in all documents. Every document is
-    counted; what comes back has a fixed size."""
-    texts = docs.select(id_col, text_col)
-    every = gram_counts(texts, text_col)
-    good = gram_counts(trusted_rows(texts.where(~left_out(id_col)), trusted, id_col), text_col)
-    if sum(good) == BUCKETS:
-        return [0.0] * BUCKETS
-    shift = math.log(sum(every)) - math.log(sum(good))
-    return [math.log(g) - math.log(n) + shift for g, n in zip(good, every)]
+class Likeness(NamedTuple):
+    """How much more often trusted text uses each bucket than all text does.
 
+    A bucket's log ratio is its element of the session variable ``ratios`` over
+    ``STEPS``, plus ``shift``."""
 
-def scored(docs: DataFrame, log_ratios: list[float], text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` in ``row``, with its counts, ``base_failed`` and ``score``."""
-    ratios = F.from_json(F.lit(str(log_ratios)), "array<double>")
+    buckets: int
+    ratios: str
+    shift: float
 
-    def total(hashes: Column) -> Column:
-        return F.aggregate(hashes, F.lit(0.0),
-                           lambda sum_, x: sum_ + F.get(ratios, F.pmod(x, F.lit(BUCKETS)).cast("int")))
 
+def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Likeness | None:
+    """For each bucket, the log of its share in the trusted documents that are
+    not :func:`left_out` over its share in all documents; None if those trusted
+    documents have no words.
+
+    Every document is counted. Tasks get two bytes for each bucket, 320 MB for
+    100 TB of text."""
+    texts = docs.select(id_col, text_col)
+    spark, buckets = docs.sparkSession, bucket_count(texts, text_col)
+    good = trusted_rows(texts.where(~left_out(id_col)), trusted, id_col)
+    once = spark.range(buckets).select(F.col("id").alias("bucket"), F.lit(1).alias("all"), F.lit(1).alias("good"))
+    counts = (grams(texts, text_col, buckets).select("bucket", F.lit(1).alias("all"), F.lit(0).alias("good"))
+              .unionAll(grams(good, text_col, buckets).select("bucket", F.lit(0), F.lit(1))).unionAll(once)
+              .groupBy("bucket").agg(F.sum("all").alias("all"), F.sum("good").alias("good")))
+    ratio = F.round(STEPS * (F.log("good") - F.log("all"))).cast("short")
+    stretches = (counts.groupBy(F.floor(F.col("bucket") / STRETCH).alias("stretch"))
+                 .agg(F.sort_array(F.collect_list(F.struct("bucket", ratio.alias("ratio"))))["ratio"].alias("ratios"),
+                      F.sum("all").alias("all"), F.sum("good").alias("good")).checkpoint())
+    total = stretches.agg(F.sum("all").alias("all"), F.sum("good").alias("good")).first()
+    if total["good"] == buckets:
+        return None
+    # A session variable reaches the tasks as it is, without a detour through Python.
+    name = f"ratios_{uuid.uuid4().hex}"
+    spark.sql(f"DECLARE VARIABLE {name} ARRAY<SMALLINT>")
+    spark.sql(f"SET VARIABLE {name} = (SELECT flatten(sort_array(collect_list(struct(stretch, ratios))).ratios)"
+              " FROM {stretches})", stretches=stretches)
+    return Likeness(buckets, name, math.log(total["all"] / total["good"]))
+
+
+def scored(docs: DataFrame, likeness: Likeness | None, text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` in ``row``, with its counts, ``base_failed`` and ``score``."""
     n = F.col("n_words")
-    pairs = F.when(n > 1, total(F.col("pairs"))).otherwise(0.0)
-    score = F.when(n > 0, (total(F.col("hashes")) + pairs) / (2 * n - 1)).otherwise(0.0)
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n)
+    score = F.lit(0.0)
+    if likeness is not None:
+        ratios = F.expr(likeness.ratios)
+
+        def total(hashes: Column) -> Column:
+            return F.aggregate(hashes, F.lit(0).cast("long"), lambda sum_, x: sum_ + F.get(
+                ratios, F.pmod(x, F.lit(likeness.buckets)).cast("int")))
+
+        pairs = F.when(n > 1, total(F.col("pairs"))).otherwise(0)
+        score = F.when(n > 0, (total(F.col("hashes")) + pairs) / (STEPS * (2 * n - 1)) + likeness.shift).otherwise(0.0)
     return base_counts(docs, text_col).select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), score.alias("score"))
 
 
-def least_score(docs: DataFrame, trusted: DataFrame, log_ratios: list[float], id_col: str = "doc_id",
+def least_score(docs: DataFrame, trusted: DataFrame, likeness: Likeness | None, id_col: str = "doc_id",
                 text_col: str = "text") -> float:
     """The score that all but ``TRUSTED_LOSS`` of the trusted documents reach
     that are :func:`left_out` and pass the base rules; minus infinity if there
-    are none."""
+    are none. Scores are rounded, so that few different ones are counted."""
     unseen = trusted_rows(docs.select(id_col, text_col).where(left_out(id_col)), trusted, id_col)
-    least = (scored(unseen, log_ratios, text_col).where(~F.col("base_failed"))
-             .agg(F.percentile_approx("score", TRUSTED_LOSS)).first()[0])
+    # Failed ones count as null: a filter would be pushed below the counts and compute them again.
+    passed = F.when(~F.col("base_failed"), F.round("score", 3))
+    least = scored(unseen, likeness, text_col).agg(F.percentile(passed, TRUSTED_LOSS)).first()[0]
     return -math.inf if least is None else least
 
 
@@ -155,9 +197,13 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     is left out of the counts, the base rules alone decide. ``trusted`` lists ids
     in a column ``id_col``.
     """
-    ratios = log_ratios(docs, trusted, id_col, text_col)
-    least = least_score(docs, trusted, ratios, id_col, text_col)
-    return scored(docs, ratios, text_col).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
+    likeness = log_ratios(docs, trusted, id_col, text_col)
+    least = least_score(docs, trusted, likeness, id_col, text_col)
+    rows = scored(docs, likeness, text_col).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
+    if likeness is not None:
+        # The plan holds the value by now.
+        docs.sparkSession.sql(f"DROP TEMPORARY VARIABLE {likeness.ratios}")
+    return rows
 
 
 def drop_poor(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -113,6 +113,40 @@ def test_quality_counts(spark):
                                  len(words) < 10 or 100 * len(repeated) > 20 * len(words)), t
 
 
+def test_quality_scores(spark):
+    values = texts() + ["plain words of a trusted page " + str(i) for i in range(20)]
+    trusted = set(range(0, len(values), 2))
+    ids = spark.createDataFrame([(i,) for i in trusted], "doc_id long")
+    docs = table(spark, values)
+    buckets = quality.bucket_count(docs, "text")
+    assert buckets == 1 + 16 * int(sum(len((t or "").encode()) for t in values) ** 0.5)
+
+    def signed(x):
+        return (x + 2**63) % 2**64 - 2**63
+
+    def grams(t):
+        h = [signed(xxhash.xxh64_intdigest(w, 42)) for w in WORD.findall(t or "")]
+        return [x % buckets for x in h + [a ^ signed(b << 1) for a, b in zip(h, h[1:])]]
+
+    left_out = {r.doc_id for r in docs.where(quality.left_out("doc_id")).collect()}
+    every = Counter(range(buckets)) + Counter(g for t in values for g in grams(t))
+    good = Counter(range(buckets)) + Counter(g for i in trusted - left_out for g in grams(values[i]))
+    shift = np.log(sum(every.values()) / sum(good.values()))
+    rows = {r.row.doc_id: r for r in quality.judge(docs, ids).collect()}
+    unseen = [round(rows[i].score, 3) for i in trusted & left_out if not rows[i].base_failed]
+    least = np.percentile(unseen, 1)
+    for i, t in enumerate(values):
+        each = [np.log(good[g] / every[g]) + shift for g in grams(t)]
+        assert rows[i].score == pytest.approx(np.mean(each) if each else 0, abs=0.0011)
+        assert rows[i].kept == (not rows[i].base_failed and rows[i].score >= least)
+
+
+def test_quality_without_trusted_text(spark):
+    values = texts()
+    none = quality.judge(table(spark, values), spark.createDataFrame([], "doc_id long")).collect()
+    assert all(r.score == 0 and r.kept == (not r.base_failed) for r in none) and len(none) == len(values)
+
+
 def test_quality_tells_symbols_from_text(spark):
     good = ["the cat sat on the mat and looked at the other cat " * (1 + i % 2) for i in range(20)]
     bad = ["c@t$$ s#t%% m&t## l||k c@t$$ <<a>> m&t## b##d n$$e z%%e " + str(i) for i in range(20)]
