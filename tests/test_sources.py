@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import ingest
 from tally.sources import feeds
-from tally.sources.store import TableStore, new_work_dir
+from tally.sources.store import TableStore, new_work_dir, read_table
 from tally.sources.tables import SCHEMAS, append_rows, create_tables, replace_table, scan_table
 
 
@@ -69,3 +69,12 @@ def test_catalog_tables_defaults_append_and_replace(spark):
     replace_table(facts.limit(1), f"{db}.cumulative")
     assert spark.table(f"{db}.cumulative").count() == 1
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_landed_documents_are_decoded_a_few_at_a_time(spark, tables):
+    size, own = "spark.sql.parquet.columnarReaderBatchSize", spark.newSession()
+    read_table(own, tables("sf0.001"), "series_payloads")
+    assert int(own.conf.get(size)) * 200_000 < 32 << 20  # bytes in a batch of documents of 200 kB
+    own.conf.set(size, "7")
+    read_table(own, tables("sf0.001"), "series_payloads")
+    assert own.conf.get(size) == "7"
