@@ -216,3 +216,12 @@ def test_streaming_snapshot_in_several_batches_equals_batch(spark, tables):
     q.awaitTermination()
     got = snapshot_stream.current_snapshot(store, read_table(spark, d, "countries"))
     assert_same(got, duck(d, GET_RECENT_SQL))
+
+
+def test_tick_alerts_are_found_without_moving_every_estimate(spark, tables):
+    from tally.plans import estimates
+    alerts = estimates.change_alerts_at_ticks(spark, tables("sf0.001"))
+    plan = alerts._jdf.queryExecution().executedPlan().toString()
+    after_pairing = plan.partition("NestedLoopJoin")
+    assert after_pairing[1] and "Exchange" not in after_pairing[0] and "Window" not in after_pairing[0]
+    assert_same(alerts, duck(tables("sf0.001"), estimates.CHANGE_ALERTS_AT_TICKS_SQL))
