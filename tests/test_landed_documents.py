@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from tally.operators import ingest
+from tests import builders
 
 
 def landed(spark):
@@ -37,3 +38,17 @@ def test_copies_are_sought_after_parsed_rows_have_moved(spark):
     before, after = around_parsing(rows)
     assert before == [] and after[0] == "Exchange"
     assert rows.count() == rows.select("fetch_id").distinct().count() == 50
+
+
+def test_places_are_matched_without_moving_documents(spark):
+    feed = spark.createDataFrame([("Alpha", "AA"), ("Bravo", "BB")], "name string, code string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more places than a broadcast takes
+    try:
+        new = ingest.new_observations(feed, landed(spark), builders.cumulative(spark))
+        before, after = around_parsing(new)
+        assert before == [] and after[0] == "Exchange"
+        found = sorted((r.fetch_id, r.country, r.day.day) for r in new.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == [(i, "Alpha", i + 1) for i in range(7)]
