@@ -31,6 +31,8 @@ REPEAT_WINDOW = 5
 LEFT_OUT = 5
 # Share of unseen trusted text that may score too low.
 TRUSTED_LOSS = 0.01
+# Up to this many ids of trusted documents are broadcast to find their texts; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def _joined(left: Column, right: Column, n_left: int) -> Column:
@@ -98,11 +100,11 @@ def bucket_count(texts: DataFrame, text_col: str) -> int:
 
 
 def grams(texts: DataFrame, text_col: str, buckets: int) -> DataFrame:
-    """The bucket of every word and of every two neighbouring words in ``texts``."""
-    hashed = texts.select(F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") > 0)
-    rows = hashed.select(F.inline(F.arrays_zip("h", F.slice("h", 2, F.size("h")))).alias("a", "b"))
-    each = rows.select(F.explode(F.array("a", F.col("a").bitwiseXOR(F.shiftleft("b", 1)))).alias("gram"))
-    return each.where("gram is not null").select(F.pmod("gram", F.lit(buckets)).alias("bucket"))
+    """The bucket of every word and of every two neighbouring words in ``texts``, with the text's ``good``."""
+    hashed = texts.select("good", F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") > 0)
+    rows = hashed.select("good", F.inline(F.arrays_zip("h", F.slice("h", 2, F.size("h")))).alias("a", "b"))
+    each = rows.select("good", F.explode(F.array("a", F.col("a").bitwiseXOR(F.shiftleft("b", 1)))).alias("gram"))
+    return each.where("gram is not null").select(F.pmod("gram", F.lit(buckets)).alias("bucket"), "good")
 
 
 def left_out(id_col: str) -> Column:
@@ -110,9 +112,10 @@ def left_out(id_col: str) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(LEFT_OUT)) == 0
 
 
-def trusted_rows(docs: DataFrame, trusted: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``docs`` whose ids ``trusted`` lists."""
-    return docs.join(trusted.select(id_col), id_col, "left_semi")
+def trusted_ids(trusted: DataFrame, id_col: str) -> DataFrame:
+    """The ids that ``trusted`` lists, once each. Texts stay where they are read while the list is short enough."""
+    ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    return F.broadcast(ids) if trusted.count() <= BROADCAST_IDS else ids
 
 
 class Likeness(NamedTuple):
@@ -135,11 +138,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     100 TB of text."""
     texts = docs.select(id_col, text_col)
     spark, buckets = docs.sparkSession, bucket_count(texts, text_col)
-    good = trusted_rows(texts.where(~left_out(id_col)), trusted, id_col)
-    once = spark.range(buckets).select(F.col("id").alias("bucket"), F.lit(1).alias("all"), F.lit(1).alias("good"))
-    counts = (grams(texts, text_col, buckets).select("bucket", F.lit(1).alias("all"), F.lit(0).alias("good"))
-              .unionAll(grams(good, text_col, buckets).select("bucket", F.lit(0), F.lit(1))).unionAll(once)
-              .groupBy("bucket").agg(F.sum("all").alias("all"), F.sum("good").alias("good")))
+    ids = trusted_ids(trusted, id_col).withColumn("good", F.lit(1))
+    good = F.when(F.col("good").isNull() | left_out(id_col), 0).otherwise(1)
+    told = texts.join(ids, id_col, "left").select(text_col, good.alias("good"))
+    once = spark.range(buckets).select(F.col("id").alias("bucket"), F.lit(1).alias("good"))
+    counts = (grams(told, text_col, buckets).unionAll(once)
+              .groupBy("bucket").agg(F.count("*").alias("all"), F.sum("good").alias("good")))
     ratio = F.round(STEPS * (F.log("good") - F.log("all"))).cast("short")
     stretches = (counts.groupBy(F.floor(F.col("bucket") / STRETCH).alias("stretch"))
                  .agg(F.sort_array(F.collect_list(F.struct("bucket", ratio.alias("ratio"))))["ratio"].alias("ratios"),
@@ -179,7 +183,7 @@ def least_score(docs: DataFrame, trusted: DataFrame, likeness: Likeness | None,
     """The score that all but ``TRUSTED_LOSS`` of the trusted documents reach
     that are :func:`left_out` and pass the base rules; minus infinity if there
     are none. Scores are rounded, so that few different ones are counted."""
-    unseen = trusted_rows(docs.select(id_col, text_col).where(left_out(id_col)), trusted, id_col)
+    unseen = docs.select(id_col, text_col).where(left_out(id_col)).join(trusted_ids(trusted, id_col), id_col, "left_semi")
     # Failed ones count as null: a filter would be pushed below the counts and compute them again.
     passed = F.when(~F.col("base_failed"), F.round("score", 3))
     least = scored(unseen, likeness, text_col).agg(F.percentile(passed, TRUSTED_LOSS)).first()[0]

@@ -401,3 +401,18 @@ def test_documents_arrive_whole_in_their_shards(spark, tmp_path):
     assert sorted((r.doc_id, r.size, r.text_crc32) for r in found) == sorted(want)
     slots = [sorted(r.slot for r in found if r.shard == s) for s in range(16)]
     assert all(s == list(range(len(s))) for s in slots) and {len(s) for s in slots} == {11, 12}
+
+
+def test_texts_are_not_moved_to_find_trusted_ones(spark, monkeypatch):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("made up").alias("text"))
+    trusted = spark.createDataFrame([(3,), (5,), (5,), (None,), (77,)], "doc_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than Spark broadcasts by itself
+    try:
+        for most, moved in ((5, False), (4, True)):
+            monkeypatch.setattr(quality, "BROADCAST_IDS", most)
+            found = docs.join(quality.trusted_ids(trusted, "doc_id"), "doc_id", "left_semi")
+            assert ("SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()) == moved
+            assert sorted(r.doc_id for r in found.collect()) == [3, 5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
