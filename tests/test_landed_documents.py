@@ -1,4 +1,4 @@
-"""How landed documents are read: whole bodies stay in the tasks that read them, and only parsed rows move."""
+"""How landed documents are read: bodies leave the tasks that read them, which hold whole pages, before anything else is done."""
 
 import re
 
@@ -36,10 +36,18 @@ def around_parsing(df) -> tuple[list[str], list[str]]:
 def test_copies_are_sought_after_parsed_rows_have_moved(spark):
     rows = ingest.classify_payloads(landed(spark))
     before, after = around_parsing(rows)
-    assert before == [] and after[0] == "Exchange"
+    assert before == ["Exchange"] and after == ["HashAggregate", "HashAggregate"]
     assert rows.count() == rows.select("fetch_id").distinct().count() == 50
 
 
+def test_documents_read_by_one_task_are_parsed_by_many(spark):
+    cores = spark.sparkContext.defaultParallelism
+    read = landed(spark).repartition(cores, F.lit(1))  # like a file whose rows all go to one of its tasks
+    tasks = ingest.spread_for_parsing(read).select("fetch_id", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == 50  # copies of a document meet
+    assert tasks.select("task").distinct().count() > cores // 2
+
+
 def test_places_are_matched_without_moving_documents(spark):
     feed = spark.createDataFrame([("Alpha", "AA"), ("Bravo", "BB")], "name string, code string")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -47,7 +55,7 @@ def test_places_are_matched_without_moving_documents(spark):
     try:
         new = ingest.new_observations(feed, landed(spark), builders.cumulative(spark))
         before, after = around_parsing(new)
-        assert before == [] and after[0] == "Exchange"
+        assert before == ["Exchange"] and after[:2] == ["HashAggregate", "HashAggregate"]
         found = sorted((r.fetch_id, r.country, r.day.day) for r in new.collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
