@@ -48,6 +48,21 @@ def test_documents_read_by_one_task_are_parsed_by_many(spark):
     assert tasks.select("task").distinct().count() > cores // 2
 
 
+def test_parsing_tasks_follow_the_documents_but_bodies_are_never_sorted(spark):
+    def tasks(documents):
+        return ingest.spread_for_parsing(landed(spark), documents).rdd.getNumPartitions()
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert tasks(None) == int(partitions)
+    assert tasks(100 * ingest.DOCUMENTS_PER_TASK) == 100
+    assert tasks(10_000 * ingest.DOCUMENTS_PER_TASK) == 200  # Spark sorts the rows that it moves to more tasks
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        assert tasks(None) == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_places_are_matched_without_moving_documents(spark):
     feed = spark.createDataFrame([("Alpha", "AA"), ("Bravo", "BB")], "name string, code string")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
