@@ -85,7 +85,10 @@ def fetch_entity_feed(spark: SparkSession, url: str, fetch_id: int = 1, timeout:
 
 def as_landed(fetched: DataFrame, first_fetch_id: int = 1) -> DataFrame:
     """Fetched documents in the landed layout, numbered in order of their codes.
-    They are stored before they are numbered, so each is requested once."""
-    ranked = with_row_position(fetched.checkpoint(), "code", name="_n")
-    return ranked.select((F.col("_n") + F.lit(first_fetch_id - 1)).alias("fetch_id"), "code", "fetched_at",
-                         F.coalesce("status", F.lit(0)).cast("int").alias("status"), "body")
+    They are stored before they are numbered, so each is requested once. Only codes
+    are sorted for it; bodies stay in the tasks that read them back."""
+    stored = fetched.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    numbers = with_row_position(stored.select("code", "_row"), "code", "_row", name="_n").select("_row", "_n")
+    return stored.join(F.broadcast(numbers), "_row").select(  # two numbers for each place requested
+        (F.col("_n") + F.lit(first_fetch_id - 1)).alias("fetch_id"), "code", "fetched_at",
+        F.coalesce("status", F.lit(0)).cast("int").alias("status"), "body")

@@ -29,6 +29,17 @@ def test_fetch_series_feed_keeps_bodies_and_errors(spark):
     assert points.count() == 1
 
 
+def test_fetched_documents_are_numbered_by_code_without_moving(spark):
+    # Made-up answers; each body names the task that fetched it.
+    fetched = (spark.range(0, 40, 1, 4).withColumn("code", F.format_string("%02d", F.col("id") * 7 % 20))
+               .select("code", F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(200).alias("status"),
+                       F.spark_partition_id().cast("string").alias("body")))
+    landed = feeds.as_landed(fetched, 5).withColumn("task", F.spark_partition_id().cast("string")).collect()
+    assert sorted(r.fetch_id for r in landed) == list(range(5, 45))
+    assert [r.code for r in sorted(landed)] == sorted(r.code for r in landed)
+    assert all(r.body == r.task for r in landed)
+
+
 def test_entity_feed_json(spark):
     landing = tempfile.mkdtemp(prefix="tally-entities-")
     # Made-up entity list.
